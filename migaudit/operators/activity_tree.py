@@ -45,11 +45,11 @@ NO_KIDS = F.array().cast(T.ArrayType(KID_TYPE))
 
 
 def _kid(branch, ev, et, jpath, a) -> Column:
-    return F.struct(
-        (branch if isinstance(branch, Column) else F.lit(branch)).cast("string").alias("branch"),
-        (ev if isinstance(ev, Column) else F.lit(ev)).cast("string").alias("expression_value"),
-        (et if isinstance(et, Column) else F.lit(et)).cast("string").alias("expression_type"),
-        jpath.alias("jpath"), a.alias("a"))
+    return F.named_struct(
+        F.lit("branch"), (branch if isinstance(branch, Column) else F.lit(branch)).cast("string"),
+        F.lit("expression_value"), (ev if isinstance(ev, Column) else F.lit(ev)).cast("string"),
+        F.lit("expression_type"), (et if isinstance(et, Column) else F.lit(et)).cast("string"),
+        F.lit("jpath"), jpath, F.lit("a"), a)
 
 
 def _case_order(l: Column, r: Column) -> Column:
@@ -72,8 +72,8 @@ def children(a: Column, jpath: Column, all_branches: bool = False) -> Column:
     ev, et = jscalar(tp, "$.expression.value"), jscalar(tp, "$.expression.type")
     condition = F.concat(listed("ifFalseActivities", "False", ev, et), listed("ifTrueActivities", "True", ev, et))
     on_v, on_t = jscalar(tp, "$.on.value"), jscalar(tp, "$.on.type")
-    cases = F.transform(jarray(tp, "$.cases"), lambda c, i: F.struct(
-        jscalar(c, "$.value").alias("cv"), i.alias("ci"), jarray(c, "$.activities").alias("acts")))
+    cases = F.transform(jarray(tp, "$.cases"), lambda c, i: F.named_struct(
+        F.lit("cv"), jscalar(c, "$.value"), F.lit("ci"), i, F.lit("acts"), jarray(c, "$.activities")))
     ordered = F.array_sort(cases, _case_order)
     switch = F.flatten(F.transform(ordered, lambda c: F.transform(c["acts"], lambda x, j: _kid(
         c["cv"], on_v, on_t,
@@ -98,22 +98,22 @@ def _node(level: int, path: Column, idx: Column, kid: Column, parent: Column | N
         parent_name = parent_type = F.lit(None).cast("string")
         parent_id = F.lit(None).cast("int")
     else:
-        anc = F.concat(parent["anc"], F.array(F.struct(
-            parent["id"].alias("id"), parent["name"].alias("name"), parent["type"].alias("type"),
-            parent["branch"].alias("branch"), parent["expression_value"].alias("expression"),
-            parent["child_count"].alias("child_count"))))
+        anc = F.concat(parent["anc"], F.array(F.named_struct(
+            F.lit("id"), parent["id"], F.lit("name"), parent["name"], F.lit("type"), parent["type"],
+            F.lit("branch"), parent["branch"], F.lit("expression"), parent["expression_value"],
+            F.lit("child_count"), parent["child_count"])))
         parent_name, parent_type, parent_id = parent["name"], parent["type"], parent["id"]
-    return F.struct(
-        F.lit(level).alias("level"), path.alias("path"), (idx + 1).cast("int").alias("id"),
-        jscalar(a, "$.name").alias("name"), jscalar(a, "$.type").alias("type"),
-        kid["branch"].alias("branch"), kid["expression_value"].alias("expression_value"),
-        kid["expression_type"].alias("expression_type"),
-        jjson(a, "$.policy").alias("policy"), jjson(a, "$.typeProperties").alias("type_properties"),
-        kid["jpath"].alias("jpath"), a.alias("a"),
-        (F.lit(0).cast("bigint") if last_level else F.size(kids).cast("bigint")).alias("child_count"),
-        (NO_KIDS if last_level else kids).alias("kids"),
-        parent_name.alias("parent_name"), parent_type.alias("parent_type"), parent_id.cast("int").alias("parent_id"),
-        anc.alias("anc"))
+    return F.named_struct(
+        F.lit("level"), F.lit(level), F.lit("path"), path, F.lit("id"), (idx + 1).cast("int"),
+        F.lit("name"), jscalar(a, "$.name"), F.lit("type"), jscalar(a, "$.type"),
+        F.lit("branch"), kid["branch"], F.lit("expression_value"), kid["expression_value"],
+        F.lit("expression_type"), kid["expression_type"],
+        F.lit("policy"), jjson(a, "$.policy"), F.lit("type_properties"), jjson(a, "$.typeProperties"),
+        F.lit("jpath"), kid["jpath"], F.lit("a"), a,
+        F.lit("child_count"), (F.lit(0).cast("bigint") if last_level else F.size(kids).cast("bigint")),
+        F.lit("kids"), (NO_KIDS if last_level else kids),
+        F.lit("parent_name"), parent_name, F.lit("parent_type"), parent_type, F.lit("parent_id"), parent_id.cast("int"),
+        F.lit("anc"), anc)
 
 
 def first_level(props: Column, all_branches: bool, last_level: bool) -> Column:

@@ -52,7 +52,7 @@ def differs(left: Column, right: Column, exact: bool = False) -> Column:
 
 
 def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bool = False,
-               key_output: str = "columns") -> DataFrame:
+               key_output: str = "columns", group_keys: Sequence[str] = ()) -> DataFrame:
     """Cell-by-cell difference of two tables paired on ``keys`` (NULL keys match).
 
     One row per pair and differing non-key column present on both sides:
@@ -61,9 +61,13 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
     NULL, or a key-only table) gives one row with NULL ``column_name``.
     Comparison is on the text form, ignoring case and trailing blanks unless
     ``exact``.  With ``key_output='json'`` the keys are returned as one JSON
-    object column ``key`` instead of separate columns.
+    object column ``key`` instead of separate columns.  ``group_keys`` are
+    further join keys (for example a pair of snapshot ids) returned as plain
+    columns in front and never compared.
     """
-    keys = list(keys)
+    group_keys = list(group_keys)
+    json_keys = list(keys)
+    keys = group_keys + json_keys
     lkeys = {k.lower() for k in keys}
     rtypes = {f.name.lower(): f for f in right.schema.fields}
     compared = [f for f in left.schema.fields if f.name.lower() not in lkeys and f.name.lower() in rtypes]
@@ -84,12 +88,12 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
     for i, f in enumerate(compared):
         lv = render(F.col(f"_lv{i}"), f.dataType)
         rv = render(F.col(f"_rv{i}"), rtypes[f.name.lower()].dataType)
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), lv.alias("left_value"),
-                              rv.alias("right_value"), differs(lv, rv, exact).alias("d")))
-    empty_cell = F.struct(F.lit(None).cast("string").alias("column_name"),
-                          F.lit(None).cast("string").alias("left_value"),
-                          F.lit(None).cast("string").alias("right_value"),
-                          F.lit(True).alias("d"))
+        cells.append(F.named_struct(F.lit("column_name"), F.lit(f.name), F.lit("left_value"), lv,
+                              F.lit("right_value"), rv, F.lit("d"), differs(lv, rv, exact)))
+    empty_cell = F.named_struct(F.lit("column_name"), F.lit(None).cast("string"),
+                          F.lit("left_value"), F.lit(None).cast("string"),
+                          F.lit("right_value"), F.lit(None).cast("string"),
+                          F.lit("d"), F.lit(True))
     one_sided = F.col("_lp").isNull() | F.col("_rp").isNull()
     if cells:
         changed = F.filter(F.array(*cells), lambda x: x["d"])
@@ -106,11 +110,12 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
     key_cols = [F.coalesce(F.col(f"_lk{i}"), F.col(f"_rk{i}")).alias(k) for i, k in enumerate(keys)]
     if key_output == "json":
         key_types = {f.name: f.dataType for f in left.schema.fields}
-        key_cols = [F.to_json(F.struct(*[
-            render(F.coalesce(F.col(f"_lk{i}"), F.col(f"_rk{i}")), key_types[k]).alias(k)
-            for i, k in enumerate(keys)]), {"ignoreNullFields": "false"}).alias("key")]
+        n = len(group_keys)
+        key_cols = key_cols[:n] + [F.to_json(F.struct(*[
+            render(F.coalesce(F.col(f"_lk{i + n}"), F.col(f"_rk{i + n}")), key_types[k]).alias(k)
+            for i, k in enumerate(json_keys)]), {"ignoreNullFields": "false"}).alias("key")]
     exploded = joined.select(*key_cols, diff_type.alias("diff_type"), F.explode(changed).alias("_c"))
-    key_names = ["key"] if key_output == "json" else keys
+    key_names = group_keys + ["key"] if key_output == "json" else keys
     return exploded.select(*key_names, "diff_type", F.col("_c.column_name").alias("column_name"),
                            F.col("_c.left_value").alias("left_value"),
                            F.col("_c.right_value").alias("right_value"))

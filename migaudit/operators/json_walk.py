@@ -1,10 +1,11 @@
-"""Level-by-level walk of JSON documents held as text in a DataFrame column.
+"""Walk of JSON documents held as text in a DataFrame column, through any depth.
 
-Each level parses the current containers once as text (document order and
-spelling kept) and once as VARIANT (exact JSON types), pairs the two by
-position and writes the members found to a stage table.  Containers among
-them form the next level.  The walk ends when a level has no containers and
-fails, rather than truncating, when nesting exceeds ``max_depth``.
+Spark's built-in JSON functions read fixed paths; a walk to any depth that
+keeps document order cannot be written with them in one pass.  The walk
+therefore runs as an Arrow-batched ``mapInPandas`` step: every document is
+walked once, inside the task that holds its row, with an explicit stack, so
+there is one distributed pass whatever the nesting depth and nothing goes
+through the driver.  Only the members the caller asks for are emitted.
 
 Member rows carry: the caller's key columns, ``depth`` (nesting depth of the
 container holding the member; the root container is 0), ``path`` (``$``
@@ -12,95 +13,150 @@ followed by ``.name`` and ``[index]`` steps), ``ord`` (member positions
 along the path, for document order), ``key`` (NULL for array elements),
 ``idx`` (position in the container), ``vtype`` (object, array, string,
 number, boolean, null), ``value`` (a string's own text, JSON null as NULL,
-other values as their JSON text) and ``text`` (the member's JSON text).
+other values as their JSON text, numbers as written) and ``text`` (the
+member's compact JSON text, members in document order).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import sys
+from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from migaudit.functions.json import vtype
-
-_MAP_S = "map<string,string>"
-_MAP_V = "map<string,variant>"
-_ARR_S = "array<string>"
-_ARR_V = "array<variant>"
-
-
-def _container_type(text: F.Column) -> F.Column:
-    first = F.substring(F.ltrim(text), 1, 1)
-    return F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array"))
-
-
-def _members(frontier: DataFrame, keys: list[str]) -> DataFrame:
-    objs = frontier.filter(F.col("_ctype") == "object").select(
-        *keys, "_path", "_ord", "_depth",
-        F.from_json("_text", _MAP_S).alias("_ms"), F.from_json("_text", _MAP_V).alias("_mv"))
-    objs = objs.select(*keys, "_path", "_ord", "_depth",
-                       F.map_keys("_ms").alias("k"), F.map_values("_ms").alias("t"), F.map_values("_mv").alias("v"))
-    objs = objs.select(*keys, "_path", "_ord", "_depth", F.posexplode(F.arrays_zip("k", "t", "v")).alias("idx", "m"))
-    objs = objs.select(*keys, "_path", "_ord", "_depth", "idx", F.col("m.k").alias("key"),
-                       F.col("m.t").alias("text"), F.col("m.v").alias("v"),
-                       F.concat(F.col("_path"), F.lit("."), F.col("m.k")).alias("path"))
-    arrs = frontier.filter(F.col("_ctype") == "array").select(
-        *keys, "_path", "_ord", "_depth",
-        F.from_json("_text", _ARR_S).alias("t"), F.from_json("_text", _ARR_V).alias("v"))
-    arrs = arrs.select(*keys, "_path", "_ord", "_depth", F.posexplode(F.arrays_zip("t", "v")).alias("idx", "m"))
-    arrs = arrs.select(*keys, "_path", "_ord", "_depth", "idx", F.lit(None).cast("string").alias("key"),
-                       F.col("m.t").alias("text"), F.col("m.v").alias("v"),
-                       F.concat(F.col("_path"), F.lit("["), F.col("idx").cast("string"), F.lit("]")).alias("path"))
-    both = objs.unionByName(arrs)
-    vt = vtype(F.col("v"))
-    value = (F.when(vt == "string", F.try_variant_get("v", "$", "string"))
-             .when(vt == "null", F.lit(None).cast("string"))
-             .otherwise(F.col("text")))
-    return both.select(*keys, F.col("_depth").alias("depth"), "path",
-                       F.concat(F.col("_ord"), F.array(F.col("idx").cast("int"))).alias("ord"),
-                       "key", F.col("idx").cast("int").alias("idx"), vt.alias("vtype"), value.alias("value"),
-                       "text")
-
-
-def walk(df: DataFrame, keys: Sequence[str], text_col: str, stage_dir: str, *, descend_arrays: bool = True,
-         max_depth: int = 100, keep: Callable[[DataFrame], DataFrame] | None = None,
-         only_containing: str | None = None) -> DataFrame:
-    """All members (filtered by ``keep``) of the JSON containers in ``text_col``, at every depth.
-
-    ``only_containing`` prunes the walk: a container is entered only when its
-    JSON text contains that string, for example ``'"activities"'`` when
-    looking for members of that name (texts are re-serialized by the parser,
-    so plain ASCII names are never escaped).
+from pyspark.sql import types as T
+
+# The walker runs inside Python workers; ship this module's code with each
+# task so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MEMBER_FIELDS = [
+    T.StructField("depth", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("ord", T.ArrayType(T.IntegerType())),
+    T.StructField("key", T.StringType()),
+    T.StructField("idx", T.IntegerType()),
+    T.StructField("vtype", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("text", T.StringType()),
+]
+
+
+class _Obj(list):
+    """A JSON object as its (name, value) pairs in document order."""
+
+
+class _Num(str):
+    """A JSON number kept as written."""
+
+
+def _load(text: str):
+    return json.loads(text, object_pairs_hook=_Obj, parse_float=_Num, parse_int=_Num, parse_constant=_Num)
+
+
+def _vtype(v) -> str:
+    if isinstance(v, _Obj):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, _Num):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    return "null"
+
+
+def _dump(v) -> str:
+    """Compact JSON text of a loaded value, without recursion."""
+    out: list[str] = []
+    stack = [("v", v)]
+    while stack:
+        kind, item = stack.pop()
+        if kind == "s":
+            out.append(item)
+            continue
+        if isinstance(item, _Obj):
+            stack.append(("s", "}"))
+            for i in range(len(item) - 1, -1, -1):
+                stack.append(("v", item[i][1]))
+                stack.append(("s", ("," if i else "") + json.dumps(item[i][0], ensure_ascii=False) + ":"))
+            out.append("{")
+        elif isinstance(item, list):
+            stack.append(("s", "]"))
+            for i in range(len(item) - 1, -1, -1):
+                stack.append(("v", item[i]))
+                if i:
+                    stack.append(("s", ","))
+            out.append("[")
+        elif isinstance(item, _Num):
+            out.append(str(item))
+        elif isinstance(item, str):
+            out.append(json.dumps(item, ensure_ascii=False))
+        elif item is True:
+            out.append("true")
+        elif item is False:
+            out.append("false")
+        else:
+            out.append("null")
+    return "".join(out)
+
+
+def walk_document(text: str, *, descend_arrays: bool, max_depth: int, key: str | None,
+                  vtypes: frozenset | None, exclude_vtypes: frozenset | None):
+    """Yield ``(depth, path, ord, key, idx, vtype, value, text)`` for the selected members of one document."""
+    root = _load(text)
+    if not isinstance(root, list):  # bare scalars have no members
+        return
+    stack = [(root, "$", [], 0)]
+    while stack:
+        node, path, ord_, depth = stack.pop()
+        if depth > max_depth:
+            raise ValueError(f"JSON nesting deeper than {max_depth} levels")
+        is_obj = isinstance(node, _Obj)
+        for idx, item in enumerate(node):
+            name, val = item if is_obj else (None, item)
+            vt = _vtype(val)
+            child_path = f"{path}.{name}" if is_obj else f"{path}[{idx}]"
+            child_ord = ord_ + [idx]
+            selected = ((key is None or name == key) and (vtypes is None or vt in vtypes)
+                        and (exclude_vtypes is None or vt not in exclude_vtypes))
+            if selected:
+                value = None if vt == "null" else (str(val) if vt == "string" else _dump(val))
+                yield (depth, child_path, child_ord, name, idx, vt, value, _dump(val))
+            if vt == "object" or (vt == "array" and descend_arrays):
+                stack.append((val, child_path, child_ord, depth + 1))
+
+
+def walk(df: DataFrame, keys: Sequence[str], text_col: str, *, descend_arrays: bool = True,
+         max_depth: int = 100, key: str | None = None, vtypes: Sequence[str] | None = None,
+         exclude_vtypes: Sequence[str] | None = None) -> DataFrame:
+    """Selected members of the JSON document in ``text_col`` of every row, at every depth.
+
+    Members are selected by name (``key``) and JSON type (``vtypes`` /
+    ``exclude_vtypes``).  ``descend_arrays=False`` walks objects only (arrays
+    are then leaves).  Nesting beyond ``max_depth`` fails the job.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    frontier = df.select(*keys, F.lit("$").alias("_path"), F.array().cast("array<int>").alias("_ord"),
-                         F.lit(0).alias("_depth"), F.col(text_col).alias("_text"),
-                         _container_type(F.col(text_col)).alias("_ctype")).filter(F.col("_ctype").isNotNull())
-    if only_containing:
-        frontier = frontier.filter(F.instr(F.col("_text"), only_containing) > 0)
-    kept = []
-    depth = 0
-    while True:
-        members_path = f"{stage_dir}/members/depth={depth}"
-        _members(frontier, keys).write.mode("errorifexists").parquet(members_path)
-        members = spark.read.parquet(members_path)
-        selected = keep(members) if keep else members
-        kept.append(selected)
-        descend = ["object", "array"] if descend_arrays else ["object"]
-        entered = members.filter(F.col("vtype").isin(*descend))
-        if only_containing:
-            entered = entered.filter(F.instr(F.col("text"), only_containing) > 0)
-        frontier = entered.select(
-            *keys, F.col("path").alias("_path"), F.col("ord").alias("_ord"),
-            (F.col("depth") + 1).alias("_depth"), F.col("text").alias("_text"), F.col("vtype").alias("_ctype"))
-        if frontier.isEmpty():
-            break
-        depth += 1
-        if depth > max_depth:
-            raise RuntimeError(f"JSON nesting deeper than {max_depth} levels")
-    out = kept[0]
-    for part in kept[1:]:
-        out = out.unionByName(part)
-    return out
+    in_schema = df.select(*keys).schema
+    out_schema = T.StructType(list(in_schema.fields) + MEMBER_FIELDS)
+    options = dict(descend_arrays=descend_arrays, max_depth=max_depth, key=key,
+                   vtypes=frozenset(vtypes) if vtypes else None,
+                   exclude_vtypes=frozenset(exclude_vtypes) if exclude_vtypes else None)
+    columns = [f.name for f in out_schema.fields]
+
+    def run(batches):
+        import pandas as pd
+        for pdf in batches:
+            rows = []
+            key_values = pdf[keys].itertuples(index=False, name=None)
+            for kv, text in zip(key_values, pdf["_text"]):
+                if text is None:
+                    continue
+                for member in walk_document(text, **options):
+                    rows.append(kv + member)
+            yield pd.DataFrame(rows, columns=columns)
+
+    return df.select(*keys, df[text_col].alias("_text")).mapInPandas(run, out_schema)

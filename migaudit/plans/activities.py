@@ -7,7 +7,7 @@ pipeline's row, so per-pipeline numbering (``activity_id``, ``query_id``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,9 +48,9 @@ def activity_tree_full(ts: TemplateSet) -> DataFrame:
 
 
 def _self_summary(n: Column) -> Column:
-    return F.struct(n["id"].alias("id"), n["name"].alias("name"), n["type"].alias("type"),
-                    n["branch"].alias("branch"), n["expression_value"].alias("expression"),
-                    n["child_count"].alias("child_count"))
+    return F.named_struct(F.lit("id"), n["id"], F.lit("name"), n["name"], F.lit("type"), n["type"],
+                    F.lit("branch"), n["branch"], F.lit("expression"), n["expression_value"],
+                    F.lit("child_count"), n["child_count"])
 
 
 def activity_paths(ts: TemplateSet) -> DataFrame:
@@ -132,9 +132,9 @@ def _lexi(a: Column, b: Column, fields: list[str]) -> Column:
 def activity_queries(ts: TemplateSet) -> DataFrame:
     def items(nodes):
         lookups = F.filter(nodes, lambda n: _is_type(n, "Lookup"))
-        with_q = F.transform(lookups, lambda n: F.struct(
-            n["id"].alias("id"), n["name"].alias("name"), n["path"].alias("path"), n["type"].alias("type"),
-            F.coalesce(jstring(_tp(n), "$.source.query.value"), jstring(_tp(n), "$.source.query")).alias("query")))
+        with_q = F.transform(lookups, lambda n: F.named_struct(
+            F.lit("id"), n["id"], F.lit("name"), n["name"], F.lit("path"), n["path"], F.lit("type"), n["type"],
+            F.lit("query"), F.coalesce(jstring(_tp(n), "$.source.query.value"), jstring(_tp(n), "$.source.query"))))
         return F.filter(with_q, lambda x: x["query"].isNotNull())
 
     out = _numbered(ts, items, ["id", "name", "path"], "activity_id")
@@ -153,9 +153,9 @@ def variable_assignments(ts: TemplateSet) -> DataFrame:
                     .when(vt == "string", jstring(v))
                     .when(vt.isin("number", "boolean"), F.to_json(v)))
 
-        return F.transform(sets, lambda n: F.struct(
-            n["id"].alias("id"), n["name"].alias("name"), n["path"].alias("path"), n["type"].alias("type"),
-            jscalar(_tp(n), "$.variableName").alias("variable_name"), value(n).alias("value")))
+        return F.transform(sets, lambda n: F.named_struct(
+            F.lit("id"), n["id"], F.lit("name"), n["name"], F.lit("path"), n["path"], F.lit("type"), n["type"],
+            F.lit("variable_name"), jscalar(_tp(n), "$.variableName"), F.lit("value"), value(n)))
 
     out = _numbered(ts, items, ["id", "name", "path"], "activity_id")
     return out.select("template_id", "pipeline", F.col("x.name").alias("activity"),
@@ -167,19 +167,19 @@ def sql_queries(ts: TemplateSet) -> DataFrame:
     def node_queries(n):
         tp = _tp(n)
         rq = sub(tp, "$.source.sqlReaderQuery")
-        reader = F.array(F.struct(
-            F.lit(0).alias("src"), F.lit(0).alias("k"),
-            F.coalesce(jstring(rq), jstring(rq, "$.value")).alias("query"),
-            F.when(vtype(rq) == "object", jscalar(rq, "$.type")).alias("query_type")))
-        scripts = F.transform(jarray(tp, "$.scripts"), lambda s, i: F.struct(
-            F.lit(1).alias("src"), i.alias("k"),
-            F.coalesce(jstring(s, "$.text"), jstring(s, "$.text.value")).alias("query"),
-            jscalar(s, "$.text.type").alias("query_type")))
+        reader = F.array(F.named_struct(
+            F.lit("src"), F.lit(0), F.lit("k"), F.lit(0),
+            F.lit("query"), F.coalesce(jstring(rq), jstring(rq, "$.value")),
+            F.lit("query_type"), F.when(vtype(rq) == "object", jscalar(rq, "$.type"))))
+        scripts = F.transform(jarray(tp, "$.scripts"), lambda s, i: F.named_struct(
+            F.lit("src"), F.lit(1), F.lit("k"), i,
+            F.lit("query"), F.coalesce(jstring(s, "$.text"), jstring(s, "$.text.value")),
+            F.lit("query_type"), jscalar(s, "$.text.type")))
         found = F.filter(F.concat(reader, scripts), lambda q: q["query"].isNotNull())
-        return F.transform(found, lambda q: F.struct(
-            n["id"].alias("id"), n["name"].alias("name"), n["path"].alias("path"), q["src"].alias("src"),
-            q["k"].alias("k"), n["type"].alias("type"), q["query"].alias("query"),
-            q["query_type"].alias("query_type")))
+        return F.transform(found, lambda q: F.named_struct(
+            F.lit("id"), n["id"], F.lit("name"), n["name"], F.lit("path"), n["path"], F.lit("src"), q["src"],
+            F.lit("k"), q["k"], F.lit("type"), n["type"], F.lit("query"), q["query"],
+            F.lit("query_type"), q["query_type"]))
 
     out = _numbered(ts, lambda nodes: F.flatten(F.transform(nodes, node_queries)),
                     ["id", "name", "path", "src", "k"], "query_id")
@@ -222,15 +222,15 @@ def procedure_parameters(ts: TemplateSet) -> DataFrame:
             target = F.when(lookup, sub(tp, "$.source.sqlReaderStoredProcedureName")).otherwise(
                 sub(tp, "$.storedProcedureName"))
             raw = F.coalesce(jstring(target), jstring(target, "$.value"))
-            return F.struct(lookup.alias("lookup"), n["id"].alias("id"), n["name"].alias("name"),
-                            n["path"].alias("path"), n["type"].alias("type"), n["jpath"].alias("jpath"),
-                            raw.alias("raw"))
+            return F.named_struct(F.lit("lookup"), lookup, F.lit("id"), n["id"], F.lit("name"), n["name"],
+                            F.lit("path"), n["path"], F.lit("type"), n["type"], F.lit("jpath"), n["jpath"],
+                            F.lit("raw"), raw)
         return F.filter(F.transform(nodes, call), lambda c: c["raw"].isNotNull())
 
     def numbered(arr, lookup: bool):
         part = F.filter(arr, lambda c: c["lookup"] == F.lit(lookup))
         ordered = F.array_sort(part, lambda a, b: _lexi(a, b, ["id", "name", "path"]))
-        return F.transform(ordered, lambda c, i: F.struct(c.alias("c"), (i + 1).cast("int").alias("call_id")))
+        return F.transform(ordered, lambda c, i: F.named_struct(F.lit("c"), c, F.lit("call_id"), (i + 1).cast("int")))
 
     rows = t.select("template_id", "pipeline", "rtext", calls(F.col("nodes")).alias("_calls"))
     rows = rows.select("template_id", "pipeline", "rtext", F.explode(F.concat(
@@ -263,15 +263,14 @@ def procedure_calls(ts: TemplateSet) -> DataFrame:
 # --------------------------------------------------------------------------- whole-document walks
 
 
-def all_activities(ts: TemplateSet, stage_dir: str) -> DataFrame:
+def all_activities(ts: TemplateSet) -> DataFrame:
     """Elements of every array named ``activities`` inside each pipeline, by depth then document order."""
+    if "all_activities" in ts.memo:
+        return ts.memo["all_activities"]
     pipes = ts.pipelines_with_text.select("template_id", "pipeline", "rtext")
 
-    def keep(m):
-        return m.filter((F.col("key") == "activities") & (F.col("vtype") == "array"))
-
-    found = walk(pipes, ["template_id", "pipeline"], "rtext", stage_dir, descend_arrays=True, max_depth=500,
-                 keep=keep, only_containing='"activities"')
+    found = walk(pipes, ["template_id", "pipeline"], "rtext", descend_arrays=True, max_depth=500,
+                 key="activities", vtypes=["array"])
     elements = found.select("template_id", "pipeline", F.col("depth").alias("level"), "ord",
                             F.posexplode(F.arrays_zip(F.from_json("text", "array<string>").alias("t"),
                                                       F.from_json("text", "array<variant>").alias("v")))
@@ -282,22 +281,23 @@ def all_activities(ts: TemplateSet, stage_dir: str) -> DataFrame:
         .cast("int").alias("activity_id"),
         F.coalesce(jscalar(F.col("e.v"), "$.name"), F.lit("")).alias("name"),
         jscalar(F.col("e.v"), "$.type").alias("type"), F.col("e.t").alias("activity_json"), F.col("e.v").alias("a"))
+    ts.memo["all_activities"] = numbered
     return numbered
 
 
 ALL_ACTIVITY_COLUMNS = ("template_id", "pipeline", "activity_id", "name", "type", "level", "activity_json")
 
 
-def activity_references(ts: TemplateSet, stage_dir: str) -> DataFrame:
-    acts = all_activities(ts, stage_dir)
+def activity_references(ts: TemplateSet) -> DataFrame:
+    acts = all_activities(ts)
     refs = acts.select("template_id", "pipeline", F.col("name").alias("activity"), "level",
                        F.col("type").alias("activity_type"),
                        F.explode(F.concat(
-                           F.transform(jarray(F.col("a"), "$.inputs"), lambda x, i: F.struct(
-                               F.lit("Input").alias("direction"), (i + 1).cast("int").alias("reference_id"), x.alias("x"))),
-                           F.transform(jarray(F.col("a"), "$.outputs"), lambda x, i: F.struct(
-                               F.lit("Output").alias("direction"), (i + 1).cast("int").alias("reference_id"),
-                               x.alias("x"))))).alias("r"))
+                           F.transform(jarray(F.col("a"), "$.inputs"), lambda x, i: F.named_struct(
+                               F.lit("direction"), F.lit("Input"), F.lit("reference_id"), (i + 1).cast("int"), F.lit("x"), x)),
+                           F.transform(jarray(F.col("a"), "$.outputs"), lambda x, i: F.named_struct(
+                               F.lit("direction"), F.lit("Output"), F.lit("reference_id"), (i + 1).cast("int"),
+                               F.lit("x"), x)))).alias("r"))
     refs = refs.select("template_id", "pipeline", "activity", "level", "activity_type",
                        F.col("r.direction").alias("direction"), F.col("r.reference_id").alias("reference_id"),
                        jscalar(F.col("r.x"), "$.referenceName").alias("reference_name"),
@@ -311,12 +311,74 @@ def activity_references(ts: TemplateSet, stage_dir: str) -> DataFrame:
                          "reference_id", "reference_name", "reference_type", "linked_service", "reference_json")
 
 
-def copy_activities(ts: TemplateSet, stage_dir: str) -> DataFrame:
-    """Top-level Copy activities, one column per dotted path of their definitions (long form pivoted)."""
-    from migaudit.operators.pivot import attribute_pivot
+def copy_attributes(ts: TemplateSet) -> DataFrame:
+    """Top-level Copy activities in long form: one row per dotted attribute path of the definition."""
     from migaudit.plans.documents import flatten_leaves
-    nodes = tree_nodes(ts, 1)
-    copies = nodes.filter(_is_type(F.col("n"), "Copy")).select(
+    nodes = tree_nodes(ts, 1).filter(_is_type(F.col("n"), "Copy")).select(
         "template_id", "pipeline", F.col("n.name").alias("activity"), F.to_json(F.col("n.a")).alias("text"))
-    leaves = flatten_leaves(copies, ["template_id", "pipeline", "activity"], "text", stage_dir)
-    return attribute_pivot(leaves, ["template_id", "pipeline", "activity"])
+    return flatten_leaves(nodes, ["template_id", "pipeline", "activity"], "text")
+
+
+def copy_activities(ts: TemplateSet) -> DataFrame:
+    """Top-level Copy activities, one column per dotted path of their definitions (long form pivoted)."""
+    from migaudit.operators.pivot import attribute_pivot
+    return attribute_pivot(copy_attributes(ts), ["template_id", "pipeline", "activity"])
+
+
+# --------------------------------------------------------------------------- jobs
+
+
+def activity_tree_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity_tree(TemplateSet.read(spark, root))
+
+
+def activity_tree_full_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity_tree_full(TemplateSet.read(spark, root))
+
+
+def activity_paths_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity_paths(TemplateSet.read(spark, root))
+
+
+def workflow_activities_job(spark: SparkSession, root: str) -> DataFrame:
+    return workflow_activities(TemplateSet.read(spark, root))
+
+
+def foreach_activities_job(spark: SparkSession, root: str) -> DataFrame:
+    return foreach_activities(TemplateSet.read(spark, root))
+
+
+def activity_properties_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity_properties(TemplateSet.read(spark, root))
+
+
+def activity_queries_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity_queries(TemplateSet.read(spark, root))
+
+
+def variable_assignments_job(spark: SparkSession, root: str) -> DataFrame:
+    return variable_assignments(TemplateSet.read(spark, root))
+
+
+def sql_queries_job(spark: SparkSession, root: str) -> DataFrame:
+    return sql_queries(TemplateSet.read(spark, root))
+
+
+def procedure_parameters_job(spark: SparkSession, root: str) -> DataFrame:
+    return procedure_parameters(TemplateSet.read(spark, root))
+
+
+def procedure_calls_job(spark: SparkSession, root: str) -> DataFrame:
+    return procedure_calls(TemplateSet.read(spark, root))
+
+
+def activity_references_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity_references(TemplateSet.read(spark, root))
+
+
+def copy_activities_job(spark: SparkSession, root: str) -> DataFrame:
+    return copy_activities(TemplateSet.read(spark, root))
+
+
+def all_activities_job(spark: SparkSession, root: str) -> DataFrame:
+    return all_activities(TemplateSet.read(spark, root)).select(*ALL_ACTIVITY_COLUMNS)

@@ -237,9 +237,9 @@ def date_column_pick(cat: Catalogs) -> DataFrame:
     common = common_date_columns(cat.source_columns, cat.target_columns)
     ranked = common.select(
         fold("table_schema").alias("_s"), fold("table_name").alias("_t"),
-        F.struct(date_column_rank_col(F.col("column_name")).alias("rank"),
-                 (-F.col("max_ordinal_position")).alias("neg_ord"),
-                 F.col("column_name").alias("name")).alias("_pick"),
+        F.named_struct(F.lit("rank"), date_column_rank_col(F.col("column_name")),
+                 F.lit("neg_ord"), (-F.col("max_ordinal_position")),
+                 F.lit("name"), F.col("column_name")).alias("_pick"),
         F.lower("column_name").alias("_lc"), "column_name", _items("column_name", "data_type").alias("_item"))
     common_stats = ranked.groupBy("_s", "_t").agg(
         F.min("_pick").getField("name").alias("matched_date_column"),
@@ -264,7 +264,7 @@ def date_column_pick(cat: Catalogs) -> DataFrame:
 
 def _ordered_items(cond=None):
     """Aggregate: 'name type' items joined by ', ' in column-name order; NULL when none."""
-    entry = F.struct(F.col("_lc").alias("lc"), F.col("column_name").alias("name"), F.col("_item").alias("item"))
+    entry = F.named_struct(F.lit("lc"), F.col("_lc"), F.lit("name"), F.col("column_name"), F.lit("item"), F.col("_item"))
     if cond is not None:
         entry = F.when(cond, entry)
     items = F.array_sort(F.collect_list(entry))
@@ -339,3 +339,164 @@ def date_column_matches_job(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return table_row_counts({name: read_table(spark, root, name) for name in AUDIT_TABLES})
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The same results stated as plain SQL over the exported tables (DuckDB dialect),
+# used by the tests as an independent statement of each job.
+
+_SUMMARY_CTES = """
+WITH counts AS (
+  SELECT object_id, sum(rows) AS rows FROM source_partitions WHERE index_id <= 1 GROUP BY object_id),
+ct AS (
+  SELECT o.object_id, o.schema_name, o.object_name, trim(o.type) AS type, trim(o.type_desc) AS type_desc,
+         c.rows, o.create_date, o.modify_date
+  FROM source_objects o LEFT JOIN counts c USING (object_id) WHERE trim(o.type) IN ('U', 'V')),
+scols AS (
+  SELECT lower(rtrim(table_schema)) AS s, lower(rtrim(table_name)) AS t, count(*) AS column_count,
+         string_agg(column_name, ', ' ORDER BY lower(column_name), column_name) AS column_list
+  FROM source_columns GROUP BY 1, 2),
+tcols AS (
+  SELECT lower(rtrim(table_catalog)) AS k, lower(rtrim(table_schema)) AS s, lower(rtrim(table_name)) AS t,
+         count(*) AS column_count,
+         string_agg(column_name, ', ' ORDER BY lower(column_name), column_name) AS column_list
+  FROM target_columns GROUP BY 1, 2, 3),
+src AS (
+  SELECT 'source' AS side, CAST(NULL AS VARCHAR) AS table_catalog, ct.schema_name AS table_schema,
+         ct.object_name AS table_name, ct.type_desc AS table_type, ct.rows AS row_count, ct.create_date AS created,
+         ct.modify_date AS last_altered, sc.column_count, sc.column_list, CAST(NULL AS BIGINT) AS bytes,
+         CAST(NULL AS DECIMAL(20,3)) AS megabytes
+  FROM ct LEFT JOIN scols sc ON lower(rtrim(ct.schema_name)) = sc.s AND lower(rtrim(ct.object_name)) = sc.t
+  WHERE lower(rtrim(ct.schema_name)) NOT IN ('sys', 'information_schema')),
+tgt AS (
+  SELECT 'target' AS side, tt.table_catalog, tt.table_schema, tt.table_name, tt.table_type, tt.row_count,
+         tt.created, tt.last_altered, tc.column_count, tc.column_list, tt.bytes,
+         CAST(round(CAST(tt.bytes AS DECIMAL(38,10)) / 1048576, 3) AS DECIMAL(20,3)) AS megabytes
+  FROM target_tables tt LEFT JOIN tcols tc ON lower(rtrim(tt.table_catalog)) = tc.k
+       AND lower(rtrim(tt.table_schema)) = tc.s AND lower(rtrim(tt.table_name)) = tc.t
+  WHERE lower(rtrim(tt.table_schema)) <> 'information_schema')
+"""
+
+CATALOG_TABLES_SQL = _SUMMARY_CTES + "SELECT * FROM ct"
+
+CATALOG_UNION_SQL = """
+SELECT 'source' AS side, table_catalog, table_schema, table_name, column_name, ordinal_position, column_default,
+       is_nullable, data_type, character_maximum_length, character_octet_length, numeric_precision,
+       numeric_scale, datetime_precision FROM source_columns
+UNION ALL
+SELECT 'target', table_catalog, table_schema, table_name, column_name, ordinal_position, column_default,
+       is_nullable, data_type, character_maximum_length, character_octet_length, numeric_precision,
+       numeric_scale, datetime_precision FROM target_columns
+"""
+
+COLUMN_DEFINITIONS_SQL = """
+SELECT table_schema, table_name, column_name, ordinal_position, data_type,
+  CASE
+    WHEN lower(trim(data_type)) = 'timestamp' THEN 'rowversion'
+    WHEN lower(trim(data_type)) IN ('char', 'varchar', 'nchar', 'nvarchar') THEN
+      CASE WHEN character_maximum_length IS NULL THEN data_type
+           ELSE data_type || '(' || CASE WHEN character_maximum_length = -1 THEN 'MAX'
+                                         ELSE CAST(character_maximum_length AS VARCHAR) END || ')' END
+      || CASE WHEN collation_name IS NOT NULL AND collation_name <> 'SQL_Latin1_General_CP1_CI_AS'
+              THEN ' COLLATE ' || collation_name ELSE '' END
+    WHEN lower(trim(data_type)) IN ('binary', 'varbinary') THEN
+      CASE WHEN character_maximum_length IS NULL THEN data_type
+           ELSE data_type || '(' || CASE WHEN character_maximum_length = -1 THEN 'MAX'
+                                         ELSE CAST(character_maximum_length AS VARCHAR) END || ')' END
+    WHEN lower(trim(data_type)) IN ('datetime2', 'time', 'datetimeoffset') AND datetime_precision IS NOT NULL
+      THEN data_type || '(' || CAST(datetime_precision AS VARCHAR) || ')'
+    WHEN lower(trim(data_type)) IN ('numeric', 'decimal')
+      THEN data_type || '(' || CAST(numeric_precision AS VARCHAR) || ', ' || CAST(numeric_scale AS VARCHAR) || ')'
+    ELSE data_type END AS definition
+FROM source_columns
+"""
+
+TABLE_SUMMARY_SQL = _SUMMARY_CTES + "SELECT * FROM src UNION ALL SELECT * FROM tgt"
+
+CATALOG_COMPARE_SQL = _SUMMARY_CTES + """
+SELECT t.table_catalog AS target_catalog, t.table_schema, t.table_name,
+       CASE WHEN s.table_name IS NULL THEN 'SQL' END AS missing,
+       t.table_type AS target_table_type, s.table_type AS source_table_type,
+       t.row_count AS target_row_count, s.row_count AS source_row_count,
+       t.column_count AS target_column_count, s.column_count AS source_column_count,
+       t.column_list AS target_column_list, s.column_list AS source_column_list,
+       t.created AS target_created, s.created AS source_created,
+       t.last_altered AS target_last_altered, s.last_altered AS source_last_altered
+FROM tgt t LEFT JOIN src s ON lower(rtrim(t.table_schema)) = lower(rtrim(s.table_schema))
+     AND lower(rtrim(t.table_name)) = lower(rtrim(s.table_name))
+"""
+
+_BY_NAME_SELECT = """
+SELECT t.table_catalog AS target_catalog, t.table_schema AS target_schema, s.table_schema AS source_schema,
+       t.table_name, CASE WHEN s.table_name IS NULL THEN 'SQL' END AS missing,
+       t.table_type AS target_table_type, s.table_type AS source_table_type,
+       t.row_count AS target_row_count, s.row_count AS source_row_count,
+       t.column_count AS target_column_count, s.column_count AS source_column_count,
+       t.column_list AS target_column_list, s.column_list AS source_column_list,
+       t.created AS target_created, s.created AS source_created,
+       t.last_altered AS target_last_altered, s.last_altered AS source_last_altered
+FROM tgt t LEFT JOIN src s ON lower(rtrim(t.table_name)) = lower(rtrim(s.table_name))
+"""
+
+CATALOG_COMPARE_BY_NAME_SQL = _SUMMARY_CTES + _BY_NAME_SELECT
+
+COMMON_DATE_COLUMNS_SQL = """
+SELECT s.table_schema, s.table_name, s.column_name, s.data_type, max(s.ordinal_position) AS max_ordinal_position
+FROM source_columns s
+WHERE lower(rtrim(s.data_type)) IN ('date', 'datetime', 'datetime2')
+  AND EXISTS (SELECT 1 FROM target_columns t
+              WHERE lower(rtrim(t.table_name)) = lower(rtrim(s.table_name))
+                AND lower(rtrim(t.column_name)) = lower(rtrim(s.column_name))
+                AND lower(rtrim(t.data_type)) IN ('date', 'timestamp_ntz', 'timestamp_ltz'))
+GROUP BY 1, 2, 3, 4
+"""
+
+_MATCHED_CTES = _SUMMARY_CTES + """,
+pairs AS (""" + _BY_NAME_SELECT + """),
+common AS (""" + COMMON_DATE_COLUMNS_SQL + """),
+base AS (
+  SELECT ct.schema_name AS source_schema, p.target_catalog, p.target_schema, ct.object_name AS table_name,
+         ct.type_desc, ct.rows AS source_row_count, p.target_row_count, ct.create_date, ct.modify_date
+  FROM ct JOIN pairs p ON p.missing IS NULL AND lower(rtrim(ct.schema_name)) = lower(rtrim(p.source_schema))
+       AND lower(rtrim(ct.object_name)) = lower(rtrim(p.table_name))
+  WHERE ct.rows IS NOT NULL)
+"""
+
+DATE_COLUMN_MATCHES_SQL = _MATCHED_CTES + """
+SELECT b.*, c.column_name, c.data_type
+FROM base b JOIN common c ON lower(rtrim(b.source_schema)) = lower(rtrim(c.table_schema))
+     AND lower(rtrim(b.table_name)) = lower(rtrim(c.table_name))
+"""
+
+DATE_COLUMN_PICK_SQL = _MATCHED_CTES + """,
+ranked AS (
+  SELECT lower(rtrim(table_schema)) AS s, lower(rtrim(table_name)) AS t, column_name, data_type,
+         max_ordinal_position,
+         CASE WHEN lower(column_name) LIKE 'load%date%' THEN 1 WHEN lower(column_name) LIKE 'modified%date' THEN 2
+              WHEN lower(column_name) LIKE 'create%date%' THEN 3 ELSE 4 END AS rnk
+  FROM common),
+cstats AS (
+  SELECT s, t, arg_min(column_name, rnk * 100000 - max_ordinal_position) AS matched_date_column,
+         count(*) AS common_date_column_cnt,
+         string_agg(column_name || ' ' || data_type, ', ' ORDER BY lower(column_name), column_name)
+           AS common_date_columns
+  FROM ranked GROUP BY 1, 2),
+astats AS (
+  SELECT lower(rtrim(table_schema)) AS s, lower(rtrim(table_name)) AS t,
+         nullif(count(*) FILTER (WHERE lower(rtrim(data_type)) IN ('date', 'datetime', 'datetime2')), 0)
+           AS date_columns_cnt,
+         string_agg(column_name || ' ' || data_type, ', ' ORDER BY lower(column_name), column_name)
+           FILTER (WHERE lower(rtrim(data_type)) IN ('date', 'datetime', 'datetime2')) AS date_columns,
+         count(*) AS all_columns_cnt,
+         string_agg(column_name || ' ' || data_type, ', ' ORDER BY lower(column_name), column_name) AS all_columns
+  FROM source_columns GROUP BY 1, 2)
+SELECT b.source_schema, b.target_catalog, b.target_schema, b.table_name, b.type_desc, b.source_row_count,
+       b.target_row_count, b.create_date, b.modify_date, c.matched_date_column, c.common_date_column_cnt,
+       a.date_columns_cnt, a.all_columns_cnt, c.common_date_columns, a.date_columns, a.all_columns
+FROM base b
+LEFT JOIN cstats c ON lower(rtrim(b.source_schema)) = c.s AND lower(rtrim(b.table_name)) = c.t
+LEFT JOIN astats a ON lower(rtrim(b.source_schema)) = a.s AND lower(rtrim(b.table_name)) = a.t
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in AUDIT_TABLES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,37 +12,53 @@ from migaudit.operators.pivot import attribute_pivot
 from migaudit.plans.inventory import TemplateSet
 
 
-def flatten_leaves(df: DataFrame, keys: Sequence[str], text_col: str, stage_dir: str,
-                   max_depth: int = 100) -> DataFrame:
+def flatten_leaves(df: DataFrame, keys: Sequence[str], text_col: str, max_depth: int = 100) -> DataFrame:
     """``(keys, path, value)`` for each leaf of the JSON object in ``text_col``, descending objects only.
 
     Arrays are leaves (JSON text), JSON null gives NULL, empty objects give
     no row; ``path`` joins member names with '.'.
     """
     keys = list(keys)
-    leaves = walk(df, keys, text_col, stage_dir, descend_arrays=False, max_depth=max_depth,
-                  keep=lambda m: m.filter(F.col("vtype") != "object"))
+    leaves = walk(df, keys, text_col, descend_arrays=False, max_depth=max_depth, exclude_vtypes=["object"])
     return leaves.select(*keys, F.substring(F.col("path"), 3, 1 << 30).alias("path"), "value")
 
 
-def resource_leaf_paths(ts: TemplateSet, stage_dir: str) -> DataFrame:
+def resource_leaf_paths(ts: TemplateSet) -> DataFrame:
     res = ts.resources_with_text.select("template_id", "position", "kind", "name",
                                         F.get_json_object("rtext", "$.properties").alias("ptext"))
-    return flatten_leaves(res, ["template_id", "position", "kind", "name"], "ptext", stage_dir)
+    return flatten_leaves(res, ["template_id", "position", "kind", "name"], "ptext")
 
 
-def attribute_pivot_report(ts: TemplateSet, stage_dir: str) -> DataFrame:
+def attribute_pivot_report(ts: TemplateSet) -> DataFrame:
     """Linked services with one column per attribute path of their properties."""
     res = ts.resources_with_text.filter(F.lower("kind") == "linkedservices").select(
         "template_id", "name", F.get_json_object("rtext", "$.properties").alias("ptext"))
-    return attribute_pivot(flatten_leaves(res, ["template_id", "name"], "ptext", stage_dir),
+    return attribute_pivot(flatten_leaves(res, ["template_id", "name"], "ptext"),
                            ["template_id", "name"])
 
 
-def template_key_search(ts: TemplateSet, stage_dir: str, key: str = "referenceName",
-                        max_depth: int = 500) -> DataFrame:
+def template_key_search(ts: TemplateSet, key: str = "referenceName", max_depth: int = 500) -> DataFrame:
     """Every member named ``key`` (case-sensitive) at any depth, through objects and arrays."""
-    found = walk(ts.docs.select("template_id", "text"), ["template_id"], "text", stage_dir,
-                 descend_arrays=True, max_depth=max_depth, keep=lambda m: m.filter(F.col("key") == key),
-                 only_containing=json.dumps(key))
+    found = walk(ts.docs.select("template_id", "text"), ["template_id"], "text", descend_arrays=True,
+                 max_depth=max_depth, key=key)
     return found.select("template_id", "path", "value", F.col("vtype").alias("value_type"), "depth")
+
+
+# --------------------------------------------------------------------------- jobs
+
+
+def template_resources_job(spark, root: str) -> DataFrame:
+    from migaudit.plans.inventory import template_resources
+    return template_resources(TemplateSet.read(spark, root))
+
+
+def resource_leaf_paths_job(spark, root: str) -> DataFrame:
+    return resource_leaf_paths(TemplateSet.read(spark, root))
+
+
+def attribute_pivot_job(spark, root: str) -> DataFrame:
+    return attribute_pivot_report(TemplateSet.read(spark, root))
+
+
+def template_key_search_job(spark, root: str) -> DataFrame:
+    return template_key_search(TemplateSet.read(spark, root))

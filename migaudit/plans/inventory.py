@@ -31,11 +31,21 @@ class TemplateSet:
 
     def __init__(self, templates: DataFrame):
         self.templates = templates
+        self._trees: dict = {}
+        self._cached: list[DataFrame] = []
+        self.memo: dict = {}
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "TemplateSet":
         return cls(read_table(spark, root, "templates"))
 
+    @classmethod
+    def from_validated(cls, validated: DataFrame) -> "TemplateSet":
+        """A set over already validated rows (the output of :func:`migaudit.sources.templates.validate`)."""
+        ts = cls(validated)
+        ts.__dict__["validated"] = validated
+        return ts
+
     @cached_property
     def validated(self) -> DataFrame:
         return intake.validate(self.templates)
@@ -71,8 +81,31 @@ class TemplateSet:
 
     def tree(self, max_depth: int | None = 3, all_branches: bool = False, with_text: bool = False) -> DataFrame:
         from migaudit.operators.activity_tree import with_tree
-        source = self.pipelines_with_text if with_text else self.pipelines
-        return with_tree(source, "props", max_depth, all_branches)
+        key = (max_depth, all_branches, with_text)
+        if key not in self._trees:
+            source = self.pipelines_with_text if with_text else self.pipelines
+            tree = with_tree(source, "props", max_depth, all_branches)
+            if self._cached:
+                tree = self._keep(tree)
+            self._trees[key] = tree
+        return self._trees[key]
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(df)
+        return df
+
+    def cache(self) -> "TemplateSet":
+        """Keep the parsed resources and activity trees in memory while many tables are built."""
+        self.__dict__["resources"] = self._keep(self.resources)
+        self.__dict__["resources_with_text"] = self._keep(self.resources_with_text)
+        return self
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
 
 def dependency_parts(entry: Column) -> tuple[Column, Column]:
@@ -188,8 +221,8 @@ def dataflows(ts: TemplateSet) -> DataFrame:
 
 
 def _steps(tp: Column, key: str, label: str, need_dataset: bool) -> Column:
-    arr = F.transform(jarray(tp, f"$.{key}"), lambda x, i: F.struct(
-        F.lit(label).alias("step_type"), i.cast("int").alias("step_order"), x.alias("x")))
+    arr = F.transform(jarray(tp, f"$.{key}"), lambda x, i: F.named_struct(
+        F.lit("step_type"), F.lit(label), F.lit("step_order"), i.cast("int"), F.lit("x"), x))
     if need_dataset:
         arr = F.filter(arr, lambda s: jscalar(s["x"], "$.dataset.referenceName").isNotNull())
     return arr
@@ -262,9 +295,9 @@ def workflows(ts: TemplateSet) -> DataFrame:
     tree = ts.tree(3)
     params = _pipeline_params(F.col("props"))
     entries = F.coalesce(_depends_on(F.col("r")), F.array().cast("array<string>"))
-    parsed = F.array_distinct(F.transform(entries, lambda e: F.struct(
-        F.coalesce(dependency_parts(e)[0], F.lit("")).alias("t"),
-        F.coalesce(dependency_parts(e)[1], F.lit("")).alias("n"))))
+    parsed = F.array_distinct(F.transform(entries, lambda e: F.named_struct(
+        F.lit("t"), F.coalesce(dependency_parts(e)[0], F.lit("")),
+        F.lit("n"), F.coalesce(dependency_parts(e)[1], F.lit("")))))
     return tree.select(
         "template_id", "pipeline", F.size("nodes").cast("bigint").alias("activity_count"),
         F.coalesce(F.size(params), F.lit(0)).cast("bigint").alias("parameter_count"),
@@ -341,8 +374,8 @@ def trigger_times(ts: TemplateSet) -> DataFrame:
     sched = sub(F.col("r"), "$.properties.typeProperties.recurrence.schedule")
     hours = F.try_variant_get(sched, "$.hours", "array<variant>")
     minutes = F.try_variant_get(sched, "$.minutes", "array<variant>")
-    pairs = F.flatten(F.transform(hours, lambda h, i: F.transform(minutes, lambda m, j: F.struct(
-        F.format_string("%02d:%02d:00", jint(h), jint(m)).alias("t"), i.alias("i"), j.alias("j")))))
+    pairs = F.flatten(F.transform(hours, lambda h, i: F.transform(minutes, lambda m, j: F.named_struct(
+        F.lit("t"), F.format_string("%02d:%02d:00", jint(h), jint(m)), F.lit("i"), i, F.lit("j"), j))))
     ordered = F.array_sort(pairs)
     out = tr.filter(hours.isNotNull() & minutes.isNotNull()).select(
         "template_id", "trigger", F.size(ordered).cast("bigint").alias("schedule_time_count"),
@@ -365,9 +398,9 @@ def trigger_parameters(ts: TemplateSet) -> DataFrame:
         hit = intake.lookup_parameter(F.col("root_params"), ref)
         own = F.when(vtype(e["value"]).isin("object", "array"), F.to_json(e["value"])).otherwise(
             jscalar(e["value"], "$"))
-        return F.struct(e["key"].alias("name"),
-                        F.when(ref.isNotNull(), hit["type"]).alias("parameter_type"),
-                        F.when(ref.isNotNull(), hit["default_value"]).otherwise(own).alias("default_value"))
+        return F.named_struct(F.lit("name"), e["key"],
+                        F.lit("parameter_type"), F.when(ref.isNotNull(), hit["type"]),
+                        F.lit("default_value"), F.when(ref.isNotNull(), hit["default_value"]).otherwise(own))
 
     rows = F.array_distinct(F.transform(members, resolve))
     tr = ts.kind("triggers").select(
@@ -387,3 +420,74 @@ def trigger_workflows(ts: TemplateSet) -> DataFrame:
         F.coalesce(jscalar(p, "$.runtimeState"), F.lit("")).alias("runtime_state"),
         F.size(names).cast("bigint").alias("pipeline_count"), F.explode(names).alias("pipeline"))
     return tr.select("template_id", "trigger", "pipeline", "runtime_state", "pipeline_count")
+
+
+# --------------------------------------------------------------------------- jobs
+
+
+def template_parameters_job(spark: SparkSession, root: str) -> DataFrame:
+    return template_parameters(TemplateSet.read(spark, root))
+
+
+def global_parameters_job(spark: SparkSession, root: str) -> DataFrame:
+    return global_parameters(TemplateSet.read(spark, root))
+
+
+def integration_runtimes_job(spark: SparkSession, root: str) -> DataFrame:
+    return integration_runtimes(TemplateSet.read(spark, root))
+
+
+def linked_services_job(spark: SparkSession, root: str) -> DataFrame:
+    return linked_services(TemplateSet.read(spark, root))
+
+
+def datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    return datasets(TemplateSet.read(spark, root))
+
+
+def dataflow_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
+    return dataflow_dependencies(TemplateSet.read(spark, root))
+
+
+def dataflows_job(spark: SparkSession, root: str) -> DataFrame:
+    return dataflows(TemplateSet.read(spark, root))
+
+
+def dataflow_steps_job(spark: SparkSession, root: str) -> DataFrame:
+    return dataflow_steps(TemplateSet.read(spark, root))
+
+
+def workflow_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
+    return workflow_dependencies(TemplateSet.read(spark, root))
+
+
+def workflow_dependencies_grouped_job(spark: SparkSession, root: str) -> DataFrame:
+    return workflow_dependencies_grouped(TemplateSet.read(spark, root))
+
+
+def workflow_parameters_job(spark: SparkSession, root: str) -> DataFrame:
+    return workflow_parameters(TemplateSet.read(spark, root))
+
+
+def workflows_job(spark: SparkSession, root: str) -> DataFrame:
+    return workflows(TemplateSet.read(spark, root))
+
+
+def triggers_detailed_job(spark: SparkSession, root: str) -> DataFrame:
+    return triggers_detailed(TemplateSet.read(spark, root))
+
+
+def triggers_job(spark: SparkSession, root: str) -> DataFrame:
+    return triggers(TemplateSet.read(spark, root))
+
+
+def trigger_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return trigger_times(TemplateSet.read(spark, root))
+
+
+def trigger_parameters_job(spark: SparkSession, root: str) -> DataFrame:
+    return trigger_parameters(TemplateSet.read(spark, root))
+
+
+def trigger_workflows_job(spark: SparkSession, root: str) -> DataFrame:
+    return trigger_workflows(TemplateSet.read(spark, root))

@@ -150,3 +150,104 @@ def live_catalog_columns_job(spark: SparkSession, root: str) -> DataFrame:
     source, target = load_pair(spark, root)
     return live_catalog_columns({SOURCE_TABLE: source, TARGET_TABLE: target},
                                 {SOURCE_TABLE: [KEY], TARGET_TABLE: [KEY]})
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the jobs above (DuckDB dialect), used by the tests.
+
+_MILLIS = "make_timestamp(((epoch_us({c}) + 500) // 1000) * 1000)"
+_DATE_COLUMNS = ("posting_date", "create_date", "load_date", "modified_date")
+
+
+def _profile_rows(columns) -> str:
+    parts = []
+    for table in (SOURCE_TABLE, TARGET_TABLE):
+        for c in columns:
+            value = _MILLIS.format(c=f"CAST({c} AS TIMESTAMP)")
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, {value} AS column_value "
+                         f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+VALUE_PROFILE_SQL = f"""
+SELECT table_name, column_name, column_value, count(*) AS row_count
+FROM ({_profile_rows(["load_date"])}) GROUP BY ALL
+"""
+
+VALUE_PROFILE_ALL_SQL = f"""
+SELECT table_name, column_name, column_value, count(*) AS row_count
+FROM ({_profile_rows(_DATE_COLUMNS)}) GROUP BY ALL
+"""
+
+_COMPARE_SELECT = """
+SELECT coalesce(s.column_name, t.column_name) AS column_name, coalesce(s.column_value, t.column_value) AS column_value,
+       CASE WHEN s.column_name IS NULL THEN 'SQL' WHEN t.column_name IS NULL THEN 'SF' END AS missing,
+       s.row_count AS source_row_count, t.row_count AS target_row_count,
+       abs(coalesce(s.row_count, 0) - coalesce(t.row_count, 0)) AS abs_row_count_diff
+FROM s FULL OUTER JOIN t ON s.column_name = t.column_name AND s.column_value IS NOT DISTINCT FROM t.column_value
+"""
+
+POSTINGS_PROFILE_COMPARE_SQL = f"""
+WITH p AS ({VALUE_PROFILE_ALL_SQL}),
+s AS (SELECT column_name, column_value, row_count FROM p WHERE table_name = '{SOURCE_TABLE}'),
+t AS (SELECT column_name, column_value, row_count FROM p WHERE table_name = '{TARGET_TABLE}')
+{_COMPARE_SELECT}
+"""
+
+POSTINGS_DAILY_COMPARE_SQL = f"""
+WITH p AS ({VALUE_PROFILE_ALL_SQL}),
+s AS (SELECT column_name, CAST(column_value AS DATE) AS column_value, sum(row_count) AS row_count
+      FROM p WHERE table_name = '{SOURCE_TABLE}' GROUP BY 1, 2),
+t AS (SELECT column_name, CAST(column_value AS DATE) AS column_value, sum(row_count) AS row_count
+      FROM p WHERE table_name = '{TARGET_TABLE}' GROUP BY 1, 2)
+{_COMPARE_SELECT}
+"""
+
+POSTINGS_KEY_CHECK_SQL = f"""
+WITH r AS (SELECT '{SOURCE_TABLE}' AS table_name, * FROM {SOURCE_TABLE}
+           UNION ALL SELECT '{TARGET_TABLE}', * FROM {TARGET_TABLE}),
+g AS (SELECT *, count(*) AS n FROM r GROUP BY ALL)
+SELECT table_name, posting_id, sum(n) AS row_count, count(*) AS distinct_rows
+FROM g GROUP BY table_name, posting_id HAVING sum(n) >= 2 OR posting_id IS NULL
+"""
+
+_DIFF_COLUMNS = {
+    "entity_code": "{}.entity_code", "account_code": "{}.account_code",
+    "amount": "CAST({}.amount AS VARCHAR)", "currency": "{}.currency",
+    "posting_date": "strftime({}.posting_date, '%Y-%m-%d')",
+    "create_date": "strftime({}.create_date, '%Y-%m-%d %H:%M:%S.%f')",
+    "load_date": "strftime({}.load_date, '%Y-%m-%d %H:%M:%S.%f')",
+    "modified_date": "strftime({}.modified_date, '%Y-%m-%d %H:%M:%S.%f')",
+    "status": "{}.status", "memo": "{}.memo", "batch_ref": "{}.batch_ref",
+}
+_DIFF_CELLS = ", ".join(
+    f"{{'column_name': '{c}', 'left_value': {e.format('l')}, 'right_value': {e.format('r')}}}"
+    for c, e in _DIFF_COLUMNS.items())
+
+POSTINGS_DIFF_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM {SOURCE_TABLE}), r AS (SELECT DISTINCT * FROM {TARGET_TABLE}),
+j AS (
+  SELECT coalesce(l.posting_id, r.posting_id) AS posting_id,
+         CASE WHEN l.posting_id IS NULL THEN 'L_MISS' WHEN r.posting_id IS NULL THEN 'R_MISS' ELSE 'COL_DIFF' END
+           AS diff_type,
+         (l.posting_id IS NULL OR r.posting_id IS NULL) AS one_sided,
+         [{_DIFF_CELLS}] AS cells
+  FROM l FULL OUTER JOIN r ON l.posting_id IS NOT DISTINCT FROM r.posting_id),
+d AS (
+  SELECT posting_id, diff_type, one_sided,
+         list_filter(cells, lambda x: (x.left_value IS NULL) <> (x.right_value IS NULL)
+                     OR lower(rtrim(x.left_value)) <> lower(rtrim(x.right_value))) AS changed
+  FROM j),
+e AS (
+  SELECT posting_id, diff_type,
+         CASE WHEN one_sided AND len(changed) = 0
+              THEN [{{'column_name': NULL, 'left_value': NULL, 'right_value': NULL}}] ELSE changed END AS changed
+  FROM d)
+SELECT posting_id, diff_type, c.column_name, c.left_value, c.right_value
+FROM (SELECT posting_id, diff_type, unnest(changed) AS c FROM e)
+"""
+
+POSTINGS_DIFF_SUMMARY_SQL = f"""
+SELECT column_name, diff_type, count(*) AS diff_rows, count(DISTINCT posting_id) AS distinct_ids
+FROM ({POSTINGS_DIFF_SQL}) GROUP BY ALL
+"""

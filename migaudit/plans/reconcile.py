@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migaudit.functions.text import fold, round_to_millis
-from migaudit.plans.catalog import Catalogs, _summaries, catalog_compare_by_name
+from migaudit.plans.catalog import _BY_NAME_SELECT, _SUMMARY_CTES, Catalogs, _summaries, catalog_compare_by_name
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import write_and_read
 
@@ -169,3 +169,62 @@ def migration_reconciliation_daily_job(spark: SparkSession, root: str) -> DataFr
     cat = Catalogs(spark, root)
     run = new_run_dir(spark, "migration_reconciliation_daily")
     return write_and_read(migration_reconciliation(cat, daily=True), f"{run}/daily_comparison")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the jobs above (DuckDB dialect), used by the tests.
+
+_PARSE = ("CASE WHEN upper(trim(column_value)) = 'NULL' OR trim(column_value) = '' THEN NULL ELSE "
+          "make_timestamp(((epoch_us(CAST(trim(column_value) AS TIMESTAMP)) + 500) // 1000) * 1000) END")
+
+PROFILE_NORMALIZE_SQL = f"""
+SELECT 'source' AS side, CAST(NULL AS VARCHAR) AS table_catalog, table_schema, table_name, column_name,
+       {_PARSE} AS column_value, sum(row_count) AS row_count
+FROM (SELECT DISTINCT * FROM source_profile) GROUP BY ALL
+UNION ALL
+SELECT 'target', table_catalog, table_schema, table_name, column_name, {_PARSE}, sum(row_count)
+FROM (SELECT DISTINCT * FROM target_profile) GROUP BY ALL
+"""
+
+_RECON_CTES = _SUMMARY_CTES + f""",
+pairs AS ({_BY_NAME_SELECT}),
+eligible AS (SELECT DISTINCT lower(rtrim(table_name)) AS t FROM pairs WHERE missing IS NULL),
+norm AS ({PROFILE_NORMALIZE_SQL}),
+s0 AS (SELECT * FROM norm WHERE side = 'source' AND lower(rtrim(table_name)) IN (SELECT t FROM eligible)),
+t0 AS (SELECT * FROM norm WHERE side = 'target' AND lower(rtrim(table_name)) IN (SELECT t FROM eligible))
+"""
+
+_RECON_SELECT = """
+SELECT t.table_catalog AS target_catalog, s.table_schema AS source_schema, t.table_schema AS target_schema,
+       CASE WHEN s.table_name IS NOT NULL THEN s.table_name ELSE t.table_name END AS table_name,
+       CASE WHEN s.table_name IS NULL THEN 'SQL' WHEN t.table_name IS NULL THEN 'SF' END AS missing,
+       CASE WHEN s.table_name IS NOT NULL THEN s.column_name ELSE t.column_name END AS column_name,
+       CASE WHEN s.table_name IS NOT NULL THEN s.column_value ELSE t.column_value END AS column_value,
+       s.row_count AS source_row_count, t.row_count AS target_row_count,
+       abs(coalesce(s.row_count, 0) - coalesce(t.row_count, 0)) AS abs_row_count_diff
+FROM s FULL OUTER JOIN t ON lower(rtrim(s.table_name)) = lower(rtrim(t.table_name))
+     AND lower(rtrim(s.column_name)) = lower(rtrim(t.column_name))
+     AND s.column_value IS NOT DISTINCT FROM t.column_value
+"""
+
+MIGRATION_RECONCILIATION_SQL = _RECON_CTES + ", s AS (SELECT * FROM s0), t AS (SELECT * FROM t0)" + _RECON_SELECT
+
+MIGRATION_RECONCILIATION_DAILY_SQL = _RECON_CTES + """,
+s AS (SELECT table_catalog, table_schema, table_name, column_name, CAST(column_value AS DATE) AS column_value,
+             sum(row_count) AS row_count FROM s0 GROUP BY ALL),
+t AS (SELECT table_catalog, table_schema, table_name, column_name, CAST(column_value AS DATE) AS column_value,
+             sum(row_count) AS row_count FROM t0 GROUP BY ALL)
+""" + _RECON_SELECT
+
+
+def _export_check_sql(table: str, keys: tuple[str, ...]) -> str:
+    parts = ", ".join(k if k in RAW_KEY_PARTS else f"lower(rtrim({k}))" for k in keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, 'duplicate' AS problem, to_json([{parts}]) AS key_value, count(*) AS row_count
+FROM {table} WHERE NOT ({any_null}) GROUP BY [{parts}] HAVING count(*) >= 2
+UNION ALL
+SELECT '{table}', 'null', NULL, count(*) FROM {table} WHERE {any_null} HAVING count(*) > 0"""
+
+
+CATALOG_EXPORT_VALIDATE_SQL = " UNION ALL ".join(_export_check_sql(t, k) for t, k in EXPORT_KEYS.items())

@@ -75,15 +75,18 @@ def resources(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """
     from migaudit.functions.json import jscalar
     arr = F.try_variant_get("doc", "$.resources", "array<variant>")
+    # Root parameters are read once per document (not carried as the whole document per resource).
+    params = root_parameters(F.col("doc"))
     if with_text:
         texts = F.when(F.substring("text", 1, 1) == "{",
                        F.from_json("text", "struct<resources: array<string>>")["resources"])
-        zipped = docs.select("template_id", "doc", arr.alias("_rv"), texts.alias("_rt"))
-        exploded = zipped.select(
-            "template_id", "doc", F.posexplode("_rv").alias("position", "r"), "_rt").select(
-            "template_id", "doc", "position", "r", F.get(F.col("_rt"), F.col("position")).alias("rtext"))
+        zipped = docs.select("template_id", params.alias("_params"), arr.alias("_rv"), texts.alias("_rt"))
+        exploded = zipped.select("template_id", "_params",
+                                 F.posexplode(F.arrays_zip("_rv", "_rt")).alias("position", "_e"))
+        exploded = exploded.select("template_id", "_params", "position", F.col("_e._rv").alias("r"),
+                                   F.col("_e._rt").alias("rtext"))
     else:
-        exploded = docs.select("template_id", F.col("doc"), F.posexplode(arr).alias("position", "r"))
+        exploded = docs.select("template_id", params.alias("_params"), F.posexplode(arr).alias("position", "r"))
     rtype = jscalar(F.col("r"), "$.type")
     low = F.lower(rtype)
     kind = F.when(F.startswith(low, F.lit(RESOURCE_TYPE_PREFIX.lower())),
@@ -94,17 +97,17 @@ def resources(docs: DataFrame, with_text: bool = False) -> DataFrame:
         "template_id", F.col("position").cast("int"), kind.alias("kind"), rtype.alias("type"),
         resource_name(jscalar(F.col("r"), "$.name")).alias("name"),
         jscalar(F.col("r"), "$.apiVersion").alias("api_version"), "r",
-        F.when(needs_params, root_parameters(F.col("doc"))).alias("root_params"), *extra)
+        F.when(needs_params, F.col("_params")).alias("root_params"), *extra)
 
 
 def root_parameters(doc: F.Column) -> F.Column:
     """A document's root parameters as ``array<struct<key, name, type, default_value>>``."""
     from migaudit.functions.json import jscalar
     params = F.try_variant_get(doc, "$.parameters", "map<string,variant>")
-    return F.transform(F.map_entries(params), lambda e: F.struct(
-        F.lower(e["key"]).alias("key"), e["key"].alias("name"),
-        jscalar(e["value"], "$.type").alias("type"),
-        jscalar(e["value"], "$.defaultValue").alias("default_value")))
+    return F.transform(F.map_entries(params), lambda e: F.named_struct(
+        F.lit("key"), F.lower(e["key"]), F.lit("name"), e["key"],
+        F.lit("type"), jscalar(e["value"], "$.type"),
+        F.lit("default_value"), jscalar(e["value"], "$.defaultValue")))
 
 
 def lookup_parameter(params: F.Column, name: F.Column) -> F.Column:
