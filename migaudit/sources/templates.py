@@ -37,9 +37,9 @@ def validate(templates: DataFrame) -> DataFrame:
     probe = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
     first = F.substring(t, 1, 1)
     well_formed = (probe.isNotNull()
-                   & (F.try_variant_get(probe, "$[1]", "int") == 0)
+                   & F.coalesce(F.try_variant_get(probe, "$[1]", "int") == 0, F.lit(False))
                    & F.try_variant_get(probe, "$[2]", "variant").isNull())
-    is_valid = (F.coalesce(F.length(t), F.lit(0)) > 0) & first.isin("{", "[") & well_formed
+    is_valid = F.coalesce((F.length(t) > 0) & first.isin("{", "[") & well_formed, F.lit(False))
     reason = (F.when(t.isNull() | (F.length(t) == 0), F.lit("empty document"))
               .when(~first.isin("{", "["), F.lit("not a JSON object or array"))
               .when(F.try_parse_json(t).isNull(), F.lit("malformed JSON or a repeated key"))
