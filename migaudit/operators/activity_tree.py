@@ -147,6 +147,8 @@ def with_tree(pipelines: DataFrame, props_col: str = "props", max_depth: int = 3
                                                         level == max_depth))
         names = [f"_l{k}" for k in range(1, max_depth + 1)]
     else:
+        from migaudit.session import storage_root
+        storage_root(pipelines.sparkSession)  # checkpoints go to the shared folder
         limit = 100
         df = pipelines.withColumn("_l1", first_level(F.col(props_col), all_branches, False)).checkpoint()
         names = ["_l1"]

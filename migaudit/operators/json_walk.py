@@ -107,7 +107,10 @@ def _dump(v) -> str:
 def walk_document(text: str, *, descend_arrays: bool, max_depth: int, key: str | None,
                   vtypes: frozenset | None, exclude_vtypes: frozenset | None):
     """Yield ``(depth, path, ord, key, idx, vtype, value, text)`` for the selected members of one document."""
-    root = _load(text)
+    try:
+        root = _load(text)
+    except ValueError:  # not JSON text (for example a plain string value): no members
+        return
     if not isinstance(root, list):  # bare scalars have no members
         return
     stack = [(root, "$", [], 0)]

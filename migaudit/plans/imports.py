@@ -163,16 +163,24 @@ class TemplateStore:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema(table))
 
-    def read(self, table: str, template_ids: Sequence[int] | None = None, area: str = "history") -> DataFrame:
-        """A table's committed rows, for the given ids or all committed ids (latest import of each)."""
+    def read(self, table: str, template_ids: DataFrame | Sequence[int] | None = None,
+             area: str = "history") -> DataFrame:
+        """A table's committed rows (latest import of each id), for the given ids or all committed ids.
+
+        ``template_ids`` may be a list or a frame with a ``template_id``
+        column; a frame is applied as a semi-join, so no id list reaches the
+        driver.
+        """
         rows = self._read_area(area, table)
         committed = self.committed()
         if template_ids is not None:
-            ids = [int(i) for i in template_ids]
-            rows = rows.filter(F.col("template_id").isin(ids))
-            committed = committed.filter(F.col("template_id").isin(ids))
-            runs = [r["run_id"] for r in committed.select("run_id").distinct().collect()]
-            rows = rows.filter(F.col("run_id").isin(runs))
+            if isinstance(template_ids, DataFrame):
+                wanted = template_ids.select("template_id").distinct()
+                committed = committed.join(wanted, "template_id", "left_semi")
+            else:
+                ids = [int(i) for i in template_ids]
+                committed = committed.filter(F.col("template_id").isin(ids))
+                rows = rows.filter(F.col("template_id").isin(ids))
         return rows.join(committed, ["template_id", "run_id"], "left_semi").drop("run_id")
 
 
@@ -284,7 +292,7 @@ def ledger_view(store: TemplateStore, templates: DataFrame | None = None) -> Dat
 
 
 def snapshot_pairs_diff(store: TemplateStore, pairs: DataFrame, pair_cols: Sequence[str],
-                        tables: Sequence[InventoryTable] = INVENTORY) -> DataFrame:
+                        tables: Sequence[InventoryTable] = INVENTORY, ids: Sequence[int] | None = None) -> DataFrame:
     """Cell-by-cell differences of every inventory table between the two snapshots of each pair.
 
     ``pairs`` holds ``pair_cols`` plus ``left_id`` and ``right_id``.  Each
@@ -293,7 +301,8 @@ def snapshot_pairs_diff(store: TemplateStore, pairs: DataFrame, pair_cols: Seque
     table.  Only the snapshots of the listed ids are read.
     """
     pair_cols = list(pair_cols)
-    ids = [r[0] for r in pairs.select(F.explode(F.array("left_id", "right_id"))).distinct().collect()]
+    if ids is None:
+        ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("template_id"))
     out = None
     for table in tables:
         snap = store.read(table.name, ids)
@@ -314,7 +323,7 @@ def snapshot_compare(store: TemplateStore, left_id: int, right_id: int) -> DataF
         raise ValueError("snapshot ids must be positive")
     spark = store.spark
     pairs = spark.createDataFrame([(int(left_id), int(right_id))], "left_id bigint, right_id bigint")
-    diff = snapshot_pairs_diff(store, pairs.withColumn("_pair", F.lit(1)), ["_pair"])
+    diff = snapshot_pairs_diff(store, pairs.withColumn("_pair", F.lit(1)), ["_pair"], ids=[left_id, right_id])
     if left_id == right_id:
         diff = diff.limit(0)
     return diff.drop("_pair")
