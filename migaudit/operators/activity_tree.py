@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from migaudit.functions.json import jarray, jjson, jscalar, sub
+from migaudit.functions.json import jarray, jscalar, sub
 from migaudit.functions.text import ci_order
 
 KID_TYPE = T.StructType([
@@ -58,10 +58,23 @@ def _case_order(l: Column, r: Column) -> Column:
         F.when(l["ci"] < r["ci"], -1).when(l["ci"] > r["ci"], 1).otherwise(0))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    Inside higher-order functions Spark does not share repeated
+    subexpressions, so a value used several times is bound through a
+    one-element array instead of being recomputed at every use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def children(a: Column, jpath: Column, all_branches: bool = False) -> Column:
     """The child activities of activity ``a`` in numbering order, as ``array<KID_TYPE>``."""
-    t = F.lower(jscalar(a, "$.type"))
-    tp = sub(a, "$.typeProperties")
+    bound = F.named_struct(F.lit("t"), F.lower(jscalar(a, "$.type")), F.lit("tp"), sub(a, "$.typeProperties"))
+    return let(bound, lambda b: _children(b["t"], b["tp"], jpath, all_branches))
+
+
+def _children(t: Column, tp: Column, jpath: Column, all_branches: bool) -> Column:
     base = F.concat(jpath, F.lit(".typeProperties"))
 
     def listed(path: str, branch, ev, et) -> Column:
@@ -92,7 +105,15 @@ def children(a: Column, jpath: Column, all_branches: bool = False) -> Column:
 def _node(level: int, path: Column, idx: Column, kid: Column, parent: Column | None, all_branches: bool,
           last_level: bool) -> Column:
     a = kid["a"]
-    kids = children(a, kid["jpath"], all_branches)
+    if last_level:
+        return _node_struct(level, path, idx, kid, parent, NO_KIDS, F.lit(0).cast("bigint"))
+    return let(children(a, kid["jpath"], all_branches),
+               lambda kids: _node_struct(level, path, idx, kid, parent, kids, F.size(kids).cast("bigint")))
+
+
+def _node_struct(level: int, path: Column, idx: Column, kid: Column, parent: Column | None, kids: Column,
+                 child_count: Column) -> Column:
+    a = kid["a"]
     if parent is None:
         anc = F.array().cast(T.ArrayType(ANCESTOR_TYPE))
         parent_name = parent_type = F.lit(None).cast("string")
@@ -108,10 +129,8 @@ def _node(level: int, path: Column, idx: Column, kid: Column, parent: Column | N
         F.lit("name"), jscalar(a, "$.name"), F.lit("type"), jscalar(a, "$.type"),
         F.lit("branch"), kid["branch"], F.lit("expression_value"), kid["expression_value"],
         F.lit("expression_type"), kid["expression_type"],
-        F.lit("policy"), jjson(a, "$.policy"), F.lit("type_properties"), jjson(a, "$.typeProperties"),
         F.lit("jpath"), kid["jpath"], F.lit("a"), a,
-        F.lit("child_count"), (F.lit(0).cast("bigint") if last_level else F.size(kids).cast("bigint")),
-        F.lit("kids"), (NO_KIDS if last_level else kids),
+        F.lit("child_count"), child_count, F.lit("kids"), kids,
         F.lit("parent_name"), parent_name, F.lit("parent_type"), parent_type, F.lit("parent_id"), parent_id.cast("int"),
         F.lit("anc"), anc)
 

@@ -36,7 +36,10 @@ def tree_nodes(ts: TemplateSet, max_depth: int | None = 3, all_branches: bool =
 
 
 def _flat(nodes: DataFrame) -> DataFrame:
-    return nodes.select("template_id", "pipeline", *[F.col(f"n.{c}").alias(c) for c in TREE_COLUMNS[2:]])
+    n = F.col("n")
+    extra = {"policy": jjson(n["a"], "$.policy"), "type_properties": jjson(n["a"], "$.typeProperties")}
+    return nodes.select("template_id", "pipeline",
+                        *[extra[c].alias(c) if c in extra else n[c].alias(c) for c in TREE_COLUMNS[2:]])
 
 
 def activity_tree(ts: TemplateSet) -> DataFrame:

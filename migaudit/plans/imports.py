@@ -2,10 +2,15 @@
 
 Layout under a store folder::
 
-    inventory/<table>/template_id=<id>/run_id=<run>/   current inventory tables
-    history/<table>/template_id=<id>/run_id=<run>/     snapshot copy per import
-    ledger/run_id=<run>/                               one row per template and run
-    runs/<run>/                                        stage tables of one run
+    inventory/<table>/run_id=<run>/   current inventory tables, rows sorted by template_id
+    history/<table>/run_id=<run>/     snapshot copy per import
+    ledger/run_id=<run>/              one row per template and run
+    runs/<run>/                       stage tables of one run
+
+Tables are partitioned by import run only (not by template id, which would
+make one folder per template and table, a small-files problem at scale);
+rows are sorted by ``template_id`` so Parquet statistics prune reads of
+single ids, and the ledger names the runs a read needs.
 
 Parquet has no multi-table transaction, so the ledger is the commit marker:
 an import run writes every inventory table, copies each to the history, and
@@ -30,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from migaudit.operators.diff import table_diff
+from migaudit.operators.diff import differs, render
 from migaudit.plans import activities as act
 from migaudit.plans import inventory as inv
 from migaudit.sources import templates as intake
@@ -112,6 +117,7 @@ class TemplateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self._committed: DataFrame | None = None
 
     def path(self, area: str, table: str | None = None) -> str:
         return f"{self.root}/{area}" + (f"/{table}" if table else "")
@@ -131,8 +137,16 @@ class TemplateStore:
         return self.ledger().withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
     def committed(self) -> DataFrame:
-        """``(template_id, run_id)`` of every id whose latest import succeeded."""
-        return self.current().filter("import_success").select("template_id", "run_id")
+        """``(template_id, run_id)`` of every id whose latest import succeeded (one row per id)."""
+        if self._committed is None:
+            self._committed = self.current().filter("import_success").select("template_id", "run_id").persist()
+        return self._committed
+
+    def refresh(self) -> None:
+        """Forget the cached ledger state after the ledger was appended to."""
+        if self._committed is not None:
+            self._committed.unpersist()
+        self._committed = None
 
     # ---------------------------------------------------------------- tables
 
@@ -163,8 +177,17 @@ class TemplateStore:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema(table))
 
+    def runs_of(self, template_ids: DataFrame | Sequence[int] | None = None) -> list[str]:
+        """Run ids holding the committed rows of the given (or all) ids; a short list, one per import run."""
+        committed = self.committed()
+        if isinstance(template_ids, DataFrame):
+            committed = committed.join(template_ids.select("template_id").distinct(), "template_id", "left_semi")
+        elif template_ids is not None:
+            committed = committed.filter(F.col("template_id").isin([int(i) for i in template_ids]))
+        return [r["run_id"] for r in committed.select("run_id").distinct().collect()]
+
     def read(self, table: str, template_ids: DataFrame | Sequence[int] | None = None,
-             area: str = "history") -> DataFrame:
+             area: str = "history", runs: Sequence[str] | None = None) -> DataFrame:
         """A table's committed rows (latest import of each id), for the given ids or all committed ids.
 
         ``template_ids`` may be a list or a frame with a ``template_id``
@@ -181,6 +204,9 @@ class TemplateStore:
                 ids = [int(i) for i in template_ids]
                 committed = committed.filter(F.col("template_id").isin(ids))
                 rows = rows.filter(F.col("template_id").isin(ids))
+        if runs is None:
+            runs = self.runs_of(template_ids)
+        rows = rows.filter(F.col("run_id").isin(list(runs)))
         return rows.join(committed, ["template_id", "run_id"], "left_semi").drop("run_id")
 
 
@@ -210,8 +236,8 @@ class ImportRun:
     def _write_inventory_table(self, table: InventoryTable) -> None:
         df = table.build(self.ts)
         self.store.remember_schema(table.name, df)
-        (df.withColumn("run_id", F.lit(self.run_id)).write.mode("append")
-         .partitionBy("template_id", "run_id").parquet(self.store.path("inventory", table.name)))
+        (df.withColumn("run_id", F.lit(self.run_id)).sortWithinPartitions("template_id").write.mode("append")
+         .partitionBy("run_id").parquet(self.store.path("inventory", table.name)))
 
     def write_history(self, tables: Sequence[InventoryTable] = INVENTORY) -> None:
         """Copy this run's rows of the given tables from the inventory to the snapshot history."""
@@ -219,7 +245,7 @@ class ImportRun:
 
     def _write_history_table(self, table: InventoryTable) -> None:
         rows = self.store._read_area("inventory", table.name).filter(F.col("run_id") == self.run_id)
-        rows.write.mode("append").partitionBy("template_id", "run_id").parquet(self.store.path("history", table.name))
+        rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("history", table.name))
 
     @staticmethod
     def _parallel(fn, tables) -> None:
@@ -256,6 +282,7 @@ class ImportRun:
             F.when(~F.col("is_valid"), F.lit("validation")).when(~ok, F.lit(self.failed_step)).alias("failed_step"),
             F.lit(self.run_id).alias("run_id"))
         rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("ledger"))
+        self.store.refresh()
         return self.store.ledger().filter(F.col("run_id") == self.run_id)
 
 
@@ -291,30 +318,72 @@ def ledger_view(store: TemplateStore, templates: DataFrame | None = None) -> Dat
 # --------------------------------------------------------------------------- snapshot comparison
 
 
+def _as_cells(rows: DataFrame, table: InventoryTable, pair_cols: list[str]) -> DataFrame:
+    """A snapshot table in uniform long form: pair, table name, JSON key and the rendered non-key cells."""
+    keys = [k for k in table.key if k != "template_id"]
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    compared = [c for c in rows.columns if c not in keys and c not in pair_cols and c != "template_id"]
+    key = F.to_json(F.named_struct(*[x for k in keys for x in (F.lit(k), render(F.col(k), types[k]))]),
+                    {"ignoreNullFields": "false"})
+    cells = F.array(*[F.named_struct(F.lit("c"), F.lit(c), F.lit("v"), render(F.col(c), types[c]))
+                      for c in compared]) if compared else F.array().cast(CELLS_TYPE)
+    return rows.select(*pair_cols, F.lit(table.name).alias("table_name"), key.alias("key"),
+                       cells.cast(CELLS_TYPE).alias("cells"))
+
+
+CELLS_TYPE = T.ArrayType(T.StructType([T.StructField("c", T.StringType()), T.StructField("v", T.StringType())]))
+
+
 def snapshot_pairs_diff(store: TemplateStore, pairs: DataFrame, pair_cols: Sequence[str],
                         tables: Sequence[InventoryTable] = INVENTORY, ids: Sequence[int] | None = None) -> DataFrame:
     """Cell-by-cell differences of every inventory table between the two snapshots of each pair.
 
-    ``pairs`` holds ``pair_cols`` plus ``left_id`` and ``right_id``.  Each
-    table is joined on its key without ``template_id`` (NULL parts match)
-    and on the pair, so all pairs are compared in one distributed join per
-    table.  Only the snapshots of the listed ids are read.
+    ``pairs`` holds ``pair_cols`` plus ``left_id`` and ``right_id``.  Every
+    table is turned into the same long form (pair, table name, key as JSON
+    text, rendered cells), so all tables and all pairs are compared in one
+    full outer join on (pair, table, key); NULL key parts render as JSON null
+    and so match each other.  Only the snapshots of the listed ids are read.
     """
     pair_cols = list(pair_cols)
+    pairs = pairs.persist()
     if ids is None:
         ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("template_id"))
-    out = None
-    for table in tables:
-        snap = store.read(table.name, ids)
-        keys = [k for k in table.key if k != "template_id"]
-        left = snap.join(pairs.select(*pair_cols, F.col("left_id").alias("template_id")), "template_id")
-        right = snap.join(pairs.select(*pair_cols, F.col("right_id").alias("template_id")), "template_id")
-        d = table_diff(left.drop("template_id"), right.drop("template_id"), keys, key_output="json",
-                       group_keys=pair_cols)
-        d = d.select(*pair_cols, F.lit(table.name).alias("table_name"), "key", "diff_type", "column_name",
-                     "left_value", "right_value")
-        out = d if out is None else out.unionByName(d)
-    return out
+    runs = store.runs_of(ids)
+    sides = (pairs.select(*pair_cols, F.col("left_id").alias("template_id"), F.lit("L").alias("_side"))
+             .unionByName(pairs.select(*pair_cols, F.col("right_id").alias("template_id"), F.lit("R").alias("_side"))))
+    def table_cells(table: InventoryTable) -> DataFrame:
+        return _as_cells(store.read(table.name, ids, runs=runs).join(sides, "template_id"), table,
+                         pair_cols + ["_side"])
+
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:  # file listing of each table in parallel
+        parts = list(pool.map(table_cells, tables))
+    cells = parts[0]
+    for part in parts[1:]:
+        cells = cells.unionByName(part)
+    cells = cells.persist()
+    left_all = cells.filter(F.col("_side") == "L").drop("_side")
+    right_all = cells.filter(F.col("_side") == "R").drop("_side")
+    on = pair_cols + ["table_name", "key"]
+    joined = (left_all.withColumn("_lp", F.lit(True)).withColumnRenamed("cells", "_lc")
+              .join(right_all.withColumn("_rp", F.lit(True)).withColumnRenamed("cells", "_rc"), on, "full"))
+    lc = F.coalesce(F.col("_lc"), F.transform(F.col("_rc"), lambda x: F.named_struct(
+        F.lit("c"), x["c"], F.lit("v"), F.lit(None).cast("string"))))
+    rc = F.coalesce(F.col("_rc"), F.transform(F.col("_lc"), lambda x: F.named_struct(
+        F.lit("c"), x["c"], F.lit("v"), F.lit(None).cast("string"))))
+    cells = F.zip_with(lc, rc, lambda a, b: F.named_struct(
+        F.lit("column_name"), a["c"], F.lit("left_value"), a["v"], F.lit("right_value"), b["v"]))
+    changed = F.filter(cells, lambda x: differs(x["left_value"], x["right_value"]))
+    one_sided = F.col("_lp").isNull() | F.col("_rp").isNull()
+    placeholder = F.array(F.named_struct(F.lit("column_name"), F.lit(None).cast("string"),
+                                         F.lit("left_value"), F.lit(None).cast("string"),
+                                         F.lit("right_value"), F.lit(None).cast("string")))
+    changed = F.when(one_sided & (F.size(changed) == 0), placeholder).otherwise(changed)
+    diff_type = (F.when(F.col("_lp").isNull(), F.lit("L_MISS")).when(F.col("_rp").isNull(), F.lit("R_MISS"))
+                 .otherwise(F.lit("COL_DIFF")))
+    out = joined.select(*on, diff_type.alias("diff_type"), F.explode(changed).alias("d"))
+    return out.select(*pair_cols, "table_name", "key", "diff_type", F.col("d.column_name").alias("column_name"),
+                      F.col("d.left_value").alias("left_value"), F.col("d.right_value").alias("right_value"))
 
 
 def snapshot_compare(store: TemplateStore, left_id: int, right_id: int) -> DataFrame:
