@@ -183,12 +183,23 @@ def services_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     return services_by_type(TemplateSet.read(spark, root))
 
 
+def _parsed_once(spark: SparkSession, root: str, report, label: str) -> DataFrame:
+    """Run a report that reads the templates several ways over one cached parse, and publish it."""
+    ts = TemplateSet.read(spark, root).cache()
+    try:
+        return write_and_read(report(ts), f"{new_run_dir(spark, label)}/report")
+    finally:
+        ts.release()
+
+
 def dataflow_lineage_job(spark: SparkSession, root: str) -> DataFrame:
-    return dataflow_lineage(TemplateSet.read(spark, root))
+    return _parsed_once(spark, root, dataflow_lineage, "dataflow_lineage")
 
 
 def copy_lineage_job(spark: SparkSession, root: str) -> DataFrame:
-    return copy_lineage(TemplateSet.read(spark, root))
+    """The copy report, sorted by flag (descending), pipeline and activity."""
+    out = _parsed_once(spark, root, copy_lineage, "copy_lineage")
+    return out.orderBy(F.col("is_destination_target").desc(), "pipeline", "copy_activity")
 
 
 def workflow_dependency_closure_job(spark: SparkSession, root: str) -> DataFrame:

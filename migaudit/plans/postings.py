@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from migaudit.operators.diff import key_check, table_diff
-from migaudit.operators.profile import compare_counts, pick_date_column, rollup_days, shared_date_columns, value_profile
+from migaudit.operators.profile import as_millis_timestamp, pick_date_column, shared_date_columns, value_profile
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import read_table, write_and_read
 
@@ -58,25 +58,43 @@ def value_profile_all_job(spark: SparkSession, root: str) -> DataFrame:
     return postings_value_profile(source, target, shared_date_columns(source, target))
 
 
-def _side_profiles(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
-    profile = postings_value_profile(source, target, shared_date_columns(source, target))
-    src = profile.filter(F.col("table_name") == SOURCE_TABLE).drop("table_name")
-    tgt = profile.filter(F.col("table_name") == TARGET_TABLE).drop("table_name")
-    return src, tgt
+def bucket_compare(source: DataFrame, target: DataFrame, columns: list[str], daily: bool = False) -> DataFrame:
+    """Both tables' row counts per date column and (rounded) value or calendar day, side by side.
+
+    Equal to a null-safe full outer join of the two tables' profiles, but
+    planned as one aggregation over the tagged union of the raw rows: each
+    table is scanned once, counts are combined map-side, and the whole
+    comparison needs a single shuffle.  A side without a bucket gets NULL.
+    """
+    both = (source.select(F.lit(1).alias("_s"), F.lit(0).alias("_t"), *columns)
+            .unionByName(target.select(F.lit(0).alias("_s"), F.lit(1).alias("_t"), *columns)))
+
+    def value(c):
+        v = as_millis_timestamp(F.col(c))
+        return F.to_date(v) if daily else v
+
+    cells = F.explode(F.array(*[F.named_struct(F.lit("column_name"), F.lit(c), F.lit("column_value"), value(c))
+                                for c in columns]))
+    counts = (both.select("_s", "_t", cells.alias("c"))
+              .groupBy(F.col("c.column_name").alias("column_name"), F.col("c.column_value").alias("column_value"))
+              .agg(F.sum("_s").cast("bigint").alias("_sc"), F.sum("_t").cast("bigint").alias("_tc")))
+    src, tgt = F.nullif(F.col("_sc"), F.lit(0)), F.nullif(F.col("_tc"), F.lit(0))
+    return counts.select(
+        "column_name", "column_value",
+        F.when(src.isNull(), F.lit("SQL")).when(tgt.isNull(), F.lit("SF")).alias("missing"),
+        src.alias("source_row_count"), tgt.alias("target_row_count"),
+        F.abs(F.col("_sc") - F.col("_tc")).cast("bigint").alias("abs_row_count_diff"))
 
 
 def profile_compare_job(spark: SparkSession, root: str) -> DataFrame:
     """Exact-value bucket comparison of every shared date column, equal buckets kept."""
     source, target = load_pair(spark, root)
-    src, tgt = _side_profiles(source, target)
-    return compare_counts(src, tgt, ["column_name", "column_value"])
+    return bucket_compare(source, target, shared_date_columns(source, target))
 
 
 def daily_compare(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per shared date column and calendar day, both tables' counts side by side."""
-    src, tgt = _side_profiles(source, target)
-    keys = ["column_name"]
-    return compare_counts(rollup_days(src, keys), rollup_days(tgt, keys), ["column_name", "column_value"])
+    return bucket_compare(source, target, shared_date_columns(source, target), daily=True)
 
 
 def daily_compare_job(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +116,11 @@ def key_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postings_diff(source: DataFrame, target: DataFrame, exact: bool = False) -> DataFrame:
-    """Cell-by-cell difference keyed by ``posting_id``; exact repeats count once per side."""
+    """Cell-by-cell difference keyed by ``posting_id``; exact repeats count once per side.
+
+    Repeats are removed with map-side partial de-duplication before the
+    null-safe full outer join on the key.
+    """
     return table_diff(source.distinct(), target.distinct(), [KEY], exact=exact)
 
 
