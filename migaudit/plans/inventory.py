@@ -341,8 +341,7 @@ def triggers_detailed(ts: TemplateSet) -> DataFrame:
     return tr.select(
         "template_id", "trigger", F.coalesce(F.col("seq"), F.lit(0)).cast("int").alias("pipeline_sequence"),
         jscalar(F.col("pl"), "$.pipelineReference.referenceName").alias("pipeline_name"),
-        F.when(F.col("pl").isNotNull(), F.coalesce(jscalar(F.col("pl"), "$.pipelineReference.type"), F.lit("")))
-        .alias("pipeline_type"),
+        F.coalesce(jscalar(F.col("pl"), "$.pipelineReference.type"), F.lit("")).alias("pipeline_type"),
         "api_version", "trigger_type", "runtime_state", "description", "frequency", "interval", "start_time",
         "time_zone", "blob_path_begins_with", "blob_path_ends_with", "type_properties", "schedule", "scope",
         "events", jjson_nonempty(F.col("pl"), "$.parameters").alias("pipeline_parameters"), "depends_on")

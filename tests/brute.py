@@ -144,3 +144,132 @@ def dependency_rows(docs, kind):
             body = m.group(1) if m else e
             parts = body.split("/")
             yield tid, res_name(r), parts[0], parts[1] if len(parts) > 1 else ""
+
+
+def of_kind(docs, kind):
+    for tid, pos, k, r in resources(docs):
+        if (k or "").lower() == kind.lower():
+            yield tid, r
+
+
+def iso_local(text):
+    from datetime import datetime
+    if not isinstance(text, str):
+        return None
+    try:
+        return datetime.fromisoformat(text[:-1] if text.endswith("Z") else text)
+    except ValueError:
+        return None
+
+
+def triggers_detailed(docs):
+    for tid, r in of_kind(docs, "triggers"):
+        p = r.get("properties") or {}
+        rec = (p.get("typeProperties") or {}).get("recurrence") or {}
+        pls = p.get("pipelines") if isinstance(p.get("pipelines"), list) else []
+        base = (scalar(p.get("type")), scalar(p.get("runtimeState")) or "", scalar(rec.get("frequency")),
+                scalar(rec.get("interval")), iso_local(rec.get("startTime")), scalar(rec.get("timeZone")))
+        entries = list(enumerate(pls)) or [(0, None)]
+        for seq, pl in entries:
+            ref = (pl or {}).get("pipelineReference") or {}
+            name = scalar(ref.get("referenceName")) if pl is not None else None
+            ptype = (scalar(ref.get("type")) or "") if pl is not None else ""
+            yield (tid, res_name(r), seq, name, ptype) + base
+
+
+def trigger_times(docs):
+    for tid, r in of_kind(docs, "triggers"):
+        sched = ((((r.get("properties") or {}).get("typeProperties") or {}).get("recurrence") or {})
+                 .get("schedule") or {})
+        hours, minutes = sched.get("hours"), sched.get("minutes")
+        if not isinstance(hours, list) or not isinstance(minutes, list):
+            continue
+        times = sorted((f"{h:02d}:{m:02d}:00", i, j) for i, h in enumerate(hours) for j, m in enumerate(minutes))
+        for n, (t, _, _) in enumerate(times, start=1):
+            yield tid, res_name(r), n, t, len(times)
+
+
+def _expr(v):
+    if isinstance(v, str):
+        return v
+    if isinstance(v, dict) and isinstance(v.get("value"), str):
+        return v["value"]
+    return None
+
+
+def _str(v):
+    return v if isinstance(v, str) else None
+
+
+def datasets(docs):
+    for tid, r in of_kind(docs, "datasets"):
+        p = r.get("properties") or {}
+        tp = p.get("typeProperties") or {}
+        loc = tp.get("location") or {}
+        yield (tid, res_name(r), scalar(p.get("type")) or "",
+               scalar((p.get("linkedServiceName") or {}).get("referenceName")) or "",
+               scalar((p.get("folder") or {}).get("name")), scalar(p.get("description")),
+               _expr(tp.get("table")), _expr(tp.get("schema")),
+               _str(loc.get("container")) or _str(loc.get("fileSystem")), _str(loc.get("folderPath")),
+               _str(loc.get("fileName")))
+
+
+def integration_runtimes(docs):
+    out = set()
+    for tid, r in of_kind(docs, "integrationRuntimes"):
+        rtype = scalar((r.get("properties") or {}).get("type"))
+        deps = r.get("dependsOn") or []
+        if not deps:
+            out.add((tid, res_name(r), rtype, None, None))
+        for e in deps:
+            body = strip(e, "[concat(variables('factoryId'), '/", "')]")
+            parts = body.split("/")
+            out.add((tid, res_name(r), rtype, parts[0], parts[1] if len(parts) > 1 else None))
+    return out
+
+
+def workflow_parameters(docs):
+    for tid, r in of_kind(docs, "pipelines"):
+        params = (r.get("properties") or {}).get("parameters") or {}
+        with_value = sum(1 for p in params.values() if scalar((p or {}).get("defaultValue")) is not None)
+        for name, p in params.items():
+            p = p or {}
+            yield (tid, res_name(r), name, scalar(p.get("type")), scalar(p.get("defaultValue")), len(params),
+                   with_value)
+
+
+def tree_nodes(docs, max_level=3):
+    """(template_id, pipeline, path, name, type, activity) for every node of the three-level tree."""
+    for tid, r in of_kind(docs, "pipelines"):
+        props = r.get("properties") or {}
+        frontier = [((i + 1,), a) for i, a in enumerate(props.get("activities") or [])]
+        while frontier:
+            nxt = []
+            for path, a in frontier:
+                yield tid, res_name(r), path, scalar(a.get("name")), scalar(a.get("type")), a
+                if len(path) < max_level:
+                    nxt += [(path + (j + 1,), k[3]) for j, k in enumerate(children(a, False))]
+            frontier = nxt
+
+
+def sql_queries(docs):
+    per_pipe = {}
+    for tid, pipe, path, name, atype, a in tree_nodes(docs):
+        tp = a.get("typeProperties") or {}
+        rq = (tp.get("source") or {}).get("sqlReaderQuery")
+        found = []
+        if isinstance(rq, str):
+            found.append((0, 0, rq, None))
+        elif isinstance(rq, dict) and isinstance(rq.get("value"), str):
+            found.append((0, 0, rq["value"], scalar(rq.get("type"))))
+        for k, sc in enumerate(tp.get("scripts") or []):
+            text = (sc or {}).get("text")
+            if isinstance(text, str):
+                found.append((1, k, text, None))
+            elif isinstance(text, dict) and isinstance(text.get("value"), str):
+                found.append((1, k, text["value"], scalar(text.get("type"))))
+        for src, k, q, qt in found:
+            per_pipe.setdefault((tid, pipe), []).append(((path[-1], name or "", path, src, k), name, atype, q, qt))
+    for (tid, pipe), items in per_pipe.items():
+        for n, (_, name, atype, q, qt) in enumerate(sorted(items, key=lambda x: x[0]), start=1):
+            yield tid, pipe, name, atype, n, q, qt

@@ -148,3 +148,43 @@ def test_nested_activity_numbering(spark):
     assert full[(1, 3)] == "Default" and (2, 1, 1) in full and len(full) == 8
     paths = activities.activity_paths(ts).filter(F.col("l1_id") == 2).collect()
     assert {(r["l2_id"], r["l2_branch"], r["l2_expression"]) for r in paths} == {(1, "False", "@y"), (2, "True", "@y")}
+
+
+def test_triggers_detailed(real):
+    ts, docs = real
+    cols = ["template_id", "trigger", "pipeline_sequence", "pipeline_name", "pipeline_type", "trigger_type",
+            "runtime_state", "frequency", "interval", "start_time", "time_zone"]
+    got = Counter(tuple(r) for r in inventory.triggers_detailed(ts).select(*cols).collect())
+    assert got == Counter(brute.triggers_detailed(docs))
+
+
+def test_trigger_times(real):
+    ts, docs = real
+    cols = ["template_id", "trigger", "schedule_time_id", "schedule_time", "schedule_time_count"]
+    got = Counter(tuple(r) for r in inventory.trigger_times(ts).select(*cols).collect())
+    assert got == Counter(brute.trigger_times(docs))
+
+
+def test_datasets(real):
+    ts, docs = real
+    cols = ["template_id", "name", "dataset_type", "linked_service", "folder", "description", "target_table",
+            "target_schema", "file_location", "folder_path", "file_name"]
+    got = Counter(tuple(r) for r in inventory.datasets(ts).select(*cols).collect())
+    assert got == Counter(brute.datasets(docs))
+
+
+def test_integration_runtimes(real):
+    ts, docs = real
+    assert {tuple(r) for r in inventory.integration_runtimes(ts).collect()} == brute.integration_runtimes(docs)
+
+
+def test_workflow_parameters(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in inventory.workflow_parameters(ts).collect())
+    assert got == Counter(brute.workflow_parameters(docs))
+
+
+def test_sql_queries(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in activities.sql_queries(ts).collect())
+    assert got == Counter(brute.sql_queries(docs))
