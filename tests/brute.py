@@ -273,3 +273,40 @@ def sql_queries(docs):
     for (tid, pipe), items in per_pipe.items():
         for n, (_, name, atype, q, qt) in enumerate(sorted(items, key=lambda x: x[0]), start=1):
             yield tid, pipe, name, atype, n, q, qt
+
+
+def all_activities(docs):
+    """(template_id, pipeline, activity_id, name, type, level), numbered by depth then document order."""
+    for tid, r in of_kind(docs, "pipelines"):
+        found = []
+
+        def visit(node, depth):
+            items = node.items() if isinstance(node, dict) else enumerate(node)
+            for k, v in items:
+                if isinstance(node, dict) and k == "activities" and isinstance(v, list):
+                    found.extend((depth, el) for el in v)
+                if isinstance(v, (dict, list)):
+                    visit(v, depth + 1)
+
+        visit(r, 0)
+        ordered = sorted(range(len(found)), key=lambda i: (found[i][0], i))
+        for n, i in enumerate(ordered, start=1):
+            depth, el = found[i]
+            el = el if isinstance(el, dict) else {}
+            yield tid, res_name(r), n, scalar(el.get("name")) or "", scalar(el.get("type")), depth
+
+
+def global_parameters(docs):
+    for tid, r in of_kind(docs, "globalparameters"):
+        d = docs[tid]
+        roots = {k.lower(): v for k, v in (d.get("parameters") or {}).items()}
+        for name, m in ((r.get("properties") or {}).items()):
+            m = m if isinstance(m, dict) else {}
+            v = m.get("value")
+            ref = re.match(r"^\[parameters\('(.*)'\)\]$", v) if isinstance(v, str) else None
+            if ref:
+                p = roots.get(ref.group(1).lower())
+                value = scalar((p or {}).get("defaultValue")) if isinstance(p, dict) else None
+            else:
+                value = scalar(v)
+            yield tid, name, scalar(m.get("type")), value

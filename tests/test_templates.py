@@ -188,3 +188,37 @@ def test_sql_queries(real):
     ts, docs = real
     got = Counter(tuple(r) for r in activities.sql_queries(ts).collect())
     assert got == Counter(brute.sql_queries(docs))
+
+
+def test_all_activities(real):
+    ts, docs = real
+    cols = ["template_id", "pipeline", "activity_id", "name", "type", "level"]
+    got = Counter(tuple(r) for r in activities.all_activities(ts).select(*cols).collect())
+    assert got == Counter(brute.all_activities(docs))
+
+
+def test_global_parameters(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in inventory.global_parameters(ts).collect())
+    assert got == Counter(brute.global_parameters(docs))
+
+
+def test_latest_imports(spark):
+    from migaudit.plans.imports import latest_imports
+    rows = read_table(spark, f"{data_dir()}/sf0.01", "templates").collect()
+    ok = {}
+    for r in rows:
+        ok[r["template_id"]] = (r, brute.parse(r["json"]) is not None)
+    want = {}
+    for tid, (r, valid) in ok.items():
+        f = want.setdefault(r["factory_name"], {"ok": set(), "bad": set()})
+        f["ok" if valid else "bad"].add(tid)
+    expected = set()
+    for name, f in want.items():
+        if f["ok"]:
+            top = ok[max(f["ok"])][0]
+            expected.add((name, top["template_id"], top["submitted_at"], top["description"], len(f["ok"]),
+                          len(f["bad"])))
+    got = {tuple(r) for r in latest_imports(TemplateSet(read_table(spark, f"{data_dir()}/sf0.01", "templates")))
+           .collect()}
+    assert got == expected
