@@ -404,12 +404,15 @@ def successful_imports(store: TemplateStore) -> DataFrame:
 
 
 def latest_pairs(successful: DataFrame) -> DataFrame:
-    """Per factory, its newest successful id (right) and the one before it (left)."""
-    w = Window.partitionBy("factory_name").orderBy(F.col("template_id").desc())
-    ranked = successful.withColumn("_r", F.row_number().over(w)).filter("_r <= 2")
-    return ranked.groupBy("factory_name").agg(
-        F.max("template_id").alias("right_id"), F.min("template_id").alias("left_id"),
-        F.count(F.lit(1)).alias("_n")).filter("_n = 2").drop("_n")
+    """Per factory, its newest successful id (right) and the one before it (left).
+
+    Two grouped maxima with map-side partial aggregation, so a factory with
+    a large share of all imports never lands whole in one task.
+    """
+    newest = successful.groupBy("factory_name").agg(F.max("template_id").alias("right_id"))
+    earlier = (successful.join(newest, "factory_name").filter(F.col("template_id") < F.col("right_id"))
+               .groupBy("factory_name").agg(F.max("template_id").alias("left_id")))
+    return newest.join(earlier, "factory_name").select("factory_name", "left_id", "right_id")
 
 
 def factory_change_report(store: TemplateStore) -> DataFrame:
