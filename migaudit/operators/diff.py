@@ -45,10 +45,23 @@ def render(col: Column, dtype: T.DataType) -> Column:
 
 
 def differs(left: Column, right: Column, exact: bool = False) -> Column:
-    """True when two text values differ; NULL against non-NULL differs, NULL against NULL not."""
+    """True when two text values differ; NULL against non-NULL differs, NULL against NULL not.
+
+    Exactly equal values are settled by the cheap null-safe equality first;
+    only the rest are compared in folded form.
+    """
     if exact:
         return ~left.eqNullSafe(right)
-    return (left.isNull() != right.isNull()) | (left.isNotNull() & (fold(left) != fold(right)))
+    return ~left.eqNullSafe(right) & (
+        (left.isNull() != right.isNull()) | (left.isNotNull() & (fold(left) != fold(right))))
+
+
+def cell_differs(left: Column, right: Column, ltype: T.DataType, rtype: T.DataType, exact: bool) -> Column:
+    """Whether two cells differ as text, tested on the typed values where their text form is one-to-one."""
+    plain = (T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType, T.IntegralType, T.BooleanType)
+    if type(ltype) is type(rtype) and ltype == rtype and isinstance(ltype, plain):
+        return ~left.eqNullSafe(right)
+    return differs(render(left, ltype), render(right, rtype), exact)
 
 
 def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bool = False,
@@ -86,10 +99,13 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
 
     cells = []
     for i, f in enumerate(compared):
-        lv = render(F.col(f"_lv{i}"), f.dataType)
-        rv = render(F.col(f"_rv{i}"), rtypes[f.name.lower()].dataType)
-        cells.append(F.named_struct(F.lit("column_name"), F.lit(f.name), F.lit("left_value"), lv,
-                              F.lit("right_value"), rv, F.lit("d"), differs(lv, rv, exact)))
+        ltype, rtype = f.dataType, rtypes[f.name.lower()].dataType
+        lraw, rraw = F.col(f"_lv{i}"), F.col(f"_rv{i}")
+        d = cell_differs(lraw, rraw, ltype, rtype, exact)
+        # Text forms are built only for the cells that differ.
+        cells.append(F.named_struct(F.lit("column_name"), F.lit(f.name), F.lit("left_value"),
+                                    F.when(d, render(lraw, ltype)), F.lit("right_value"),
+                                    F.when(d, render(rraw, rtype)), F.lit("d"), d))
     empty_cell = F.named_struct(F.lit("column_name"), F.lit(None).cast("string"),
                           F.lit("left_value"), F.lit(None).cast("string"),
                           F.lit("right_value"), F.lit(None).cast("string"),
