@@ -310,3 +310,180 @@ def global_parameters(docs):
             else:
                 value = scalar(v)
             yield tid, name, scalar(m.get("type")), value
+
+
+def tree_full_nodes(docs, max_level=3):
+    """Every node with its ancestors: (template_id, pipeline, path, chain) where chain lists node dicts."""
+    for tid, r in of_kind(docs, "pipelines"):
+        props = r.get("properties") or {}
+        frontier = [((i + 1,), [(None, None, None, a)]) for i, a in enumerate(props.get("activities") or [])]
+        while frontier:
+            nxt = []
+            for path, chain in frontier:
+                kids = children(chain[-1][3], False) if len(path) < max_level else []
+                yield tid, res_name(r), path, chain, len(kids)
+                nxt += [(path + (j + 1,), chain + [k]) for j, k in enumerate(kids)]
+            frontier = nxt
+
+
+def activity_paths(docs):
+    nodes = list(tree_full_nodes(docs))
+    counts = {(t, p, path): n for t, p, path, _, n in nodes}
+    totals = {}
+    for t, p, *_ in nodes:
+        totals[(t, p)] = totals.get((t, p), 0) + 1
+    for t, p, path, chain, n in nodes:
+        if n:
+            continue
+        row = [t, p]
+        for k in range(3):
+            if k < len(path):
+                branch, ev, _, a = chain[k]
+                row += [path[k], scalar(a.get("name")), scalar(a.get("type"))]
+                if k:
+                    row += [branch, ev]
+            else:
+                row += [0, None, None] + ([None, None] if k else [])
+        row += [counts[(t, p, path[:1])], counts.get((t, p, path[:2]), 0) if len(path) >= 2 else 0, totals[(t, p)]]
+        yield tuple(row)
+
+
+def variable_assignments(docs):
+    per = {}
+    for tid, pipe, path, name, atype, a in tree_nodes(docs):
+        if (atype or "").lower() != "setvariable":
+            continue
+        tp = a.get("typeProperties") or {}
+        v = tp.get("value")
+        if isinstance(v, dict):
+            inner = v.get("value")
+            value = inner if isinstance(inner, str) else (None if inner is None else json.dumps(inner,
+                                                                                               separators=(",", ":")))
+        elif isinstance(v, str):
+            value = v
+        elif isinstance(v, bool):
+            value = "true" if v else "false"
+        elif isinstance(v, (int, float)):
+            value = str(v)
+        else:
+            value = None
+        per.setdefault((tid, pipe), []).append(((path[-1], name or "", path), name, atype,
+                                                scalar(tp.get("variableName")), value))
+    for (tid, pipe), items in per.items():
+        for n, (_, name, atype, var, value) in enumerate(sorted(items, key=lambda x: x[0]), start=1):
+            yield tid, pipe, name, atype, n, var, value
+
+
+def activity_queries(docs):
+    per = {}
+    for tid, pipe, path, name, atype, a in tree_nodes(docs):
+        if (atype or "").lower() != "lookup":
+            continue
+        q = ((a.get("typeProperties") or {}).get("source") or {}).get("query")
+        text = q.get("value") if isinstance(q, dict) else q
+        if isinstance(text, str):
+            per.setdefault((tid, pipe), []).append(((path[-1], name or "", path), name, atype, text))
+    for (tid, pipe), items in per.items():
+        for n, (_, name, atype, text) in enumerate(sorted(items, key=lambda x: x[0]), start=1):
+            yield tid, pipe, name, atype, n, text
+
+
+def _proc_name(raw):
+    text = raw.replace("[[", "[")
+    parts = [p.strip() for p in re.findall(r"\[(?:[^\]]|\]\])*\]|[^.]+", text)]
+    parts = [p[1:-1].replace("]]", "]").strip() if p.startswith("[") and p.endswith("]") else p for p in parts]
+    if not parts:
+        return None
+    name = parts[-1]
+    schema = parts[-2] if len(parts) >= 2 and parts[-2] else "dbo"
+    return f"[{schema.replace(']', ']]')}].[{name.replace(']', ']]')}]"
+
+
+def procedure_parameters(docs):
+    per = {}
+    for tid, pipe, path, name, atype, a in tree_nodes(docs):
+        tp = a.get("typeProperties") or {}
+        lookup = (atype or "").lower() == "lookup"
+        target = (tp.get("source") or {}).get("sqlReaderStoredProcedureName") if lookup else tp.get("storedProcedureName")
+        raw = target.get("value") if isinstance(target, dict) else target
+        if not isinstance(raw, str):
+            continue
+        params = ((tp.get("source") or {}) if lookup else tp).get("storedProcedureParameters")
+        per.setdefault((tid, pipe, lookup), []).append(((path[-1], name or "", path), name, atype, raw, params))
+    for (tid, pipe, lookup), items in per.items():
+        for call_id, (_, name, atype, raw, params) in enumerate(sorted(items, key=lambda x: x[0]), start=1):
+            base = (tid, pipe, name, atype, _proc_name(raw), call_id)
+            if not isinstance(params, dict) or not params:
+                yield base + (0, None, None, None, None)
+                continue
+            for pid, (pname, p) in enumerate(params.items(), start=1):
+                p = p if isinstance(p, dict) else {}
+                v = p.get("value")
+                value = scalar(v) if not isinstance(v, dict) else scalar(v.get("value"))
+                vtype = scalar(v.get("type")) if isinstance(v, dict) else None
+                yield base + (pid, pname, scalar(p.get("type")), vtype, value)
+
+
+def triggers(docs):
+    for tid, r in of_kind(docs, "triggers"):
+        p = r.get("properties") or {}
+        rec = (p.get("typeProperties") or {}).get("recurrence") or {}
+        names = sorted({scalar(((pl or {}).get("pipelineReference") or {}).get("referenceName"))
+                        for pl in (p.get("pipelines") or [])} - {None}, key=lambda x: (x.lower(), x))
+        interval = rec.get("interval")
+        yield (tid, res_name(r), scalar(p.get("runtimeState")) or "", scalar(p.get("type")),
+               scalar(rec.get("frequency")), interval if isinstance(interval, int) and not isinstance(interval, bool)
+               else None, iso_local(rec.get("startTime")), scalar(rec.get("timeZone")), len(names),
+               ", ".join(names) if names else None)
+
+
+def trigger_parameters(docs):
+    out = {}
+    for tid, r in of_kind(docs, "triggers"):
+        roots = {k.lower(): v for k, v in (docs[tid].get("parameters") or {}).items()}
+        p = r.get("properties") or {}
+        rows = set()
+        for pl in p.get("pipelines") or []:
+            for name, v in ((pl or {}).get("parameters") or {}).items():
+                ref = re.match(r"^\[parameters\('(.*)'\)\]$", v) if isinstance(v, str) else None
+                if ref:
+                    rp = roots.get(ref.group(1).lower())
+                    rp = rp if isinstance(rp, dict) else {}
+                    rows.add((name, scalar(rp.get("type")), scalar(rp.get("defaultValue"))))
+                else:
+                    own = json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else scalar(v)
+                    rows.add((name, None, own))
+        for name, ptype, default in rows:
+            out[(tid, res_name(r), scalar(p.get("runtimeState")) or "", name, ptype, default)] = len(rows)
+    return {k + (n,) for k, n in out.items()}
+
+
+def dataflow_steps(docs):
+    ds = {}
+    for tid, r in of_kind(docs, "datasets"):
+        ds.setdefault((tid, (res_name(r) or "").lower()), r)
+    for tid, r in of_kind(docs, "dataflows"):
+        tp = (r.get("properties") or {}).get("typeProperties") or {}
+        for key, label in (("sources", "Source"), ("sinks", "Sink"), ("transformations", "Transformation")):
+            for i, st in enumerate(tp.get(key) or []):
+                ref = scalar((st.get("dataset") or {}).get("referenceName"))
+                if label == "Transformation" and ref is None:
+                    continue
+                ref = ref or ""
+                d = ds.get((tid, ref.lower()))
+                if d is None:
+                    dtype = lsvc = folder = ""
+                    loc = "Dynamic/Parameter"
+                else:
+                    dp = d.get("properties") or {}
+                    dtp = dp.get("typeProperties") or {}
+                    lc = dtp.get("location") or {}
+                    dtype = scalar(dp.get("type")) or ""
+                    lsvc = scalar((dp.get("linkedServiceName") or {}).get("referenceName")) or ""
+                    folder = scalar((dp.get("folder") or {}).get("name"))
+                    s, t, fs, fp, fn = (_str(dtp.get("schema")), _str(dtp.get("table")), _str(lc.get("fileSystem")),
+                                        _str(lc.get("folderPath")), _str(lc.get("fileName")))
+                    loc = ((f"{s}.{t}" if s is not None and t is not None else None)
+                           or (f"{fs}/{fp}/{fn}" if None not in (fs, fp, fn) else None)
+                           or (f"{fp}/{fn}" if None not in (fp, fn) else None) or t or "Dynamic/Parameter")
+                yield (tid, res_name(r), label, i, scalar(st.get("name")) or "", ref, dtype, lsvc, folder, loc)

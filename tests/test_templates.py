@@ -222,3 +222,41 @@ def test_latest_imports(spark):
     got = {tuple(r) for r in latest_imports(TemplateSet(read_table(spark, f"{data_dir()}/sf0.01", "templates")))
            .collect()}
     assert got == expected
+
+
+def test_activity_paths(real):
+    ts, docs = real
+    assert Counter(tuple(r) for r in activities.activity_paths(ts).collect()) == Counter(brute.activity_paths(docs))
+
+
+def test_variable_assignments(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in activities.variable_assignments(ts).collect())
+    assert got == Counter(brute.variable_assignments(docs))
+
+
+def test_activity_queries(real):
+    ts, docs = real
+    assert Counter(tuple(r) for r in activities.activity_queries(ts).collect()) == \
+        Counter(brute.activity_queries(docs))
+
+
+def test_procedure_parameters_in_document_order(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in activities.procedure_parameters(ts).collect())
+    assert got == Counter(brute.procedure_parameters(docs))
+
+
+def test_triggers(real):
+    ts, docs = real
+    assert Counter(tuple(r) for r in inventory.triggers(ts).collect()) == Counter(brute.triggers(docs))
+
+
+def test_trigger_parameters(real):
+    ts, docs = real
+    assert {tuple(r) for r in inventory.trigger_parameters(ts).collect()} == brute.trigger_parameters(docs)
+
+
+def test_dataflow_steps(real):
+    ts, docs = real
+    assert Counter(tuple(r) for r in inventory.dataflow_steps(ts).collect()) == Counter(brute.dataflow_steps(docs))
