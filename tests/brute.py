@@ -487,3 +487,83 @@ def dataflow_steps(docs):
                            or (f"{fs}/{fp}/{fn}" if None not in (fs, fp, fn) else None)
                            or (f"{fp}/{fn}" if None not in (fp, fn) else None) or t or "Dynamic/Parameter")
                 yield (tid, res_name(r), label, i, scalar(st.get("name")) or "", ref, dtype, lsvc, folder, loc)
+
+
+def workflow_activities(docs):
+    nodes = list(tree_full_nodes(docs))
+    totals = {}
+    for t, p, *_ in nodes:
+        totals[(t, p)] = totals.get((t, p), 0) + 1
+    for t, p, path, chain, n in nodes:
+        branch, ev, et, a = chain[-1]
+        parent = chain[-2][3] if len(chain) > 1 else None
+        yield (t, p, len(path), path, path[-1], scalar(a.get("name")), scalar(a.get("type")),
+               scalar(parent.get("name")) if parent else None, scalar(parent.get("type")) if parent else None,
+               path[-2] if len(path) > 1 else None, n, totals[(t, p)], branch, ev, et)
+
+
+def _int(v):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, str):
+        try:
+            return int(v)
+        except ValueError:
+            return None
+    return None
+
+
+def _bool(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, str) and v.lower() in ("true", "false"):
+        return v.lower() == "true"
+    return None
+
+
+def foreach_activities(docs):
+    for tid, pipe, path, name, atype, a in tree_nodes(docs, 1):
+        if (atype or "").lower() == "foreach":
+            tp = a.get("typeProperties") or {}
+            items = tp.get("items") or {}
+            yield tid, pipe, name, path[0], scalar(items.get("value")), scalar(items.get("type")), _int(tp.get("batchCount"))
+
+
+def activity_properties(docs):
+    out = set()
+    for tid, pipe, path, name, atype, a in tree_nodes(docs):
+        pol = a.get("policy") if isinstance(a.get("policy"), dict) else {}
+        if pol.get("retry") is None:
+            continue
+        tp = a.get("typeProperties") or {}
+        out.add((tid, pipe, name, atype, scalar(pol.get("timeout")), _int(pol.get("retry")),
+                 _int(pol.get("retryIntervalInSeconds")), _bool(pol.get("secureOutput")),
+                 _bool(pol.get("secureInput")), _int(tp.get("dataIntegrationUnits")), _bool(tp.get("enableStaging"))))
+    return out
+
+
+def dataflow_dependencies(docs):
+    out = set()
+    for tid, r in of_kind(docs, "dataflows"):
+        ftype = scalar((r.get("properties") or {}).get("type"))
+        deps = r.get("dependsOn") or []
+        if not deps:
+            out.add((tid, res_name(r), ftype, "", ""))
+        for e in deps:
+            parts = strip(e, "[concat(variables('factoryId'), '/", "')]").split("/")
+            out.add((tid, res_name(r), ftype, parts[0], parts[1] if len(parts) > 1 else ""))
+    return out
+
+
+def trigger_workflows(docs):
+    for tid, r in of_kind(docs, "triggers"):
+        p = r.get("properties") or {}
+        names = []
+        for pl in p.get("pipelines") or []:
+            n = scalar(((pl or {}).get("pipelineReference") or {}).get("referenceName"))
+            if n and n not in names:
+                names.append(n)
+        for n in names:
+            yield tid, res_name(r), n, scalar(p.get("runtimeState")) or "", len(names)

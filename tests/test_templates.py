@@ -260,3 +260,37 @@ def test_trigger_parameters(real):
 def test_dataflow_steps(real):
     ts, docs = real
     assert Counter(tuple(r) for r in inventory.dataflow_steps(ts).collect()) == Counter(brute.dataflow_steps(docs))
+
+
+def test_workflow_activities(real):
+    ts, docs = real
+    got = Counter((*r[:3], tuple(r[3]), *r[4:]) for r in activities.workflow_activities(ts).collect())
+    assert got == Counter(brute.workflow_activities(docs))
+
+
+def test_foreach_activities(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in activities.foreach_activities(ts).collect())
+    assert got == Counter(brute.foreach_activities(docs))
+
+
+def test_activity_properties(real):
+    ts, docs = real
+    assert {tuple(r) for r in activities.activity_properties(ts).collect()} == brute.activity_properties(docs)
+
+
+def test_dataflow_dependencies_and_counts(real):
+    ts, docs = real
+    deps = brute.dataflow_dependencies(docs)
+    assert {tuple(r) for r in inventory.dataflow_dependencies(ts).collect()} == deps
+    counts = {}
+    for tid, flow, ftype, _, name in deps:
+        counts.setdefault((tid, flow, ftype), 0)
+        counts[(tid, flow, ftype)] += 1 if name else 0
+    assert {tuple(r) for r in inventory.dataflows(ts).collect()} == {k + (v,) for k, v in counts.items()}
+
+
+def test_trigger_workflows(real):
+    ts, docs = real
+    got = Counter(tuple(r) for r in inventory.trigger_workflows(ts).collect())
+    assert got == Counter(brute.trigger_workflows(docs))
