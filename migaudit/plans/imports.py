@@ -247,6 +247,17 @@ class ImportRun:
         rows = self.store._read_area("inventory", table.name).filter(F.col("run_id") == self.run_id)
         rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("history", table.name))
 
+    def _write_both(self, table: InventoryTable) -> None:
+        """Write one table to the inventory, then copy the same rows to the snapshot history."""
+        df = table.build(self.ts)
+        self.store.remember_schema(table.name, df)
+        rows = df.withColumn("run_id", F.lit(self.run_id)).sortWithinPartitions("template_id").persist()
+        try:
+            rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("inventory", table.name))
+            rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("history", table.name))
+        finally:
+            rows.unpersist()
+
     @staticmethod
     def _parallel(fn, tables) -> None:
         from concurrent.futures import ThreadPoolExecutor
@@ -258,9 +269,7 @@ class ImportRun:
         self.ts.cache()
         try:
             self.failed_step = "inventory"
-            self.write_inventory()
-            self.failed_step = "history"
-            self.write_history()
+            self._parallel(self._write_both, INVENTORY)
             self.failed_step = None
         except Exception as exc:
             self.error = f"{self.failed_step} write failed: {str(exc).splitlines()[0][:500]}"
