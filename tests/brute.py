@@ -567,3 +567,50 @@ def trigger_workflows(docs):
                 names.append(n)
         for n in names:
             yield tid, res_name(r), n, scalar(p.get("runtimeState")) or "", len(names)
+
+
+def closure(docs):
+    edges = {}
+    for tid, pipe, dtype, dname in dependency_rows(docs, "pipelines"):
+        if dtype.lower() == "pipelines":
+            edges.setdefault(tid, set()).add((pipe.lower(), dname.lower()))
+    out = set()
+    for tid, es in edges.items():
+        succ = {}
+        for a, b in es:
+            succ.setdefault(a, set()).add(b)
+        for start in succ:
+            seen, frontier, hops = {}, {start}, 0
+            while frontier:
+                hops += 1
+                nxt = set()
+                for node in frontier:
+                    for b in succ.get(node, ()):
+                        if b not in seen:
+                            seen[b] = hops
+                            nxt.add(b)
+                frontier = nxt
+            out |= {(tid, start, b, h) for b, h in seen.items()}
+    return out
+
+
+def leaf_values(docs):
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, str):
+            return v
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+    for tid, pos, kind, r in resources(docs):
+        stack = [((r.get("properties") if isinstance(r.get("properties"), dict) else {}), "")]
+        while stack:
+            node, prefix = stack.pop()
+            for k, v in node.items():
+                path = f"{prefix}.{k}" if prefix else k
+                if isinstance(v, dict):
+                    stack.append((v, path))
+                else:
+                    yield tid, pos, path, text(v)

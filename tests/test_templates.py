@@ -294,3 +294,19 @@ def test_trigger_workflows(real):
     ts, docs = real
     got = Counter(tuple(r) for r in inventory.trigger_workflows(ts).collect())
     assert got == Counter(brute.trigger_workflows(docs))
+
+
+def test_workflow_dependency_closure(spark, real):
+    from migaudit.plans.lineage import workflow_dependency_closure
+    from migaudit.session import new_run_dir
+    ts, docs = real
+    got = {(r[0], r[1].lower(), r[2].lower(), r[3])
+           for r in workflow_dependency_closure(ts, new_run_dir(spark, "closure-check")).collect()}
+    assert got == brute.closure(docs)
+
+
+def test_leaf_values(real):
+    ts, docs = real
+    got = Counter((r["template_id"], r["position"], r["path"], r["value"])
+                  for r in documents.resource_leaf_paths(ts).collect())
+    assert got == Counter(brute.leaf_values(docs))
