@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 
 PREFIX = "Microsoft.DataFactory/factories/"
 BLANKS = " \t\n\f\r"
@@ -614,3 +615,30 @@ def leaf_values(docs):
                     stack.append((v, path))
                 else:
                     yield tid, pos, path, text(v)
+
+
+def copy_lineage_shape(docs):
+    """(template_id, pipeline, copy activity, input, output) -> number of trigger rows, and the target flags."""
+    trig_rows = {}
+    for row in triggers_detailed(docs):
+        tid, _, _, pipe = row[:4]
+        trig_rows[(tid, pipe)] = trig_rows.get((tid, pipe), 0) + 1
+    services = {}
+    for tid, r in of_kind(docs, "datasets"):
+        p = r.get("properties") or {}
+        services.setdefault((tid, (res_name(r) or "").lower()),
+                            scalar((p.get("linkedServiceName") or {}).get("referenceName")) or "")
+    targets = {(tid, (res_name(r) or "").lower()) for tid, r in of_kind(docs, "linkedServices")
+               if (scalar((r.get("properties") or {}).get("type")) or "").lower().startswith("snowflake")}
+    out = Counter()
+    for tid, pipe, path, name, atype, a in tree_nodes(docs, 1):
+        if (atype or "").lower() != "copy":
+            continue
+        ins = [scalar((x or {}).get("referenceName")) for x in (a.get("inputs") or [])] or [None]
+        outs = [scalar((x or {}).get("referenceName")) for x in (a.get("outputs") or [])] or [None]
+        for i in ins:
+            for o in outs:
+                svc = services.get((tid, (o or "").lower())) if o is not None else None
+                flag = "Yes" if svc is not None and (tid, svc.lower()) in targets else "No"
+                out[(tid, pipe, name, i, o, flag)] += max(trig_rows.get((tid, pipe), 0), 1)
+    return out

@@ -310,3 +310,11 @@ def test_leaf_values(real):
     got = Counter((r["template_id"], r["position"], r["path"], r["value"])
                   for r in documents.resource_leaf_paths(ts).collect())
     assert got == Counter(brute.leaf_values(docs))
+
+
+def test_copy_lineage_rows_and_flags(real):
+    from migaudit.plans.lineage import copy_lineage
+    ts, docs = real
+    rows = copy_lineage(ts).select("template_id", "pipeline", "copy_activity", "input_reference_name",
+                                   "output_dataset", "is_destination_target").collect()
+    assert Counter(tuple(r) for r in rows) == brute.copy_lineage_shape(docs)
