@@ -642,3 +642,25 @@ def copy_lineage_shape(docs):
                 flag = "Yes" if svc is not None and (tid, svc.lower()) in targets else "No"
                 out[(tid, pipe, name, i, o, flag)] += max(trig_rows.get((tid, pipe), 0), 1)
     return out
+
+
+def dataflow_lineage_shape(docs):
+    """(template_id, dataflow, step type, step order, pipeline, flag) -> number of trigger rows."""
+    trig_rows = {}
+    for row in triggers_detailed(docs):
+        tid, _, _, pipe = row[:4]
+        trig_rows[(tid, pipe)] = trig_rows.get((tid, pipe), 0) + 1
+    targets = {(tid, (res_name(r) or "").lower()) for tid, r in of_kind(docs, "linkedServices")
+               if (scalar((r.get("properties") or {}).get("type")) or "").lower().startswith("snowflake")}
+    runners = {}
+    for tid, pipe, path, name, atype, a in tree_nodes(docs):
+        if (atype or "").lower() == "executedataflow" and name:
+            runners.setdefault((tid, name.lower()), set()).add(pipe)
+    steps = list(dataflow_steps(docs))
+    flagged = {(s[0], s[1]) for s in steps if (s[0], (s[7] or "").lower()) in targets}
+    out = Counter()
+    for tid, flow, stype, order, *_ in steps:
+        flag = "Yes" if (tid, flow) in flagged else "No"
+        for pipe in sorted(runners.get((tid, (flow or "").lower()), set())) or [None]:
+            out[(tid, flow, stype, order, pipe, flag)] += max(trig_rows.get((tid, pipe), 0), 1)
+    return out

@@ -318,3 +318,11 @@ def test_copy_lineage_rows_and_flags(real):
     rows = copy_lineage(ts).select("template_id", "pipeline", "copy_activity", "input_reference_name",
                                    "output_dataset", "is_destination_target").collect()
     assert Counter(tuple(r) for r in rows) == brute.copy_lineage_shape(docs)
+
+
+def test_dataflow_lineage_rows_and_flags(real):
+    from migaudit.plans.lineage import dataflow_lineage
+    ts, docs = real
+    rows = dataflow_lineage(ts).select("template_id", "dataflow", "step_type", "step_order", "pipeline",
+                                       "is_destination_target").collect()
+    assert Counter(tuple(r) for r in rows) == brute.dataflow_lineage_shape(docs)
