@@ -18,9 +18,9 @@ from tests.conftest import data_dir
 TEMPLATE_SCHEMA = "template_id bigint, factory_name string, description string, json string, submitted_at timestamp_ntz"
 
 
-@pytest.fixture(scope="module")
-def real(spark):
-    df = read_table(spark, f"{data_dir()}/sf0.01", "templates")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def real(spark, request):
+    df = read_table(spark, f"{data_dir()}/{request.param}", "templates")
     rows = [r.asDict() for r in df.collect()]
     return TemplateSet(df), brute.accepted(rows)
 
