@@ -98,8 +98,9 @@ class TemplateSet:
 
     def cache(self) -> "TemplateSet":
         """Keep the parsed resources and activity trees in memory while many tables are built."""
-        self.__dict__["resources"] = self._keep(self.resources)
-        self.__dict__["resources_with_text"] = self._keep(self.resources_with_text)
+        with_text = self._keep(self.resources_with_text)
+        self.__dict__["resources_with_text"] = with_text
+        self.__dict__["resources"] = with_text.drop("rtext")
         return self
 
     def release(self) -> None:
