@@ -92,11 +92,6 @@ def jarray(v: Column, path: str = "$") -> Column:
     return F.coalesce(F.try_variant_get(v, path, "array<variant>"), F.array().cast(EMPTY_VARIANT_ARRAY))
 
 
-def jarray_or_null(v: Column, path: str = "$") -> Column:
-    """The array at ``path`` as ``array<variant>``, NULL when absent or not an array."""
-    return F.try_variant_get(v, path, "array<variant>")
-
-
 def jobject(v: Column, path: str = "$") -> Column:
     """The object at ``path`` as ``map<string,variant>`` (keys sorted), NULL when not an object."""
     return F.try_variant_get(v, path, "map<string,variant>")

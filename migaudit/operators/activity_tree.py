@@ -185,7 +185,3 @@ def with_tree(pipelines: DataFrame, props_col: str = "props", max_depth: int = 3
     nodes = F.concat(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
     return df.withColumn("nodes", nodes).drop(*names)
 
-
-def leaf_nodes(nodes: Column) -> Column:
-    """Nodes without children in the tree."""
-    return F.filter(nodes, lambda n: n["child_count"] == 0)

@@ -239,14 +239,6 @@ class ImportRun:
         (df.withColumn("run_id", F.lit(self.run_id)).sortWithinPartitions("template_id").write.mode("append")
          .partitionBy("run_id").parquet(self.store.path("inventory", table.name)))
 
-    def write_history(self, tables: Sequence[InventoryTable] = INVENTORY) -> None:
-        """Copy this run's rows of the given tables from the inventory to the snapshot history."""
-        self._parallel(self._write_history_table, tables)
-
-    def _write_history_table(self, table: InventoryTable) -> None:
-        rows = self.store._read_area("inventory", table.name).filter(F.col("run_id") == self.run_id)
-        rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("history", table.name))
-
     def _write_both(self, table: InventoryTable) -> None:
         """Write one table to the inventory, then copy the same rows to the snapshot history."""
         df = table.build(self.ts)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from migaudit.functions.json import jarray, jexpr, jjson, jscalar, jstring, sub, vtype
+from migaudit.functions.json import jjson, jscalar, jstring, sub, vtype
 from migaudit.functions.text import fold
 from migaudit.plans.activities import tree_nodes
 from migaudit.plans.inventory import (TemplateSet, _datasets_full, dataflow_steps, linked_services,
