@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migaudit.llm.components import connected_components
-from migaudit.llm.words import WordHasher, shingle_set, signed, texts_of
+from migaudit.llm.words import WordHasher, shingle_set, texts_of
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import read_table, write_and_read
 
@@ -28,6 +28,8 @@ BANDS, ROWS = 32, 4
 # The lowest bits of the 128 coordinates agree for half of the unlike ones and all of the like ones: 112 expected
 # at the similarity wanted, with a deviation of 3.7.  Pairs below this many are not compared exactly.
 AGREEING_BITS = 90
+# A finer sketch of 1,024 such bits: 896 expected at the similarity wanted, with a deviation of 10.6.
+FINE_BITS, FINE_AGREEING = 1024, 850
 
 _SKETCH = ("doc_id long, n_shingles long, set_high long, set_low long, bits_high long, bits_low long, "
            "bands array<long>")
@@ -52,6 +54,15 @@ def signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return lowest
 
 
+def _band_hashes(lowest: np.ndarray) -> list[int]:
+    grid = lowest[:BANDS * ROWS].reshape(BANDS, ROWS)
+    return [xxhash.xxh3_64_intdigest(row.tobytes(), seed=i) - 2**63 for i, row in enumerate(grid)]
+
+
+def _lowest_bits(lowest: np.ndarray) -> np.ndarray:
+    return np.packbits((lowest & np.uint32(1)).astype(bool)).view(np.int64)
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(fold_case=True)
     for batch in batches:
@@ -59,23 +70,31 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for text in texts_of(batch.column("text")):
             shingles = shingle_set(hasher(text), SHINGLE)
             counts.append(len(shingles))
-            whole = xxhash.xxh3_128_intdigest(shingles.tobytes())
-            if len(shingles):
-                lowest = signature(shingles)
-                bits = int.from_bytes(np.packbits((lowest & np.uint32(1)).astype(bool)).tobytes(), "big")
-                grid = lowest.reshape(BANDS, ROWS)
-                bands.append([xxhash.xxh3_64_intdigest(row.tobytes(), seed=i) - 2**63 for i, row in enumerate(grid)])
-            else:
-                bits = 0
-                bands.append([])
-            hashes.append((whole >> 64, whole & (2**64 - 1), bits >> 64, bits & (2**64 - 1)))
-        parts = signed(np.array(hashes, np.uint64).reshape(-1, 4)).T
+            whole = np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64)
+            lowest = signature(shingles)
+            bands.append(_band_hashes(lowest) if len(shingles) else [])
+            hashes.append(np.concatenate([whole, _lowest_bits(lowest)]))
+        parts = np.array(hashes, np.int64).reshape(-1, 4).T
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),
              *(pa.array(np.ascontiguousarray(p)) for p in parts), pa.array(bands, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_high", "set_low", "bits_high", "bits_low", "bands"])
 
 
+_FINE_COLUMNS = [f"f{i}" for i in range(FINE_BITS // 64)]
+_FINE_SKETCH = "doc_id long, bands array<long>, " + ", ".join(f"{c} long" for c in _FINE_COLUMNS)
+
+
+def _fine_sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher(fold_case=True)
+    for batch in batches:
+        lowest = [signature(shingle_set(hasher(text), SHINGLE), FINE_BITS) for text in texts_of(batch.column("text"))]
+        bits = np.array([_lowest_bits(x) for x in lowest], np.int64).reshape(-1, len(_FINE_COLUMNS)).T
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").cast(pa.int64()), pa.array(map(_band_hashes, lowest), pa.list_(pa.int64())),
+             *(pa.array(np.ascontiguousarray(b)) for b in bits)], ["doc_id", "bands", *_FINE_COLUMNS])
+
+
 def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(fold_case=True)
     last_text, last_set = None, None
@@ -139,7 +158,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = write_and_read(_verified(candidates, texts).unionByName(copies), f"{folder}/links")
     components = write_and_read(connected_components(links), f"{folder}/components")
 
-    more = write_and_read(_verified(_between_components(shared, components), texts), f"{folder}/more-links")
+    more = write_and_read(_verified(_between_components(shared, components, texts), texts), f"{folder}/more-links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     component = F.coalesce("component", "doc_id")
@@ -148,21 +167,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
+def _between_components(shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Likely pairs that share a bucket but not yet a component.
 
-    Comparing with a bucket's smallest id cannot link two members that only resemble each other.
+    Comparing with a bucket's smallest id cannot link two members that only resemble each other.  The few texts in
+    such buckets get a finer sketch, which leaves out nearly all pairs below the similarity wanted, and a pair counts
+    only in the first bucket that it shares.
     """
-    placed = shared.join(components.select(F.col("node").alias("id"), "component"),
-                         F.col("m.doc_id") == F.col("id"), "left").select(
-        "band", "m", F.coalesce("component", "m.doc_id").alias("component"))
+    placed = shared.select("band", "m.doc_id", "m.n_shingles").join(
+        components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low <> high").select("band")
-    left = placed.join(mixed, "band")
-    x, y = left.alias("x"), left.alias("y")
+    placed = write_and_read(placed.join(mixed, "band"), f"{new_run_dir(texts.sparkSession, 'mixed-buckets')}/members")
+    sketches = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _fine_sketch_batches, _FINE_SKETCH)
+    members = placed.join(sketches, "doc_id")
+    x, y = members.alias("x"), members.alias("y")
+    sizes = (F.col("x.n_shingles"), F.col("y.n_shingles"))
+    differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _FINE_COLUMNS), F.lit(0))
     return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                  & _may_be_similar("x.m", "y.m")).select(
-        F.col("x.m.doc_id").alias("a"), F.col("y.m.doc_id").alias("b")).distinct()
+                  & (100 * F.least(*sizes) >= SIMILARITY_PERCENT * F.greatest(*sizes))
+                  & (differing <= FINE_BITS - FINE_AGREEING)
+                  & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
