@@ -22,7 +22,7 @@ from migaudit.sources.tables import read_table, write_and_read
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 # Documents balanced together in one task; what each group leaves open is balanced again in the next step.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 _EPSILON = 1e-9
 
 

@@ -13,7 +13,7 @@ from migaudit.sources.tables import read_table
 
 SHARDS = 8
 # Rows ranked together in one task.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 1_000
 
 
 def _ranked(rows: DataFrame, strata: list[str], place: Column, groups: Column, order: list) -> DataFrame:
