@@ -9,7 +9,7 @@ Three families of jobs, all DataFrame in, DataFrame out:
   resources, activities, triggers and lineage (``migaudit.plans.inventory``,
   ``migaudit.plans.activities``, ``migaudit.plans.lineage``);
 * importing templates into a snapshot store and diffing any two snapshots
-  (``migaudit.plans.imports``, ``migaudit.plans.changes``).
+  (``migaudit.plans.imports``).
 """
 
 __version__ = "0.1.0"

@@ -63,3 +63,10 @@ def strip_wrapper(col: Column | str, prefix: str, suffix: str) -> Column:
     return F.when(F.endswith(no_prefix, F.lit(suffix)),
                   F.substring(no_prefix, F.lit(1), F.length(no_prefix) - F.lit(len(suffix)))
                   ).otherwise(no_prefix)
+
+
+def local_datetime(text: Column, separator: str) -> Column:
+    """``yyyy-MM-dd<separator>HH:mm[:ss[.fraction]]`` as TIMESTAMP_NTZ, else NULL, whatever the session's time zone."""
+    pattern = rf"^\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d(:\d\d(\.\d{{1,9}})?)?$"
+    full = F.when(F.length(text) == 16, F.concat(text, F.lit(":00"))).otherwise(text)
+    return F.when(text.rlike(pattern), full).try_cast("timestamp_ntz")

@@ -18,17 +18,21 @@ def key_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Returns ``keys, row_count, distinct_rows``: the number of rows holding the
     value and how many distinct full rows are among them (1 means exact
-    repeats only).  Counting is two partial aggregations (per full row, then
-    per key), so no group is ever collected into one task.
+    repeats only).  All keys are counted first, which reads the key columns
+    only; full rows are read and compared for the few keys found.
     """
     keys = list(keys)
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("row_count"),
-                                         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    return per_key.filter((F.col("row_count") >= 2) | any_null)
+    found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter((F.col("row_count") >= 2) | any_null)
+    found = found.select(*(F.col(k).alias(f"_{k}") for k in keys))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    per_row = df.join(found, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("row_count"),
+                                      F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
 
 
 def render(col: Column, dtype: T.DataType) -> Column:

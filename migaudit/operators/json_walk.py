@@ -104,19 +104,25 @@ def _dump(v) -> str:
     return "".join(out)
 
 
-def walk_document(text: str, *, descend_arrays: bool, max_depth: int, key: str | None,
+def _encodable(text: str | None) -> str | None:
+    """``text`` with halves of surrogate pairs, which UTF-8 cannot hold, as ``?`` like Spark's JSON functions."""
+    return text if text is None or text.isascii() else text.encode("utf-8", "replace").decode()
+
+
+def walk_document(text: str, *, member: str | None, top_level: bool, descend_arrays: bool, max_depth: int | None, key: str | None,
                   vtypes: frozenset | None, exclude_vtypes: frozenset | None):
     """Yield ``(depth, path, ord, key, idx, vtype, value, text)`` for the selected members of one document."""
-    try:
-        root = _load(text)
-    except ValueError:  # not JSON text (for example a plain string value): no members
-        return
+    root = _load(text)
+    if member is not None:
+        root = dict(root).get(member) if isinstance(root, _Obj) else None
+        if not isinstance(root, _Obj if not descend_arrays else list):
+            return
     if not isinstance(root, list):  # bare scalars have no members
         return
     stack = [(root, "$", [], 0)]
     while stack:
         node, path, ord_, depth = stack.pop()
-        if depth > max_depth:
+        if max_depth is not None and depth > max_depth:
             raise ValueError(f"JSON nesting deeper than {max_depth} levels")
         is_obj = isinstance(node, _Obj)
         for idx, item in enumerate(node):
@@ -128,24 +134,29 @@ def walk_document(text: str, *, descend_arrays: bool, max_depth: int, key: str |
                         and (exclude_vtypes is None or vt not in exclude_vtypes))
             if selected:
                 value = None if vt == "null" else (str(val) if vt == "string" else _dump(val))
-                yield (depth, child_path, child_ord, name, idx, vt, value, _dump(val))
-            if vt == "object" or (vt == "array" and descend_arrays):
+                yield (depth, _encodable(child_path), child_ord, _encodable(name), idx, vt, _encodable(value),
+                       _encodable(_dump(val)))
+            if not top_level and (vt == "object" or (vt == "array" and descend_arrays)):
                 stack.append((val, child_path, child_ord, depth + 1))
 
 
 def walk(df: DataFrame, keys: Sequence[str], text_col: str, *, descend_arrays: bool = True,
-         max_depth: int = 100, key: str | None = None, vtypes: Sequence[str] | None = None,
-         exclude_vtypes: Sequence[str] | None = None) -> DataFrame:
+         max_depth: int | None = None, key: str | None = None, vtypes: Sequence[str] | None = None,
+         exclude_vtypes: Sequence[str] | None = None, member: str | None = None,
+         top_level: bool = False) -> DataFrame:
     """Selected members of the JSON document in ``text_col`` of every row, at every depth.
 
     Members are selected by name (``key``) and JSON type (``vtypes`` /
     ``exclude_vtypes``).  ``descend_arrays=False`` walks objects only (arrays
-    are then leaves).  Nesting beyond ``max_depth`` fails the job.
+    are then leaves).  With ``member`` the walk covers the object (or array, if
+    those are walked) under that name of the document only, if there is one;
+    ``top_level`` keeps it to the members of its root.  Nesting beyond ``max_depth``, if
+    given, and text that is not JSON fail the job.
     """
     keys = list(keys)
     in_schema = df.select(*keys).schema
     out_schema = T.StructType(list(in_schema.fields) + MEMBER_FIELDS)
-    options = dict(descend_arrays=descend_arrays, max_depth=max_depth, key=key,
+    options = dict(member=member, top_level=top_level, descend_arrays=descend_arrays, max_depth=max_depth, key=key,
                    vtypes=frozenset(vtypes) if vtypes else None,
                    exclude_vtypes=frozenset(exclude_vtypes) if exclude_vtypes else None)
     columns = [f.name for f in out_schema.fields]

@@ -7,28 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_COLUMNS = 10_000
-
-
 def attribute_pivot(long: DataFrame, keys: Sequence[str], path_col: str = "path",
                     value_col: str = "value") -> DataFrame:
     """One column per distinct path (sorted), holding the maximum value; ``'[]'`` counts as NULL.
 
     Paths differing only in letter case share one column, named by their
-    smallest spelling, so the result never has ambiguous column names.  Only
-    the list of distinct paths reaches the driver (it defines the schema),
-    and it is checked against :data:`MAX_PIVOT_COLUMNS`.
+    smallest spelling, so the result never has ambiguous column names.  The
+    distinct paths reach the driver, since they are the result's schema.
     """
     keys = list(keys)
     folded = long.select(*keys, F.lower(path_col).alias("_p"), F.col(path_col).alias("_path"),
                          F.when(F.col(value_col) != "[]", F.col(value_col)).alias("_v"))
-    names = folded.groupBy("_p").agg(F.min("_path").alias("_name")).orderBy("_name")
-    spellings = names.limit(MAX_PIVOT_COLUMNS + 1).collect()
-    if len(spellings) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct attribute paths")
-    lookup = {r["_p"]: r["_name"] for r in spellings}
-    if not lookup:
+    names = folded.groupBy("_p").agg(F.min("_path").alias("_name")).orderBy("_name").collect()
+    if not names:
         return long.select(*keys).distinct()
-    mapping = F.create_map(*[x for k, v in lookup.items() for x in (F.lit(k), F.lit(v))])
-    named = folded.withColumn("_name", mapping[F.col("_p")])
-    return named.groupBy(*keys).pivot("_name", sorted(lookup.values())).agg(F.max("_v"))
+    wide = folded.groupBy(*keys).pivot("_p", [r["_p"] for r in names]).agg(F.max("_v"))
+    return wide.toDF(*keys, *(r["_name"] for r in names))

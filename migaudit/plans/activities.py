@@ -272,7 +272,7 @@ def all_activities(ts: TemplateSet) -> DataFrame:
         return ts.memo["all_activities"]
     pipes = ts.pipelines_with_text.select("template_id", "pipeline", "rtext")
 
-    found = walk(pipes, ["template_id", "pipeline"], "rtext", descend_arrays=True, max_depth=500,
+    found = walk(pipes, ["template_id", "pipeline"], "rtext", descend_arrays=True,
                  key="activities", vtypes=["array"])
     elements = found.select("template_id", "pipeline", F.col("depth").alias("level"), "ord",
                             F.posexplode(F.arrays_zip(F.from_json("text", "array<string>").alias("t"),

@@ -10,30 +10,36 @@ from pyspark.sql import functions as F
 from migaudit.operators.json_walk import walk
 from migaudit.operators.pivot import attribute_pivot
 from migaudit.plans.inventory import TemplateSet
+from migaudit.sources.templates import resource_kind, resource_name
 
 
-def flatten_leaves(df: DataFrame, keys: Sequence[str], text_col: str, max_depth: int = 100) -> DataFrame:
-    """``(keys, path, value)`` for each leaf of the JSON object in ``text_col``, descending objects only.
+def flatten_leaves(df: DataFrame, keys: Sequence[str], text_col: str, max_depth: int | None = None,
+                   member: str | None = None) -> DataFrame:
+    """``(keys, path, value)`` for each leaf of the JSON object in ``text_col``, or its ``member``, descending objects only.
 
     Arrays are leaves (JSON text), JSON null gives NULL, empty objects give
     no row; ``path`` joins member names with '.'.
     """
     keys = list(keys)
-    leaves = walk(df, keys, text_col, descend_arrays=False, max_depth=max_depth, exclude_vtypes=["object"])
+    leaves = walk(df, keys, text_col, descend_arrays=False, max_depth=max_depth, exclude_vtypes=["object"],
+                  member=member)
     return leaves.select(*keys, F.substring(F.col("path"), 3, 1 << 30).alias("path"), "value")
 
 
 def resource_leaf_paths(ts: TemplateSet) -> DataFrame:
-    res = ts.resources_with_text.select("template_id", "position", "kind", "name",
-                                        F.get_json_object("rtext", "$.properties").alias("ptext"))
-    return flatten_leaves(res, ["template_id", "position", "kind", "name"], "ptext")
+    # Resources are cut out of the document's own text, so numbers stay as they were written.
+    found = walk(ts.docs.select("template_id", "text"), ["template_id"], "text", member="resources", top_level=True)
+    resources = found.select(
+        "template_id", F.col("idx").alias("position"), resource_kind(F.get_json_object("text", "$.type")).alias("kind"),
+        resource_name(F.get_json_object("text", "$.name")).alias("name"), "text")
+    return flatten_leaves(resources.where(F.col("text").startswith("{")), ["template_id", "position", "kind", "name"], "text",
+                          max_depth=100, member="properties")
 
 
 def attribute_pivot_report(ts: TemplateSet) -> DataFrame:
     """Linked services with one column per attribute path of their properties."""
-    res = ts.resources_with_text.filter(F.lower("kind") == "linkedservices").select(
-        "template_id", "name", F.get_json_object("rtext", "$.properties").alias("ptext"))
-    return attribute_pivot(flatten_leaves(res, ["template_id", "name"], "ptext"),
+    services = ts.resources_with_text.filter(F.lower("kind") == "linkedservices")
+    return attribute_pivot(flatten_leaves(services, ["template_id", "name"], "rtext", member="properties"),
                            ["template_id", "name"])
 
 

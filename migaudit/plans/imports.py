@@ -177,17 +177,18 @@ class TemplateStore:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema(table))
 
-    def runs_of(self, template_ids: DataFrame | Sequence[int] | None = None) -> list[str]:
-        """Run ids holding the committed rows of the given (or all) ids; a short list, one per import run."""
-        committed = self.committed()
-        if isinstance(template_ids, DataFrame):
-            committed = committed.join(template_ids.select("template_id").distinct(), "template_id", "left_semi")
-        elif template_ids is not None:
-            committed = committed.filter(F.col("template_id").isin([int(i) for i in template_ids]))
-        return [r["run_id"] for r in committed.select("run_id").distinct().collect()]
-
-    def read(self, table: str, template_ids: DataFrame | Sequence[int] | None = None,
-             area: str = "history", runs: Sequence[str] | None = None) -> DataFrame:
+    def latest_id(self) -> int | None:
+        """The id of the latest successful import: the one submitted last, the largest id of equals."""
+        last = self.current().filter("import_success").agg(F.max(F.struct("submitted_at", "template_id")).alias("m"))
+        return last.select("m.template_id").first()[0]
+
+    def read(self, table: str, template_id: int | None = None) -> DataFrame:
+        """One snapshot's rows of a table, by default those of the latest successful import."""
+        wanted = self.latest_id() if template_id is None else template_id
+        return self.read_all(table, [] if wanted is None else [wanted])
+
+    def read_all(self, table: str, template_ids: DataFrame | Sequence[int] | None = None,
+                 area: str = "history") -> DataFrame:
         """A table's committed rows (latest import of each id), for the given ids or all committed ids.
 
         ``template_ids`` may be a list or a frame with a ``template_id``
@@ -204,9 +205,6 @@ class TemplateStore:
                 ids = [int(i) for i in template_ids]
                 committed = committed.filter(F.col("template_id").isin(ids))
                 rows = rows.filter(F.col("template_id").isin(ids))
-        if runs is None:
-            runs = self.runs_of(template_ids)
-        rows = rows.filter(F.col("run_id").isin(list(runs)))
         return rows.join(committed, ["template_id", "run_id"], "left_semi").drop("run_id")
 
 
@@ -226,8 +224,6 @@ class ImportRun:
         validated.write.parquet(f"{self.stage}/validated")
         self.validated = self.spark.read.parquet(f"{self.stage}/validated")
         self.ts = inv.TemplateSet.from_validated(self.validated)
-        self.error: str | None = None
-        self.failed_step: str | None = None
 
     def write_inventory(self, tables: Sequence[InventoryTable] = INVENTORY) -> None:
         """Build and write the given inventory tables (several Spark jobs run at once)."""
@@ -258,13 +254,14 @@ class ImportRun:
                 future.result()
 
     def run(self) -> DataFrame:
+        """Write all tables, then the ledger.
+
+        Faults of a document are found by validation and recorded for it alone.  Any other failure is not the
+        documents': it raises, no ledger row is written, and a resume or a replayed batch imports the ids again.
+        """
         self.ts.cache()
         try:
-            self.failed_step = "inventory"
             self._parallel(self._write_both, INVENTORY)
-            self.failed_step = None
-        except Exception as exc:
-            self.error = f"{self.failed_step} write failed: {str(exc).splitlines()[0][:500]}"
         finally:
             self.ts.release()
         return self.commit()
@@ -273,14 +270,12 @@ class ImportRun:
         """Append this run's ledger rows (the commit marker) and return them."""
         updated = _now()
         duration = Decimal(round((updated - self.created).total_seconds(), 3)).quantize(Decimal("0.001"))
-        ok = F.col("is_valid") & F.lit(self.error is None)
         rows = self.validated.select(
-            "template_id", "description", ok.alias("import_success"),
-            F.when(~F.col("is_valid"), F.col("error_message")).when(~ok, F.lit(self.error)).alias("error_message"),
+            "template_id", "description", F.col("is_valid").alias("import_success"), "error_message",
             "json_length", F.lit(self.created).cast("timestamp_ntz").alias("created"),
             F.lit(updated).cast("timestamp_ntz").alias("updated"),
             F.lit(duration).cast("decimal(20,3)").alias("duration_sec"), "factory_name", "submitted_at",
-            F.when(~F.col("is_valid"), F.lit("validation")).when(~ok, F.lit(self.failed_step)).alias("failed_step"),
+            F.when(~F.col("is_valid"), F.lit("validation")).alias("failed_step"),
             F.lit(self.run_id).alias("run_id"))
         rows.write.mode("append").partitionBy("run_id").parquet(self.store.path("ledger"))
         self.store.refresh()
@@ -349,11 +344,10 @@ def snapshot_pairs_diff(store: TemplateStore, pairs: DataFrame, pair_cols: Seque
     pairs = pairs.persist()
     if ids is None:
         ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("template_id"))
-    runs = store.runs_of(ids)
     sides = (pairs.select(*pair_cols, F.col("left_id").alias("template_id"), F.lit("L").alias("_side"))
              .unionByName(pairs.select(*pair_cols, F.col("right_id").alias("template_id"), F.lit("R").alias("_side"))))
     def table_cells(table: InventoryTable) -> DataFrame:
-        return _as_cells(store.read(table.name, ids, runs=runs).join(sides, "template_id"), table,
+        return _as_cells(store.read_all(table.name, ids).join(sides, "template_id"), table,
                          pair_cols + ["_side"])
 
     from concurrent.futures import ThreadPoolExecutor
@@ -441,7 +435,7 @@ def snapshot_listing(store: TemplateStore, tables: Sequence[InventoryTable] = IN
     """Row count of every inventory table in every committed snapshot."""
     out = None
     for table in tables:
-        counts = store.read(table.name).groupBy("template_id").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        counts = store.read_all(table.name).groupBy("template_id").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         part = counts.select(F.lit(table.name).alias("table_name"), "template_id", "row_count")
         out = part if out is None else out.unionByName(part)
     return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from migaudit.functions.json import (jarray, jexpr, jint, jjson, jjson_nonempty, jobject, jscalar, jstring, sub,
                                      vtype)
-from migaudit.functions.text import fold, sort_ci, sorted_list, strip_wrapper
+from migaudit.functions.text import fold, local_datetime, sort_ci, sorted_list, strip_wrapper
 from migaudit.sources import templates as intake
 from migaudit.sources.tables import read_table
 
@@ -313,8 +313,7 @@ def _trigger_fields(r: Column) -> dict[str, Column]:
     p = sub(r, "$.properties")
     rec = sub(p, "$.typeProperties.recurrence")
     start = jscalar(rec, "$.startTime")
-    start_ts = F.try_to_timestamp(F.regexp_replace(start, "Z$", ""),
-                                  F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]")).cast("timestamp_ntz")
+    start_ts = local_datetime(F.regexp_replace(start, "Z$", ""), "T")
     return {
         "trigger_type": jscalar(p, "$.type"),
         "runtime_state": F.coalesce(jscalar(p, "$.runtimeState"), F.lit("")),

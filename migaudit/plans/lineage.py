@@ -132,42 +132,32 @@ def copy_lineage(ts: TemplateSet, targets: DataFrame | None = None) -> DataFrame
     return out.orderBy(F.col("is_destination_target").desc(), "pipeline", "copy_activity")
 
 
-def dependency_closure(edges: DataFrame, stage_dir: str, max_hops: int = 10_000) -> DataFrame:
+def dependency_closure(edges: DataFrame, stage_dir: str) -> DataFrame:
     """Transitive closure of ``(template_id, src, dst)`` edges with the fewest hops per pair.
 
-    Names compare case-insensitively.  Each round extends the newest pairs by
-    one edge (a join on the folded name), keeps only pairs not reached
-    before and is written out before the next round.
+    Names compare case-insensitively and are shown as the edges of a shortest
+    chain write them (the smallest text of several).  Each round extends the
+    newest pairs by one edge (a join on the folded name), keeps only pairs not
+    reached before and is written out before the next round; it ends when a
+    round finds no new pair.
     """
-    spark = edges.sparkSession
-    e = edges.select("template_id", fold(F.col("src")).alias("s"), fold(F.col("dst")).alias("d"),
-                     F.col("src").alias("src"), F.col("dst").alias("dst"))
-    step = e.select("template_id", "s", "d").distinct()
-    frontier = write_and_read(step.withColumn("hops", F.lit(1)), f"{stage_dir}/hops=1")
-    reached = [frontier]
-    seen = frontier.select("template_id", "s", "d")
+    names = [F.min("pipeline").alias("pipeline"), F.min("depends_on").alias("depends_on")]
+    pair = ["template_id", "s", "d"]
+    step = write_and_read(
+        edges.select("template_id", fold(F.col("src")).alias("s"), fold(F.col("dst")).alias("d"),
+                     F.col("src").alias("pipeline"), F.col("dst").alias("depends_on")).groupBy(*pair).agg(*names),
+        f"{stage_dir}/edges")
+    frontier = reached = step.withColumn("hops", F.lit(1))
     hops = 1
     while not frontier.isEmpty():
         hops += 1
-        if hops > max_hops:
-            raise RuntimeError("dependency chain longer than the hop limit")
         nxt = (frontier.alias("f").join(step.alias("e"), (F.col("f.template_id") == F.col("e.template_id"))
                                         & (F.col("f.d") == F.col("e.s")))
-               .select(F.col("f.template_id").alias("template_id"), F.col("f.s").alias("s"),
-                       F.col("e.d").alias("d")).distinct()
-               .join(seen, ["template_id", "s", "d"], "left_anti")
-               .withColumn("hops", F.lit(hops)))
+               .select("f.template_id", "f.s", "e.d", "f.pipeline", "e.depends_on").groupBy(*pair).agg(*names)
+               .join(reached.select(*pair), pair, "left_anti").withColumn("hops", F.lit(hops)))
         frontier = write_and_read(nxt, f"{stage_dir}/hops={hops}")
-        reached.append(frontier)
-        seen = seen.unionByName(frontier.select("template_id", "s", "d"))
-    pairs = reached[0]
-    for r in reached[1:]:
-        pairs = pairs.unionByName(r)
-    src_names = e.groupBy("template_id", "s").agg(F.min("src").alias("pipeline"))
-    dst_names = e.groupBy("template_id", F.col("d").alias("s")).agg(F.min("dst").alias("depends_on"))
-    out = pairs.join(src_names, ["template_id", "s"], "left").join(
-        dst_names.withColumnRenamed("s", "d"), ["template_id", "d"], "left")
-    return out.select("template_id", "pipeline", "depends_on", F.col("hops").cast("int").alias("hops"))
+        reached = reached.unionByName(frontier.select(reached.columns))
+    return reached.select("template_id", "pipeline", "depends_on", F.col("hops").cast("int").alias("hops"))
 
 
 def workflow_dependency_closure(ts: TemplateSet, stage_dir: str) -> DataFrame:

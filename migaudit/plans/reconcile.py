@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migaudit.functions.text import fold, round_to_millis
+from migaudit.functions.text import fold, local_datetime, round_to_millis
 from migaudit.plans.catalog import _BY_NAME_SELECT, _SUMMARY_CTES, Catalogs, _summaries, catalog_compare_by_name
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import write_and_read
@@ -37,11 +37,15 @@ RAW_KEY_PARTS = {"column_value"}
 
 
 def parse_profile_value(col) -> F.Column:
-    """Exported value text to a millisecond TIMESTAMP_NTZ; 'NULL' (any case) and '' are NULL."""
+    """Exported value text to a millisecond TIMESTAMP_NTZ; 'NULL' (any case) and '' are NULL.
+
+    Any other text that is not a date and time fails the job: its rows must not count as NULL.
+    """
     v = F.trim(col)
     is_null = (F.upper(v) == F.lit("NULL")) | (v == F.lit(""))
     return F.when(is_null, F.lit(None).cast("timestamp_ntz")).otherwise(
-        round_to_millis(F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]")).cast("timestamp_ntz")))
+        round_to_millis(F.coalesce(local_datetime(v, " "), F.raise_error(
+            F.concat(F.lit("unreadable date value in a profile: "), v)).cast("timestamp_ntz"))))
 
 
 def normalize_profile(raw: DataFrame, side: str) -> DataFrame:

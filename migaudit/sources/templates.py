@@ -30,14 +30,16 @@ def validate(templates: DataFrame) -> DataFrame:
     """Distinct templates with ``doc`` (VARIANT), ``is_valid``, ``error_message`` and ``json_length``.
 
     Trailing text is detected without a second parser: the document is parsed
-    as the array ``[<text>,0]``, which has exactly two elements only when the
-    text is one complete JSON value.  Duplicate keys make the parse fail.
+    as an array that ends with a hash of the text, which the text itself cannot
+    hold.  The hash is the second and last element only when the text is one
+    complete JSON value.  Duplicate keys make the parse fail.
     """
     t = trimmed_text(F.col("json"))
-    probe = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    marker = F.sha2(t, 256)
+    probe = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), marker, F.lit('"]')))
     first = F.substring(t, 1, 1)
     well_formed = (probe.isNotNull()
-                   & F.coalesce(F.try_variant_get(probe, "$[1]", "int") == 0, F.lit(False))
+                   & F.coalesce(F.try_variant_get(probe, "$[1]", "string") == marker, F.lit(False))
                    & F.try_variant_get(probe, "$[2]", "variant").isNull())
     is_valid = F.coalesce((F.length(t) > 0) & first.isin("{", "[") & well_formed, F.lit(False))
     reason = (F.when(t.isNull() | (F.length(t) == 0), F.lit("empty document"))
@@ -54,9 +56,10 @@ def validate(templates: DataFrame) -> DataFrame:
         F.when(~is_valid, reason).alias("error_message"))
 
 
-def accepted(templates: DataFrame) -> DataFrame:
-    """Valid templates only: ``template_id, factory_name, description, submitted_at, doc``."""
-    return validate(templates).filter("is_valid").drop("is_valid", "error_message")
+def resource_kind(rtype: F.Column) -> F.Column:
+    """The part of a resource's type after the factory prefix (in any case), else NULL."""
+    return F.when(F.startswith(F.lower(rtype), F.lit(RESOURCE_TYPE_PREFIX.lower())),
+                  F.substring(rtype, len(RESOURCE_TYPE_PREFIX) + 1, 1 << 30))
 
 
 def resource_name(col: F.Column) -> F.Column:
@@ -88,9 +91,7 @@ def resources(docs: DataFrame, with_text: bool = False) -> DataFrame:
     else:
         exploded = docs.select("template_id", params.alias("_params"), F.posexplode(arr).alias("position", "r"))
     rtype = jscalar(F.col("r"), "$.type")
-    low = F.lower(rtype)
-    kind = F.when(F.startswith(low, F.lit(RESOURCE_TYPE_PREFIX.lower())),
-                  F.substring(rtype, len(RESOURCE_TYPE_PREFIX) + 1, 1 << 30))
+    kind = resource_kind(rtype)
     needs_params = F.lower(kind).isin("triggers", "globalparameters")
     extra = ["rtext"] if with_text else []
     return exploded.select(

@@ -66,7 +66,7 @@ def test_equal_ids_and_bad_ids(store):
 def test_reimport_replaces_rows_and_resume_is_idempotent(spark, store):
     again = spark.createDataFrame([(1, "f", "first", _template(5, False, True), datetime(2024, 1, 1))], SCHEMA)
     imports.import_templates(store, again)
-    props = store.read("activity_properties", [1]).select("retry").collect()
+    props = store.read("activity_properties", 1).select("retry").collect()
     assert [r["retry"] for r in props] == [5]
     before = store.ledger().count()
     imports.resume_import(store, again)
