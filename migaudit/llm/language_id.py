@@ -140,7 +140,8 @@ def learn_languages(examples: DataFrame, training_rows: int = TRAINING_ROWS) ->
     chosen = examples.select("doc_id", "lang").withColumn("n", F.row_number().over(in_order)).where(
         F.col("n") <= training_rows // max(languages, 1)).select("doc_id").distinct()
     rows = examples.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "lang", _features_column()("text").alias("f")).where("f is not null").collect()
+        "doc_id", "lang", _features_column()("text").alias("f")).collect()
+    rows = [r for r in rows if r.f is not None]
     if not rows:
         return None
     rows.sort(key=lambda r: (r.doc_id, r.lang))

@@ -8,7 +8,6 @@ backward search finds every place of a window.  Every text so meets only the sha
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migaudit.llm.words import WordHasher, sequence_hashes, texts_of
+from migaudit.llm.words import WordHasher, sequence_hashes, span_hashes, texts_of
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import read_table, write_and_read
 
@@ -101,30 +100,37 @@ class TextIndex:
 def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text")), strict=True):
-            anchors, first, count = pieces_by_anchor(hasher(text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), pa.array(np.full(len(first), doc_id, np.int64)), pa.array(first),
-                 pa.array(count)], ["anchor", "doc_id", "first", "count"])
+        found = [pieces_by_anchor(hasher(text)) for text in texts_of(batch.column("text"))]
+        if found:
+            anchors, first, count = (np.concatenate(column) for column in zip(*found, strict=True))
+            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), *map(pa.array, (doc_ids, first, count))],
+                                             ["anchor", "doc_id", "first", "count"])
 
 
 def _content_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words, as 4-byte hashes, of the pieces listed with each text, and a hash of all of them."""
     hasher = WordHasher()
     for batch in batches:
-        for row, text in zip(batch.select(["doc_id", "pieces"]).to_pylist(), texts_of(batch.column("text")), strict=True):
-            words = hasher(text)
-            short = (words >> np.uint64(32)).astype(np.uint32)
-            out = {"content": [], "anchor": [], "doc_id": [], "first": [], "words": []}
-            for piece in row["pieces"]:
-                at, end = piece["first"], piece["first"] + piece["count"] + WINDOW - 1
-                digest = hashlib.blake2b(words[at:end].tobytes(), digest_size=16).digest()
-                for name, value in zip(out, (digest, piece["anchor"], row["doc_id"], at, short[at:end].tobytes()),
-                                       strict=True):
-                    out[name].append(value)
-            yield pa.RecordBatch.from_pydict(out, pa.schema([
-                ("content", pa.binary()), ("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()),
-                ("words", pa.binary())]))
+        pieces = batch.column("pieces").flatten()
+        anchors, first, count = (pieces.field(name).to_numpy() for name in ("anchor", "first", "count"))
+        sizes = count + WINDOW - 1
+        cuts = np.cumsum([0, *batch.column("pieces").value_lengths().to_pylist()])
+        hashes, data = [], []
+        for text, low, high in zip(texts_of(batch.column("text")), cuts[:-1], cuts[1:], strict=True):
+            words, starts, size = hasher(text), first[low:high], sizes[low:high]
+            hashes.append(span_hashes(words, starts, starts + size))
+            places = np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
+            data.append((words >> np.uint64(32)).astype(np.uint32)[places])
+        if data:
+            offsets = (4 * np.append(0, np.cumsum(sizes))).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, (
+                offsets.tobytes(), np.concatenate(data).tobytes()))])
+            content = np.concatenate(hashes, axis=1).view(np.int64)
+            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(cuts))
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (content[0], content[1], anchors, doc_ids, first)), words],
+                ["content", "content_2", "anchor", "doc_id", "first", "words"])
 
 
 def _earliest(pieces: pa.Table) -> pa.Table:
@@ -158,7 +164,8 @@ def _earliest(pieces: pa.Table) -> pa.Table:
         first[several] = by_place[oldest[back]]
     cuts = np.append(0, np.cumsum(counts))
     lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x[first])) for x in (doc_ids, places)]
-    return pa.table([pieces.column("content"), *lists], ["content", "in_doc", "at"])
+    return pa.table([pieces.column("content"), pieces.column("content_2"), *lists],
+                    ["content", "content_2", "in_doc", "at"])
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,16 +198,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     listed = pieces.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "first", "count")).alias("pieces"))
     contents = write_and_read(texts.join(listed, "doc_id").mapInArrow(
-        _content_batches, "content binary, anchor long, doc_id long, first long, words binary"), f"{folder}/contents")
+        _content_batches, "content long, content_2 long, anchor long, doc_id long, first long, words binary"), f"{folder}/contents")
 
     # Copies of a whole piece are decided by the earliest one, which alone is indexed.
-    oldest = write_and_read(contents.groupBy("content").agg(
-        F.min(F.struct("doc_id", "first", "anchor", "words")).alias("p")).select("content", "p.*"), f"{folder}/distinct")
+    oldest = write_and_read(contents.groupBy("content", "content_2").agg(
+        F.min(F.struct("doc_id", "first", "anchor", "words")).alias("p")).select("content", "content_2", "p.*"), f"{folder}/distinct")
     shards = oldest.count() // SHARD_PIECES + 1
     earliest = oldest.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _earliest, "content binary, in_doc array<long>, at array<long>")
+        _earliest, "content long, content_2 long, in_doc array<long>, at array<long>")
     places = F.arrays_zip("in_doc", "at")
-    own = contents.select("content", "doc_id", "first").join(earliest, "content").select("doc_id", F.filter(
+    own = contents.select("content", "content_2", "doc_id", "first").join(earliest, ["content", "content_2"]).select("doc_id", F.filter(
         F.transform(places, lambda p, i: F.when(
             (p["in_doc"] < F.col("doc_id")) | (p["at"] < F.col("first") + i), F.col("first") + i)),
         lambda x: x.isNotNull()).alias("repeated"))
