@@ -115,3 +115,17 @@ def compare_counts(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
         F.abs(F.coalesce("source_row_count", F.lit(0)) - F.coalesce("target_row_count", F.lit(0)))
         .cast("bigint").alias("abs_row_count_diff"),
     )
+
+
+def compare_tagged_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both sides' numbers of rows per key; source rows have ``_s`` 1 and ``_t`` 0, target rows the reverse.
+
+    As :func:`compare_counts`, but straight from the rows: one aggregation,
+    combined before its only shuffle.  A side without the key gets NULL.
+    """
+    counts = rows.groupBy(*keys).agg(F.sum("_s").cast("bigint").alias("_sc"), F.sum("_t").cast("bigint").alias("_tc"))
+    source, target = F.nullif(F.col("_sc"), F.lit(0)), F.nullif(F.col("_tc"), F.lit(0))
+    return counts.select(
+        *keys, F.when(source.isNull(), F.lit("SQL")).when(target.isNull(), F.lit("SF")).alias("missing"),
+        source.alias("source_row_count"), target.alias("target_row_count"),
+        F.abs(F.col("_sc") - F.col("_tc")).cast("bigint").alias("abs_row_count_diff"))

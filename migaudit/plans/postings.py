@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from migaudit.operators.diff import key_check, table_diff
-from migaudit.operators.profile import as_millis_timestamp, pick_date_column, shared_date_columns, value_profile
+from migaudit.operators.profile import (as_millis_timestamp, compare_tagged_rows, pick_date_column, shared_date_columns,
+                                         value_profile)
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import read_table, write_and_read
 
@@ -75,15 +76,8 @@ def bucket_compare(source: DataFrame, target: DataFrame, columns: list[str], dai
 
     cells = F.explode(F.array(*[F.named_struct(F.lit("column_name"), F.lit(c), F.lit("column_value"), value(c))
                                 for c in columns]))
-    counts = (both.select("_s", "_t", cells.alias("c"))
-              .groupBy(F.col("c.column_name").alias("column_name"), F.col("c.column_value").alias("column_value"))
-              .agg(F.sum("_s").cast("bigint").alias("_sc"), F.sum("_t").cast("bigint").alias("_tc")))
-    src, tgt = F.nullif(F.col("_sc"), F.lit(0)), F.nullif(F.col("_tc"), F.lit(0))
-    return counts.select(
-        "column_name", "column_value",
-        F.when(src.isNull(), F.lit("SQL")).when(tgt.isNull(), F.lit("SF")).alias("missing"),
-        src.alias("source_row_count"), tgt.alias("target_row_count"),
-        F.abs(F.col("_sc") - F.col("_tc")).cast("bigint").alias("abs_row_count_diff"))
+    rows = both.select("_s", "_t", cells.alias("c")).select("_s", "_t", "c.*")
+    return compare_tagged_rows(rows, ["column_name", "column_value"])
 
 
 def profile_compare_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from migaudit.plans import catalog, postings, reconcile
+from migaudit.plans import catalog, live, postings, reconcile, scorecard
 
 
 def reference_sql() -> dict[str, str]:
@@ -29,5 +29,7 @@ def reference_sql() -> dict[str, str]:
         "migrated_postings_stream_check": postings.POSTINGS_DAILY_COMPARE_SQL,
         "postings_key_check": postings.POSTINGS_KEY_CHECK_SQL,
         "postings_diff": postings.POSTINGS_DIFF_SQL,
+        "migration_repair": live.MIGRATION_REPAIR_SQL,
+        "migration_scorecard": scorecard.MIGRATION_SCORECARD_SQL,
         "postings_diff_summary": postings.POSTINGS_DIFF_SUMMARY_SQL,
     }
