@@ -153,6 +153,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "first.doc_id <> last")
     shared = write_and_read(members.join(buckets, "band").select("band", "m", "first"), f"{folder}/buckets")
 
+    # Only texts that share a bucket are compared, so the others are not read or shuffled again.
+    sharing = write_and_read(shared.select("m.doc_id").distinct(), f"{folder}/sharing")
+    texts = write_and_read(texts.join(sharing, "doc_id", "left_semi"), f"{folder}/texts")
+
     candidates = shared.where("m.doc_id <> first.doc_id").where(_may_be_similar("m", "first")).select(
         F.col("m.doc_id").alias("a"), F.col("first.doc_id").alias("b")).distinct()
     links = write_and_read(_verified(candidates, texts).unionByName(copies), f"{folder}/links")
