@@ -21,8 +21,9 @@ from migaudit.sources.tables import read_table, write_and_read
 
 WINDOW = 20
 ANCHOR = 5
-# Pieces of text indexed together in one task.
+# Pieces of text indexed together in one task.  Anchors with more different pieces than that get no index.
 SHARD_PIECES = 20_000
+WORD_BYTES = 4
 
 
 def pieces_by_anchor(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,9 +104,9 @@ def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = [pieces_by_anchor(hasher(text)) for text in texts_of(batch.column("text"))]
         if found:
             anchors, first, count = (np.concatenate(column) for column in zip(*found, strict=True))
-            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), *map(pa.array, (doc_ids, first, count))],
-                                             ["anchor", "doc_id", "first", "count"])
+            rows = [np.repeat(batch.column(name).to_numpy(), [len(f[0]) for f in found]) for name in ("doc_id", "version")]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchors.view(np.int64), *rows, first, count))],
+                                             ["anchor", "doc_id", "version", "first", "count"])
 
 
 def _content_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +124,14 @@ def _content_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             places = np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
             data.append((words >> np.uint64(32)).astype(np.uint32)[places])
         if data:
-            offsets = (4 * np.append(0, np.cumsum(sizes))).astype(np.int32)
+            offsets = (WORD_BYTES * np.append(0, np.cumsum(sizes))).astype(np.int32)
             words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, (
                 offsets.tobytes(), np.concatenate(data).tobytes()))])
             content = np.concatenate(hashes, axis=1).view(np.int64)
-            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(cuts))
+            rows = [np.repeat(batch.column(name).to_numpy(), np.diff(cuts)) for name in ("doc_id", "version")]
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (content[0], content[1], anchors, doc_ids, first)), words],
-                ["content", "content_2", "anchor", "doc_id", "first", "words"])
+                [*map(pa.array, (content[0], content[1], anchors, *rows, first)), words],
+                ["content", "content_2", "anchor", "doc_id", "version", "first", "words"])
 
 
 def _earliest(pieces: pa.Table) -> pa.Table:
@@ -188,41 +189,67 @@ def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pa.array(out["text"], pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, repeated)``: for each piece with any, the first words of windows that also occur earlier."""
+def _earliest_of_common(pieces: DataFrame) -> DataFrame:
+    """What :func:`_earliest` gives, for anchors with too many different pieces for one task.
+
+    Their windows are brought together by all of their words instead, so they spread over many tasks.
+    """
+    windows = pieces.select("content", "content_2", "doc_id", "first", "words", F.explode(F.sequence(
+        F.lit(0), (F.octet_length("words") / WORD_BYTES).cast("int") - WINDOW)).alias("i")).select(
+        "content", "content_2", "i", F.struct("doc_id", (F.col("first") + F.col("i")).alias("at")).alias("place"),
+        F.substring("words", F.col("i") * WORD_BYTES + 1, F.lit(WINDOW * WORD_BYTES)).alias("window"))
+    oldest = windows.groupBy("window").agg(F.min("place").alias("oldest"))
+    lists = windows.join(oldest, "window").groupBy("content", "content_2").agg(
+        F.array_sort(F.collect_list(F.struct("i", "oldest"))).alias("w"))
+    return lists.select("content", "content_2", F.col("w.oldest.doc_id").alias("in_doc"), F.col("w.oldest.at").alias("at"))
+
+
+def repeated_windows(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+    """``(doc_id, version, repeated)``: for each piece with any, the first words of windows that also occur earlier.
+
+    ``docs`` has ``doc_id``, ``text`` and ``version``, which tells apart the texts of rows that share a ``doc_id``.
+    """
     folder = new_run_dir(docs.sparkSession, "repeated-passages")
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    texts = docs.where("doc_id is not null")
     pieces = write_and_read(texts.mapInArrow(
-        _piece_batches, "anchor long, doc_id long, first long, count long"), f"{folder}/pieces")
+        _piece_batches, "anchor long, doc_id long, version long, first long, count long"), f"{folder}/pieces")
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    listed = pieces.join(shared, "anchor").groupBy("doc_id").agg(
+    listed = pieces.join(shared, "anchor").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("anchor", "first", "count")).alias("pieces"))
-    contents = write_and_read(texts.join(listed, "doc_id").mapInArrow(
-        _content_batches, "content long, content_2 long, anchor long, doc_id long, first long, words binary"), f"{folder}/contents")
+    contents = write_and_read(texts.join(listed, ["doc_id", "version"]).mapInArrow(
+        _content_batches, "content long, content_2 long, anchor long, doc_id long, version long, first long, words binary"),
+        f"{folder}/contents")
 
     # Copies of a whole piece are decided by the earliest one, which alone is indexed.
     oldest = write_and_read(contents.groupBy("content", "content_2").agg(
         F.min(F.struct("doc_id", "first", "anchor", "words")).alias("p")).select("content", "content_2", "p.*"), f"{folder}/distinct")
-    shards = oldest.count() // SHARD_PIECES + 1
-    earliest = oldest.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+    common = write_and_read(oldest.groupBy("anchor").agg(F.count("*").alias("n")).where(
+        F.col("n") > shard_pieces).select("anchor"), f"{folder}/common-anchors")
+    shards = oldest.count() // shard_pieces + 1
+    earliest = oldest.join(common, "anchor", "left_anti").groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         _earliest, "content long, content_2 long, in_doc array<long>, at array<long>")
+    earliest = earliest.unionByName(_earliest_of_common(oldest.join(common, "anchor", "left_semi")))
     places = F.arrays_zip("in_doc", "at")
-    own = contents.select("content", "content_2", "doc_id", "first").join(earliest, ["content", "content_2"]).select("doc_id", F.filter(
-        F.transform(places, lambda p, i: F.when(
+    own = contents.select("content", "content_2", "doc_id", "version", "first").join(earliest, ["content", "content_2"]).select(
+        "doc_id", "version", F.filter(F.transform(places, lambda p, i: F.when(
             (p["in_doc"] < F.col("doc_id")) | (p["at"] < F.col("first") + i), F.col("first") + i)),
-        lambda x: x.isNotNull()).alias("repeated"))
+            lambda x: x.isNotNull()).alias("repeated"))
     return own.where(F.size("repeated") > 0)
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)``: texts without the words of windows that occur earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one.  Windows are judged on the texts as
     given.  The words left are joined by one space; null texts count as empty.  Rows without a ``doc_id`` are neither
-    compared nor changed.  Rows that share one count as the same place, so they do not remove each other's words.
+    compared nor changed.  Rows that share one count as one document: a window goes if any of them has it at an earlier word,
+    so equal rows do not remove each other's words.  ``shard_pieces`` bounds the text indexed in one task.
     """
-    repeated = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))
-    return docs.select(F.col("doc_id").cast("long"), "text").join(repeated, "doc_id", "left").mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+    repeated = repeated_windows(texts, shard_pieces).groupBy("doc_id", "version").agg(
+        F.collect_list("repeated").alias("repeated"))
+    return texts.join(repeated, ["doc_id", "version"], "left").mapInArrow(
         _digest_batches, "doc_id long, n_words long, n_removed long, text string")
 
 

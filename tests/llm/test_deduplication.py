@@ -8,6 +8,7 @@ from itertools import combinations
 from migaudit.llm.decontamination import contaminated_documents, drop_contaminated
 from migaudit.llm.near_dedup import drop_near_duplicates, near_duplicates
 from migaudit.llm.repeated_passages import without_repeated_passages
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +65,17 @@ def test_repeated_windows_go_from_later_texts_only(docs, texts, nothing):
     found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in without_repeated_passages(docs).collect()}
     assert found == expected
     assert without_repeated_passages(nothing).count() == 0
+    # Anchors with more pieces than a task may index are treated apart, with the same result.
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in without_repeated_passages(docs, shard_pieces=2).collect()}
+    assert found == expected
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    long, other = prose(1, 300), prose(2, 40)
+    rows = [(1, other), (1, long), (1, long), (2, f"{prose(3, 50)} {long}"), (None, long), (3, None)]
+    found = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [
+        (0, 300, 0), (1, 40, 0), (1, 300, 0), (1, 300, 0), (2, 350, 300), (3, 0, 0)]
 
 
 def test_test_items_are_found_in_other_case_and_punctuation(spark, docs, texts, nothing):
