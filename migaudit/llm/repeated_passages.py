@@ -105,8 +105,9 @@ def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if found:
             anchors, first, count = (np.concatenate(column) for column in zip(*found, strict=True))
             rows = [np.repeat(batch.column(name).to_numpy(), [len(f[0]) for f in found]) for name in ("doc_id", "version")]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchors.view(np.int64), *rows, first, count))],
-                                             ["anchor", "doc_id", "version", "first", "count"])
+            # First window and number of windows (less than WINDOW) share one number: pieces are many, and get shuffled.
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchors.view(np.int64), *rows, first * WINDOW + count))],
+                                             ["anchor", "doc_id", "version", "span"])
 
 
 def _content_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,8 @@ def _content_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     hasher = WordHasher()
     for batch in batches:
         pieces = batch.column("pieces").flatten()
-        anchors, first, count = (pieces.field(name).to_numpy() for name in ("anchor", "first", "count"))
+        anchors, spans = (pieces.field(name).to_numpy() for name in ("anchor", "span"))
+        first, count = np.divmod(spans, WINDOW)
         sizes = count + WINDOW - 1
         cuts = np.cumsum([0, *batch.column("pieces").value_lengths().to_pylist()])
         hashes, data = [], []
@@ -204,6 +206,15 @@ def _earliest_of_common(pieces: DataFrame) -> DataFrame:
     return lists.select("content", "content_2", F.col("w.oldest.doc_id").alias("in_doc"), F.col("w.oldest.at").alias("at"))
 
 
+def _with_versions(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, version)``: version is 0 but for rows that share a ``doc_id``, where it is a hash of the text."""
+    ids = docs.select(F.col("doc_id").cast("long"))
+    again = write_and_read(ids.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null"),
+                           f"{new_run_dir(docs.sparkSession, 'repeated-ids')}/ids")
+    return docs.select(F.col("doc_id").cast("long"), "text").join(again, "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("n").isNotNull(), F.xxhash64("text")).otherwise(F.lit(0)).alias("version"))
+
+
 def repeated_windows(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``(doc_id, version, repeated)``: for each piece with any, the first words of windows that also occur earlier.
 
@@ -212,10 +223,10 @@ def repeated_windows(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataF
     folder = new_run_dir(docs.sparkSession, "repeated-passages")
     texts = docs.where("doc_id is not null")
     pieces = write_and_read(texts.mapInArrow(
-        _piece_batches, "anchor long, doc_id long, version long, first long, count long"), f"{folder}/pieces")
+        _piece_batches, "anchor long, doc_id long, version long, span long"), f"{folder}/pieces")
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     listed = pieces.join(shared, "anchor").groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("anchor", "first", "count")).alias("pieces"))
+        F.collect_list(F.struct("anchor", "span")).alias("pieces"))
     contents = write_and_read(texts.join(listed, ["doc_id", "version"]).mapInArrow(
         _content_batches, "content long, content_2 long, anchor long, doc_id long, version long, first long, words binary"),
         f"{folder}/contents")
@@ -246,7 +257,7 @@ def without_repeated_passages(docs: DataFrame, shard_pieces: int = SHARD_PIECES)
     compared nor changed.  Rows that share one count as one document: a window goes if any of them has it at an earlier word,
     so equal rows do not remove each other's words.  ``shard_pieces`` bounds the text indexed in one task.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+    texts = _with_versions(docs)
     repeated = repeated_windows(texts, shard_pieces).groupBy("doc_id", "version").agg(
         F.collect_list("repeated").alias("repeated"))
     return texts.join(repeated, ["doc_id", "version"], "left").mapInArrow(
