@@ -9,6 +9,7 @@ backward search finds every place of a window.  Every text so meets only the sha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -174,18 +175,19 @@ def _earliest(pieces: pa.Table) -> pa.Table:
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {"n_words": [], "n_removed": [], "text": []}
-        for text, windows in zip(texts_of(batch.column("text")), batch.column("repeated").to_pylist(), strict=True):
-            words = (text or b"").split()
-            keep = np.ones(len(words), bool)
-            if windows:
-                covered = np.zeros(len(words) + 1, np.int64)
-                starts = np.unique(np.concatenate(windows).astype(np.int64))
-                covered[starts] += 1
-                np.subtract.at(covered, starts + WINDOW, 1)
-                keep = np.cumsum(covered[:-1]) == 0
+        windows = batch.column("repeated").flatten().to_numpy()
+        cuts = np.cumsum([0, *batch.column("repeated").value_lengths().fill_null(0).to_pylist()])
+        for text, low, high in zip(texts_of(batch.column("text")), cuts[:-1], cuts[1:], strict=True):
+            words = kept = (text or b"").split()
+            if high > low:
+                changes = np.zeros(len(words) + 1, np.int64)
+                starts = np.unique(windows[low:high])
+                changes[starts] += 1
+                changes[starts + WINDOW] -= 1
+                kept = list(compress(words, (np.cumsum(changes[:-1]) == 0).tolist()))
             out["n_words"].append(len(words))
-            out["n_removed"].append(int(len(words) - keep.sum()))
-            out["text"].append(b" ".join(w for w, k in zip(words, keep.tolist(), strict=True) if k))
+            out["n_removed"].append(len(words) - len(kept))
+            out["text"].append(b" ".join(kept))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(out["n_words"], pa.int64()), pa.array(out["n_removed"], pa.int64()),
              pa.array(out["text"], pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
@@ -259,7 +261,7 @@ def without_repeated_passages(docs: DataFrame, shard_pieces: int = SHARD_PIECES)
     """
     texts = _with_versions(docs)
     repeated = repeated_windows(texts, shard_pieces).groupBy("doc_id", "version").agg(
-        F.collect_list("repeated").alias("repeated"))
+        F.flatten(F.collect_list("repeated")).alias("repeated"))
     return texts.join(repeated, ["doc_id", "version"], "left").mapInArrow(
         _digest_batches, "doc_id long, n_words long, n_removed long, text string")
 
