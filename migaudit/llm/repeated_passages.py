@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migaudit.llm.stages import write_and_free
 from migaudit.llm.words import WordHasher, sequence_hashes, span_hashes, texts_of
 from migaudit.session import new_run_dir
-from migaudit.sources.tables import read_table, write_and_read
+from migaudit.sources.tables import read_table
 
 WINDOW = 20
 ANCHOR = 5
@@ -211,7 +212,7 @@ def _earliest_of_common(pieces: DataFrame) -> DataFrame:
 def _with_versions(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, version)``: version is 0 but for rows that share a ``doc_id``, where it is a hash of the text."""
     ids = docs.select(F.col("doc_id").cast("long"))
-    again = write_and_read(ids.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null"),
+    again = write_and_free(ids.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null"),
                            f"{new_run_dir(docs.sparkSession, 'repeated-ids')}/ids")
     return docs.select(F.col("doc_id").cast("long"), "text").join(again, "doc_id", "left").select(
         "doc_id", "text", F.when(F.col("n").isNotNull(), F.xxhash64("text")).otherwise(F.lit(0)).alias("version"))
@@ -224,19 +225,19 @@ def repeated_windows(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataF
     """
     folder = new_run_dir(docs.sparkSession, "repeated-passages")
     texts = docs.where("doc_id is not null")
-    pieces = write_and_read(texts.mapInArrow(
+    pieces = write_and_free(texts.mapInArrow(
         _piece_batches, "anchor long, doc_id long, version long, span long"), f"{folder}/pieces")
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     listed = pieces.join(shared, "anchor").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("anchor", "span")).alias("pieces"))
-    contents = write_and_read(texts.join(listed, ["doc_id", "version"]).mapInArrow(
+    contents = write_and_free(texts.join(listed, ["doc_id", "version"]).mapInArrow(
         _content_batches, "content long, content_2 long, anchor long, doc_id long, version long, first long, words binary"),
         f"{folder}/contents")
 
     # Copies of a whole piece are decided by the earliest one, which alone is indexed.
-    oldest = write_and_read(contents.groupBy("content", "content_2").agg(
+    oldest = write_and_free(contents.groupBy("content", "content_2").agg(
         F.min(F.struct("doc_id", "first", "anchor", "words")).alias("p")).select("content", "content_2", "p.*"), f"{folder}/distinct")
-    common = write_and_read(oldest.groupBy("anchor").agg(F.count("*").alias("n")).where(
+    common = write_and_free(oldest.groupBy("anchor").agg(F.count("*").alias("n")).where(
         F.col("n") > shard_pieces).select("anchor"), f"{folder}/common-anchors")
     shards = oldest.count() // shard_pieces + 1
     earliest = oldest.join(common, "anchor", "left_anti").groupBy(
