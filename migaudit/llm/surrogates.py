@@ -24,17 +24,14 @@ MALE = r"(?:Mr|Monsieur|Herr|Herrn|Sr|Señor|Signor|Г-н|г-н)"
 NAME = rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 ENTITY = "|".join((EMAIL, CREDENTIAL, IP_ADDRESS, NUMBER, NAME))
 
-GIVEN_NAMES = {
-    ("latin", "female"): "Anna Clara Diana Elena Flora Gloria Helena Irene Julia Laura Maria Nina Olivia Petra Rosa Vera",
-    ("latin", "male"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Leo Marco Noel Oscar Paul Victor",
-    ("cyrillic", "female"): "Анна Вера Дарья Елена Жанна Зоя Инна Лидия Мария Нина Ольга Полина Раиса София Тамара Юлия",
-    ("cyrillic", "male"): "Антон Борис Вадим Глеб Денис Егор Захар Игорь Кирилл Лев Максим Никита Олег Павел Роман Юрий",
-}
-# Surnames are made of three of these; Cyrillic ones end according to gender.
-SYLLABLES = {"latin": "ba be bo da de do ka ke ko la le lo ma me mo ra", "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо ра"}
-ENDINGS = {"latin": {"female": "n", "male": "n"}, "cyrillic": {"female": "нова", "male": "нов"}}
+# The 16 consonants and vowels that names are made of: one letter of each for two digits of a hash, or 6 bits.
+CONSONANTS = {"latin": "bdfghjklmnprstvz", "cyrillic": "бвгджзклмнпрстфх"}
+VOWELS = {"latin": "aeio" * 4, "cyrillic": "аеио" * 4}
+# As many syllables as tell apart names as safely as e-mail addresses, whose surrogates have 64 bits.
+SYLLABLES = 11
+GIVEN_ENDINGS = {"latin": {"female": "na", "male": "no"}, "cyrillic": {"female": "на", "male": "н"}}
+SURNAME_ENDINGS = {"latin": {"female": "n", "male": "n"}, "cyrillic": {"female": "нова", "male": "нов"}}
 ROUNDS = 2
-ATTEMPTS = 3
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -107,21 +104,23 @@ def _credential(entity: Column, key: str) -> Column:
     return F.when(entity == F.upper(entity), F.upper(new)).otherwise(new)
 
 
-def _name(entity: Column, key: str, attempt: int) -> Column:
-    """The same form of address with other names of its gender and the text's script."""
-    def pick(options: str, number: Column) -> Column:
-        choices = F.array(*map(F.lit, options.split()))
-        return F.get(choices, F.pmod(number, F.size(choices)).cast("int"))
+def _name(entity: Column, key: str) -> Column:
+    """The same form of address with other names of its gender and the text's script.
 
+    Given name and surname are replaced each by its own hash, so a surname stays the same with any given name.
+    """
     words = F.split(entity, " ")
     given, surname = F.when(F.size(words) > 2, words[1]), F.element_at(words, -1)
 
+    def made_up(part: str, name: Column, script: str, ending: str) -> Column:
+        digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(part), F.lower(name)), 256)
+        consonants, vowels = (F.translate(digest, "0123456789abcdef", x[script]) for x in (CONSONANTS, VOWELS))
+        letters = [F.substring(x, 2 * i + at, 1) for i in range(SYLLABLES) for at, x in ((1, consonants), (2, vowels))]
+        return F.when(name.isNotNull(), F.initcap(F.concat(*letters, F.lit(ending))))
+
     def named(script: str, gender: str) -> Column:
-        number = _keyed(key, F.lit(f"surname{attempt}"), F.lower(surname))
-        syllables = [pick(SYLLABLES[script], F.shiftright(number, 8 * i)) for i in range(3)]
-        last = F.concat(F.initcap(F.concat(*syllables)), F.lit(ENDINGS[script][gender]))
-        first = F.when(given.isNotNull(), pick(GIVEN_NAMES[script, gender], _keyed(key, F.lit("given"), F.lower(given))))
-        return F.concat_ws(" ", words[0], first, last)
+        return F.concat_ws(" ", words[0], made_up("given", given, script, GIVEN_ENDINGS[script][gender]),
+                           made_up("surname", surname, script, SURNAME_ENDINGS[script][gender]))
 
     def of_gender(script: str) -> Column:
         return F.when(words[0].rlike(rf"^{FEMALE}\.?$"), named(script, "female")).otherwise(named(script, "male"))
@@ -129,24 +128,24 @@ def _name(entity: Column, key: str, attempt: int) -> Column:
     return F.when(surname.rlike(r"\p{IsCyrillic}"), of_gender("cyrillic")).otherwise(of_gender("latin"))
 
 
-def _surrogate(key: str, attempt: int) -> Callable[[Column], Column]:
-    """Gives an entity's replacement; another ``attempt`` gives another one for names, which are not many."""
+def _surrogate(key: str) -> Callable[[Column], Column]:
+    """Gives an entity's replacement."""
     def surrogate(halves: Column) -> Column:
         entity = halves["entity"]
         return (F.when(entity.contains("@"), _email(entity, key))
                 .when(entity.rlike(f"^(?:{CREDENTIAL})$"), _credential(entity, key))
                 .when(_is_ip(entity), _ip_address(halves))
                 .when(halves["l"].isNotNull(), _number(halves))
-                .otherwise(_name(entity, key, attempt)))
+                .otherwise(_name(entity, key)))
     return surrogate
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs``, all rows and columns, with the personal data in ``text`` replaced, and ``n_replaced``.
 
-    Different entities of a text get different surrogates, none of them an entity of the text; if names fail this,
-    all names of the text are drawn again, up to ``ATTEMPTS`` times.  Texts without an entity stay as they are, null
-    ones null.  A column of ``docs`` named ``n_replaced`` is replaced.
+    Different entities get different surrogates, in whichever text they occur; case does not tell apart names or e-mail
+    addresses.  A number's surrogate may be a number that occurs elsewhere.  Texts without an entity stay as they are,
+    null ones null.  A column of ``docs`` named ``n_replaced`` is replaced.
     """
     own = [c for c in docs.columns if c != "n_replaced"]
     likely = F.col("text").rlike(r"[0-9]{2}|@|\p{Lu}\p{L}*\.? \p{Lu}")
@@ -156,11 +155,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
         "halves", F.transform("entities", _halves))
     for step in range(2 * ROUNDS):
         rows = rows.withColumn("halves", F.transform("halves", _moved(key, step)))
-    for attempt in range(ATTEMPTS):
-        drawn = F.transform("halves", _surrogate(key, attempt))
-        rows = rows.withColumn("new", drawn if attempt == 0 else F.when(F.col("clear"), F.col("new")).otherwise(drawn))
-        rows = rows.withColumn("clear", (F.size(F.array_distinct("new")) == F.size("new"))
-                               & ~F.arrays_overlap("new", "entities"))
+    rows = rows.withColumn("new", F.transform("halves", _surrogate(key)))
     replacements = F.transform("found", lambda x: F.get("new", (F.array_position("entities", x) - 1).cast("int")))
     text = F.array_join(F.flatten(F.zip_with(F.split("text", ENTITY, -1), replacements, lambda gap, s: F.array(
         gap, F.coalesce(s, F.lit(""))))), "")

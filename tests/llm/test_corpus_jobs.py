@@ -142,3 +142,14 @@ def test_personal_data_is_replaced_alike_everywhere(spark):
 def test_numbers_of_a_length_keep_distinct_surrogates(spark):
     numbers = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lpad((F.col("id") * 37 + 5).cast("string"), 7, "0").alias("text"))
     assert pseudonymised(numbers, "k").select("text").distinct().count() == 20_000
+
+
+def test_people_keep_distinct_names_and_their_surname(spark):
+    # All people here are made up for the test.
+    given = [f"{a}{b}" for a in ("Pe", "Ar", "Lo", "Mi", "Su") for b in ("ter", "thur", "ra", "na")]
+    people = [f"Mr {g} {s}" for g in given for s in ("Lee", "Ray", "Orr")] + [f"Mr X{a}{b}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
+    rows = [(1, "; ".join(people)), (2, "Mr Peter Lee"), (3, "Г-н Петр Иванов; Г-н Олег Иванов")]
+    new = {r.doc_id: r.text.split("; ") for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "change me").collect()}
+    assert len(set(new[1])) == len(people) and new[2] == [new[1][people.index("Mr Peter Lee")]]
+    assert len({n.split()[-1] for p, n in zip(people, new[1], strict=True) if p.endswith(" Lee")}) == 1
+    assert len(set(new[3])) == 2 and len({n.split()[-1] for n in new[3]}) == 1
