@@ -148,9 +148,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     null ones null.  A column of ``docs`` named ``n_replaced`` is replaced.
     """
     own = [c for c in docs.columns if c != "n_replaced"]
-    likely = F.col("text").rlike(r"[0-9]{2}|@|\p{Lu}\p{L}*\.? \p{Lu}")
     rows = docs.select(F.struct(*own).alias("row"), "text").withColumn("found", F.coalesce(
-        F.when(likely, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))), F.array().cast("array<string>")))
+        F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
     rows = rows.withColumn("entities", F.array_distinct("found")).withColumn(
         "halves", F.transform("entities", _halves))
     for step in range(2 * ROUNDS):

@@ -17,7 +17,7 @@ from migaudit.llm.mixing import mix_report, mixed
 from migaudit.llm.quality_classifier import quality_scores
 from migaudit.llm.quality_rules import quality_filter, quality_report
 from migaudit.llm.sharding import interleaved_shards
-from migaudit.llm.surrogates import pseudonymised
+from migaudit.llm.surrogates import FEMALE, MALE, pseudonymised
 from migaudit.llm.token_blocks import pack, read_token_blocks, unpack, write_token_blocks
 from migaudit.session import new_run_dir
 
@@ -153,3 +153,11 @@ def test_people_keep_distinct_names_and_their_surname(spark):
     assert len(set(new[1])) == len(people) and new[2] == [new[1][people.index("Mr Peter Lee")]]
     assert len({n.split()[-1] for p, n in zip(people, new[1], strict=True) if p.endswith(" Lee")}) == 1
     assert len(set(new[3])) == 2 and len({n.split()[-1] for n in new[3]}) == 1
+
+
+def test_each_kind_of_personal_data_is_found_alone(spark):
+    # All people, numbers and credentials here are made up for the test.
+    titles = [t for forms in (FEMALE, MALE) for t in forms[3:-1].split("|")]
+    private = ["8.8.8.8", "1 2 3 4 5 6 7", "+1 (23) 4 5 6 7 8 9 0", "a@b.example", "a1b" * 8, *(f"{t} Петров" for t in titles), *(f"{t}. Orr" for t in titles)]
+    rows = spark.createDataFrame([(i, f"it was {p} today") for i, p in enumerate(private)], "doc_id long, text string")
+    assert [private[r.doc_id] for r in pseudonymised(rows, "k").collect() if r.n_replaced != 1 or private[r.doc_id] in r.text] == []
