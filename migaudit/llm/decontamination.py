@@ -1,6 +1,6 @@
 """Benchmark decontamination: find documents that contain test items.
 
-Windows as long as an item slide over a document.  Window and item are compared by 64-bit SimHash fingerprints first;
+Windows as long as an item, or as the document if that is shorter, slide over a document.  Window and item are compared by 64-bit SimHash fingerprints first;
 an index over blocks of their bits finds every item within the Hamming radius.  The pairs found are then verified by
 the exact weighted similarity of their word runs.
 """
@@ -82,7 +82,8 @@ class BenchmarkIndex:
     def search(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
         """By item, the similarity and negated start of the most similar window of a document, the first of equals.
 
-        Only windows that hold a shingle of some item can be similar to it, so only those are fingerprinted.
+        Only windows that hold a shingle of some item can be similar to it, so only those are fingerprinted.  A document
+        shorter than an item is one window.
         """
         shingles = sequence_hashes(words, self.shingle)
         hits = np.flatnonzero(self.seen[shingles >> np.uint64(44)])
@@ -98,7 +99,7 @@ class BenchmarkIndex:
             low = max(0, int(hits[group[0]]) - reach)
             sums = _bit_sums(shingles[low:int(hits[group[-1]]) + reach + 1])
             for length in np.unique(self.lengths[items]):
-                count = int(length) - self.shingle + 1
+                count = min(int(length) - self.shingle + 1, len(shingles))
                 starts = np.unique((hits[group, None] - np.arange(count)).ravel())
                 starts = starts[(starts >= 0) & (starts + count <= len(shingles))]
                 if not len(starts):

@@ -90,3 +90,13 @@ def test_test_items_are_found_in_other_case_and_punctuation(spark, docs, texts,
     assert {r.doc_id for r in left.collect()} == set(texts) - {30, 73, 74}
     assert contaminated_documents(nothing, benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_documents_that_are_most_of_a_test_item_contain_it(spark):
+    words = prose(5, 40).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = [(1, " ".join(words[:38])), (2, " ".join(words[9:])), (3, " ".join(words[:31])), (4, " ".join(words[:30])), (5, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.similarity) for r in contaminated_documents(docs, benchmark).collect()}
+    assert found == {(1, 0, 34 / 36), (2, 0, 27 / 36), (3, 0, 27 / 36), (5, 0, 1.0)}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [4]
