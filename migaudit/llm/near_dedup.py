@@ -203,6 +203,30 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of near-duplicates; see :func:`near_duplicates`."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row left of each group of near-duplicates, that with the smallest ``doc_id``.
+
+    Rows are told apart by a hash of ``doc_id`` and text, so different texts may share an id or have none.  Of rows
+    with the same id and text one stays.  Null and wordless texts all stay.  See :func:`near_duplicates`.
+    """
+    folder = new_run_dir(docs.sparkSession, "one-of-each")
+    # The id counts as text, as a hash passes over nulls.
+    row_id = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
+    found = write_and_read(near_duplicates(docs.select(row_id.alias("doc_id"), "text")).where("n_shingles > 0").groupBy(
+        F.col("doc_id").alias("row_id")).agg(F.first("component_id").alias("component"), F.count("*").alias("n")).where(
+        "n > 1 or component <> row_id"), f"{folder}/found")
+
+    # The smallest row id of a component stands for it; its row has to be compared with the others as well.
+    copies = found.where("component <> row_id").select("row_id", "component")
+    members = copies.unionByName(copies.select(F.col("component").alias("row_id"), "component").distinct())
+    ids = docs.select(row_id.alias("row_id"), "doc_id").join(members, "row_id")
+    kept = ids.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("least"))
+    dropped = write_and_read(members.join(kept.select("least.row_id"), "row_id", "left_anti").select("row_id"),
+                             f"{folder}/dropped")
+
+    rows = docs.select(row_id.alias("row_id"), F.struct(*docs.columns).alias("row"))
+    left = rows.join(dropped, "row_id", "left_anti")
+    repeated = found.where("n > 1").select("row_id")
+    if not repeated.isEmpty():
+        left = left.join(repeated, "row_id", "left_anti").unionByName(
+            left.join(repeated, "row_id", "left_semi").dropDuplicates(["row_id"]))
+    return left.select("row.*")

@@ -47,10 +47,18 @@ def test_one_of_each_group_stays_with_its_columns(docs, texts, nothing):
     assert drop_near_duplicates(nothing).count() == 0
 
 
-def test_rows_without_id_stay(spark):
+def test_rows_without_id_are_copies_too(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")],
                                  "doc_id long, text string")
-    assert drop_near_duplicates(rows).count() == 3
+    assert [r.doc_id for r in drop_near_duplicates(rows).collect()] == [1]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three, four = (prose(i, 50) for i in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (4, three), (4, four), (None, four), (5, None), (5, None), (None, "")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text or "") for r in left) == sorted(
+        [(1, one), (0, two), (3, three), (4, four), (5, ""), (5, ""), (0, "")])
 
 
 def test_repeated_windows_go_from_later_texts_only(docs, texts, nothing):
