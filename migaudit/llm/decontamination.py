@@ -8,7 +8,9 @@ the exact weighted similarity of their word runs.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migaudit.llm.words import WordHasher, sequence_hashes, texts_of
-from migaudit.sources.tables import read_table
+from migaudit.session import new_run_dir
+from migaudit.sources.tables import read_table, write_and_read
 
 SHINGLE = 5
 SIMILARITY = 0.75
@@ -143,33 +146,57 @@ def _matcher(items: list[tuple[int, str]]):
     return matches
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Column:
-    """For each text an array of the ``benchmark`` items it contains: item, first word, words and similarity.
+def benchmark_parts(text: Column, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> list[Callable[[], Column]]:
+    """Functions that each read one part of ``benchmark``, of about ``part_bytes`` of text, and find its items.
 
-    ``benchmark`` has ``item_id`` and ``text``.  It is brought to the tasks in parts of about ``part_bytes`` of text,
-    so its size is not limited.  Items without a word or a text match nothing; repeated items each match.  Items
+    They return for each text an array of the items it contains: item, first word, words and similarity.  ``benchmark``
+    has ``item_id`` and ``text``.  Items without a word or a text match nothing; repeated items each match.  Items
     shorter than ``SHINGLE`` words match as a whole.  A null or empty text matches nothing.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // part_bytes + 1
-    found = [_matcher([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == i).collect()])(text)
-             for i in range(parts)]
-    return F.concat(*found) if parts > 1 else found[0]
 
+    def matches(part: int) -> Column:
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        return _matcher([tuple(r) for r in rows])(text)
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    return [partial(matches, part) for part in range(parts)]
+
+
+def _found(docs: DataFrame, key: Column, parts: list[Callable[[], Column]]) -> DataFrame:
+    """``key`` of the documents with each match.
+
+    With several parts, the matches of one are written before the next is read, so memory holds one part at a time.
+    """
+    def of_part(matches: Callable[[], Column]) -> DataFrame:
+        return docs.select(key, F.explode(matches()).alias("m")).select("*", "m.*").drop("m")
+
+    if len(parts) == 1:
+        return of_part(parts[0])
+    folder = new_run_dir(docs.sparkSession, "benchmark-matches")
+    for number, matches in enumerate(parts):
+        write_and_read(of_part(matches), f"{folder}/part={number}")
+    return docs.sparkSession.read.parquet(folder).drop("part")
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per document and test item it contains: ``(doc_id, item_id, start, n_words, similarity)``.
 
-    ``start`` counts the words, without punctuation, before the most similar window.  See :func:`benchmark_matches`.
+    ``start`` counts the words, without punctuation, before the most similar window.  See :func:`benchmark_parts`.
     """
-    found = docs.select("doc_id", F.explode(benchmark_matches(docs["text"], benchmark)).alias("m"))
-    return found.select("doc_id", "m.*")
+    return _found(docs, docs["doc_id"], benchmark_parts(docs["text"], benchmark, part_bytes))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs``, with all its columns, without the documents that contain a test item."""
-    return docs.where(F.size(benchmark_matches(docs["text"], benchmark)) == 0)
+    parts = benchmark_parts(docs["text"], benchmark, part_bytes)
+    if len(parts) == 1:
+        return docs.where(F.size(parts[0]()) == 0)
+    text_id = F.sha2(docs["text"], 256).alias("text_id")
+    leaks = _found(docs, text_id, parts).select("text_id").distinct()
+    rows = docs.select(text_id, F.struct(*docs.columns).alias("row"))
+    return rows.join(leaks, "text_id", "left_anti").select("row.*")
 
 
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:

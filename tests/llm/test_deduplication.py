@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+from migaudit.llm import decontamination
 from migaudit.llm.decontamination import contaminated_documents, drop_contaminated
 from migaudit.llm.near_dedup import drop_near_duplicates, near_duplicates
 from migaudit.llm.repeated_passages import without_repeated_passages
@@ -108,3 +109,19 @@ def test_documents_that_are_most_of_a_test_item_contain_it(spark):
     found = {(r.doc_id, r.start, r.similarity) for r in contaminated_documents(docs, benchmark).collect()}
     assert found == {(1, 0, 34 / 36), (2, 0, 27 / 36), (3, 0, 27 / 36), (5, 0, 1.0)}
     assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [4]
+
+
+def test_one_part_of_the_test_items_is_in_memory_at_a_time(spark, docs, texts, monkeypatch):
+    """Each part's matches are written before the next part is read, and all parts count."""
+    items = [(i, " ".join(texts[i].split()[5:35])) for i in range(20, 40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(contaminated_documents(docs, benchmark).collect())
+    read, written = [], []
+    matcher, write = decontamination._matcher, decontamination.write_and_read
+    monkeypatch.setattr(decontamination, "_matcher", lambda part: read.append((len(part), len(written))) or matcher(part))
+    monkeypatch.setattr(decontamination, "write_and_read", lambda *a: written.append(write(*a)) or written[-1])
+    assert sorted(contaminated_documents(docs, benchmark, part_bytes=1000).collect()) == whole
+    assert len(read) > 2 and sum(n for n, _ in read) == 20 and [w for _, w in read] == list(range(len(read)))
+    left = drop_contaminated(docs, benchmark, part_bytes=1000)
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.collect()} == set(texts) - {r.doc_id for r in whole}
