@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from migaudit.llm.stages import whole_row
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import read_table, write_and_read
 
@@ -162,9 +163,9 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_
     """The mix itself: the rows of ``docs``, each as often as :func:`mix_report` says."""
     copies = mix_report(docs, weights, most, seed).where("copies > 0").select(
         F.col("doc_id").alias("id"), F.col("source").alias("from"), "copies").distinct()
-    taken = docs.alias("d").join(
-        copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.id")) & F.col("d.source").eqNullSafe(F.col("c.from")))
-    return taken.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))).alias("_copy")).drop("_copy")
+    taken = docs.select("doc_id", "source", whole_row(docs.columns)).join(
+        copies, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from")))
+    return taken.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def mix_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,14 +9,16 @@ compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migaudit.llm.components import connected_components
+from migaudit.llm.stages import whole_row
 from migaudit.llm.words import WordHasher, shingle_set, texts_of
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import read_table, write_and_read
@@ -30,6 +32,8 @@ BANDS, ROWS = 32, 4
 AGREEING_BITS = 90
 # A finer sketch of 1,024 such bits: 896 expected at the similarity wanted, with a deviation of 10.6.
 FINE_BITS, FINE_AGREEING = 1024, 850
+# Buckets with fewer members are compared with their smallest id; all their pairs together are few.
+LARGE_BUCKET = 8
 
 _SKETCH = ("doc_id long, n_shingles long, set_high long, set_low long, bits_high long, bits_low long, "
            "bands array<long>")
@@ -128,9 +132,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of near-duplicate texts: ``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts with equal sets of runs are first
-    reduced to one representative.  In every band's bucket each representative is compared with the smallest id,
-    which costs one comparison per member however large the bucket is.  Buckets that then still hold several
-    components have their members of different components compared as well, so no link that changes the result
+    reduced to one representative.  In every band's bucket each representative is compared with one member: the most
+    typical one of a large bucket, the smallest id of others.  That costs one comparison per member however large the
+    bucket is.  Buckets that then still hold several components have their members of different components compared as well, so no link that changes the result
     is left out.  ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks its row.
 
     A null or wordless text has no runs and is linked with nothing.  Rows that share a ``doc_id`` belong
@@ -149,16 +153,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     size_and_bits = F.struct("doc_id", "n_shingles", "bits_high", "bits_low")
     members = originals.select(F.explode("bands").alias("band"), size_and_bits.alias("m"))
-    buckets = members.groupBy("band").agg(F.min("m").alias("first"), F.max("m.doc_id").alias("last")).where(
-        "first.doc_id <> last")
-    shared = write_and_read(members.join(buckets, "band").select("band", "m", "first"), f"{folder}/buckets")
+    buckets = members.groupBy("band").agg(F.min("m").alias("first"), F.max("m.doc_id").alias("last"),
+                                          F.count("*").alias("n")).where("first.doc_id <> last")
+    shared = write_and_read(members.join(buckets, "band").select("band", "m", "first", "n"), f"{folder}/buckets")
+    typical = write_and_read(_typical_members(shared.where(F.col("n") >= LARGE_BUCKET)), f"{folder}/typical")
 
     # Only texts that share a bucket are compared, so the others are not read or shuffled again.
     sharing = write_and_read(shared.select("m.doc_id").distinct(), f"{folder}/sharing")
     texts = write_and_read(texts.join(sharing, "doc_id", "left_semi"), f"{folder}/texts")
 
-    candidates = shared.where("m.doc_id <> first.doc_id").where(_may_be_similar("m", "first")).select(
-        F.col("m.doc_id").alias("a"), F.col("first.doc_id").alias("b")).distinct()
+    pivots = shared.join(typical, "band", "left").select("m", F.coalesce("typical", "first").alias("pivot"))
+    candidates = pivots.where("m.doc_id <> pivot.doc_id").where(_may_be_similar("m", "pivot")).select(
+        F.col("m.doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct()
     links = write_and_read(_verified(candidates, texts).unionByName(copies), f"{folder}/links")
     components = write_and_read(connected_components(links), f"{folder}/components")
 
@@ -171,10 +177,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def _typical_members(shared: DataFrame) -> DataFrame:
+    """For each bucket its most ``typical`` member, whose signature bits are nearest to what most members have.
+
+    Copies that each differ from one original in other places resemble the original more than each other.
+    """
+    bits = [(half, i) for half in ("bits_high", "bits_low") for i in range(64)]
+    counts = shared.groupBy("band").agg(F.count("*").alias("n"), *(
+        F.sum(F.shiftrightunsigned(f"m.{half}", i).bitwiseAND(F.lit(1))).alias(f"{half}_{i}") for half, i in bits))
+
+    def majority(half: str) -> Column:
+        return reduce(Column.bitwiseOR, (F.when(2 * F.col(f"{half}_{i}") > F.col("n"), F.shiftleft(
+            F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")) for i in range(64))).alias(half)
+
+    members = shared.join(counts.select("band", majority("bits_high"), majority("bits_low")), "band")
+    distance = F.bit_count(F.col("m.bits_high").bitwiseXOR(F.col("bits_high"))) + F.bit_count(
+        F.col("m.bits_low").bitwiseXOR(F.col("bits_low")))
+    return members.groupBy("band").agg(F.min(F.struct(distance.alias("distance"), "m"))["m"].alias("typical"))
+
+
 def _between_components(shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Likely pairs that share a bucket but not yet a component.
 
-    Comparing with a bucket's smallest id cannot link two members that only resemble each other.  The few texts in
+    Comparing with one member of a bucket cannot link two members that only resemble each other.  The few texts in
     such buckets get a finer sketch, which leaves out nearly all pairs below the similarity wanted, and a pair counts
     only in the first bucket that it shares.
     """
@@ -223,7 +248,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     dropped = write_and_read(members.join(kept.select("least.row_id"), "row_id", "left_anti").select("row_id"),
                              f"{folder}/dropped")
 
-    rows = docs.select(row_id.alias("row_id"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(row_id.alias("row_id"), whole_row(docs.columns))
     left = rows.join(dropped, "row_id", "left_anti")
     repeated = found.where("n > 1").select("row_id")
     if not repeated.isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from migaudit.llm.stages import whole_row
 from migaudit.sources.tables import read_table
 
 SHARDS = 8
@@ -46,7 +47,7 @@ def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 7) ->
     totals = docs.groupBy("source").agg(F.count("*").alias("n"))
     totals = totals.select(F.col("source").alias("of"), "n", F.sum("n").over(Window.partitionBy()).alias("total"))
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select(F.struct(*own).alias("row"), "doc_id", "source", shuffled.alias("key")).join(
+    rows = docs.select(whole_row(own), "doc_id", "source", shuffled.alias("key")).join(
         totals, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
     groups = F.ceil(F.col("n") / GROUP_ROWS)

@@ -1,14 +1,27 @@
-"""Writing intermediate tables of corpus jobs."""
+"""Passing rows through corpus jobs and writing intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from migaudit.sources.tables import write_and_read
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def quoted(name: str) -> Column:
+    """The column of this name, also if the name has dots or backticks in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def whole_row(names: Iterable[str]) -> Column:
+    """The columns of these names as one, so that their names cannot clash with those that a job adds."""
+    return F.struct(*map(quoted, names)).alias("row")
+
+
 def write_and_free(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back; what was shuffled to make it is deleted at once.
 

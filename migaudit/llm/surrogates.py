@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migaudit.llm.stages import whole_row
 from migaudit.sources.tables import read_table
 
 EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
@@ -148,7 +149,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     null ones null.  A column of ``docs`` named ``n_replaced`` is replaced.
     """
     own = [c for c in docs.columns if c != "n_replaced"]
-    rows = docs.select(F.struct(*own).alias("row"), "text").withColumn("found", F.coalesce(
+    rows = docs.select(whole_row(own), "text").withColumn("found", F.coalesce(
         F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
     rows = rows.withColumn("entities", F.array_distinct("found")).withColumn(
         "halves", F.transform("entities", _halves))

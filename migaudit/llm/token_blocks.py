@@ -81,7 +81,8 @@ class WordEncoder(dict):
     """Encodes texts word by word, keeping the ids of words seen before.
 
     The tokenizer drops white space and never joins what it separates, so a text's ids are those of its words; nor
-    does it join a letter and the punctuation after it.  It ignores case, here folded for ASCII letters.
+    does it join an ASCII letter and the punctuation after it.  (Other letters may end in a mark that it joins with
+    punctuation.)  It ignores case, here folded for ASCII letters.
     """
 
     _trailing = b".,;:!?$%&*#|)"
@@ -92,7 +93,7 @@ class WordEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         head = word.rstrip(self._trailing)
-        if head and len(head) < len(word) and head.decode()[-1].isalpha():
+        if head and len(head) < len(word) and head[-1:].isalpha():
             ids = self[head] + self[word[len(head):]]
         else:
             ids = self.whole(word)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections import Counter, defaultdict
@@ -18,7 +19,7 @@ from migaudit.llm.quality_classifier import quality_scores
 from migaudit.llm.quality_rules import quality_filter, quality_report
 from migaudit.llm.sharding import interleaved_shards
 from migaudit.llm.surrogates import FEMALE, MALE, pseudonymised
-from migaudit.llm.token_blocks import pack, read_token_blocks, unpack, write_token_blocks
+from migaudit.llm.token_blocks import WordEncoder, pack, read_token_blocks, unpack, write_token_blocks
 from migaudit.session import new_run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,6 +101,23 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, texts):
     assert not found
 
 
+LETTERS = "aZsıİßéÅK\u0130\u0958\u095Cपहाड़\u093C\u0301\u0327\u0338ǅ日本٣5'’.,;:!?$%&*#|)<=(- \t\n\u00a0\u0085\u2003"
+
+
+@settings(max_examples=3_000, deadline=None)
+@given(st.text(LETTERS, max_size=30) | st.text(max_size=20))
+def test_word_by_word_encoding_equals_the_tokenizer(text):
+    encoder = word_encoder()
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
+
+
+@functools.cache
+def word_encoder() -> WordEncoder:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        return WordEncoder(file.read())
+
+
 def test_quality_scores_separate_held_out_texts(spark, docs, texts):
     noise = [(2000 + i, " ".join(f"{w}$$$" for w in (texts[i] or "").split()), 0) for i in range(40)]
     good = [(i, texts[i], 1) for i in range(40)]
