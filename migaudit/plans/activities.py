@@ -221,7 +221,7 @@ def procedure_parameters(ts: TemplateSet) -> DataFrame:
     def calls(nodes):
         def call(n):
             tp = _tp(n)
-            lookup = _is_type(n, "Lookup")
+            lookup = F.coalesce(_is_type(n, "Lookup"), F.lit(False))
             target = F.when(lookup, sub(tp, "$.source.sqlReaderStoredProcedureName")).otherwise(
                 sub(tp, "$.storedProcedureName"))
             raw = F.coalesce(jstring(target), jstring(target, "$.value"))

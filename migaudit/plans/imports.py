@@ -178,9 +178,8 @@ class TemplateStore:
             return self.spark.createDataFrame([], self.schema(table))
 
     def latest_id(self) -> int | None:
-        """The id of the latest successful import: the one submitted last, the largest id of equals."""
-        last = self.current().filter("import_success").agg(F.max(F.struct("submitted_at", "template_id")).alias("m"))
-        return last.select("m.template_id").first()[0]
+        """The highest id whose latest import succeeded, whenever it was submitted."""
+        return self.current().filter("import_success").agg(F.max("template_id")).first()[0]
 
     def read(self, table: str, template_id: int | None = None) -> DataFrame:
         """One snapshot's rows of a table, by default those of the latest successful import."""

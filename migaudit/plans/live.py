@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,23 @@ def reconcile_pairs(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFra
                 as_millis_timestamp(F.col(column)).alias("column_value"),
                 F.lit(is_source).alias("_s"), F.lit(1 - is_source).alias("_t")))
     if not parts:
-        raise ValueError("no pair has a date column on both sides")
+        # Without a pair to reconcile there are no rows, but still the result's columns.
+        spark = SparkSession.active()
+        parts = [spark.createDataFrame([], "table_name string, column_name string, column_value timestamp_ntz, _s int, _t int")]
     return compare_tagged_rows(reduce(DataFrame.unionAll, parts), ["table_name", "column_name", "column_value"])
 
 
+def as_compared(table: DataFrame) -> list[Column]:
+    """A table's columns as both warehouses hold them: timestamps in milliseconds, text without trailing spaces."""
+    def comparable(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.StringType):
+            return F.rtrim(field.name).alias(field.name)
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            return as_millis_timestamp(F.col(field.name)).alias(field.name)
+        return F.col(field.name)
+    return [comparable(f) for f in table.schema.fields]
+
+
 def repair_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """The rows to insert into and to delete from ``target`` so that it holds what ``source`` holds.
 
@@ -44,14 +57,7 @@ def repair_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     often a row is to be inserted or deleted.  Rows are counted before they are
     shuffled, and neither table needs a key.
     """
-    def comparable(field: T.StructField):
-        if isinstance(field.dataType, T.StringType):
-            return F.rtrim(field.name).alias(field.name)
-        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-            return as_millis_timestamp(F.col(field.name)).alias(field.name)
-        return F.col(field.name)
-
-    columns = [comparable(f) for f in source.schema.fields]
+    columns = as_compared(source)
     both = source.select(F.lit(1).alias("_n"), *columns).unionByName(target.select(F.lit(-1).alias("_n"), *columns))
     surplus = both.groupBy(*source.columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
     return surplus.select(F.when(F.col("_n") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("action"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from migaudit.plans import catalog, live, postings, reconcile, scorecard
+from migaudit.plans import catalog, changed_ranges, live, postings, reconcile, scorecard
 
 
 def reference_sql() -> dict[str, str]:
@@ -30,6 +30,7 @@ def reference_sql() -> dict[str, str]:
         "postings_key_check": postings.POSTINGS_KEY_CHECK_SQL,
         "postings_diff": postings.POSTINGS_DIFF_SQL,
         "migration_repair": live.MIGRATION_REPAIR_SQL,
+        "postings_changed_ranges": changed_ranges.POSTINGS_CHANGED_RANGES_SQL,
         "migration_scorecard": scorecard.MIGRATION_SCORECARD_SQL,
         "postings_diff_summary": postings.POSTINGS_DIFF_SUMMARY_SQL,
     }

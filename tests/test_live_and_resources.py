@@ -6,8 +6,6 @@ import json
 from collections import Counter
 from datetime import date, datetime
 
-import pytest
-
 from migaudit.plans.inventory import TemplateSet
 from migaudit.plans.live import reconcile_pairs, repair_rows
 from migaudit.plans.resources import resource_history, service_impact
@@ -27,8 +25,8 @@ def test_each_pair_is_reconciled_on_its_own_date_column(spark):
         ("orders", "load_date", datetime(2024, 1, 2), "SQL", None, 1, 1),
         ("orders", "load_date", None, "SF", 1, None, 1),
         ("events", "at", datetime(2024, 1, 1, 0, 0, 0, 2000), None, 1, 1, 0)])
-    with pytest.raises(ValueError):
-        reconcile_pairs({"x": (undated, undated)})
+    nothing = reconcile_pairs({"x": (undated, undated)})
+    assert nothing.isEmpty() and nothing.dtypes == reconcile_pairs({"events": (events, events)}).dtypes
 
 
 def test_repair_turns_one_table_into_the_other(spark):
