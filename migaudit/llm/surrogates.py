@@ -18,11 +18,14 @@ from migaudit.sources.tables import read_table
 EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 IP_ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CREDENTIAL = r"\b(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{24,}\b"
-NUMBER = r"(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)[ -]?|\b)\d(?:[ -]?\d){6,18}\b"
+# Days and spans of years are no telephone numbers.
+DATE = r"(?:\d{4}-\d\d-\d\d|\d\d[.-]\d\d[.-]\d{4}|(?:1[5-9]|20)\d\d(?:[ -](?:1[5-9]|20)\d\d)+)(?![ -]?\d)"
+NUMBER = rf"(?!{DATE})(?<!\d[.-])" r"(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)[ -]?|\b)\d(?:[ -]?\d){6,18}\b"
 # Forms of address, by the gender of the names that follow them.
 FEMALE = r"(?:Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|Signora|Г-жа|г-жа)"
 MALE = r"(?:Mr|Monsieur|Herr|Herrn|Sr|Señor|Signor|Г-н|г-н)"
-NAME = rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+ANY = r"(?:Dr|Prof|Professor|Доктор|доктор)"
+NAME = rf"\b(?:{FEMALE}|{MALE}|{ANY})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 ENTITY = "|".join((EMAIL, CREDENTIAL, IP_ADDRESS, NUMBER, NAME))
 
 # The 16 consonants and vowels that names are made of: one letter of each for two digits of a hash, or 6 bits.
@@ -30,8 +33,10 @@ CONSONANTS = {"latin": "bdfghjklmnprstvz", "cyrillic": "бвгджзклмнпр
 VOWELS = {"latin": "aeio" * 4, "cyrillic": "аеио" * 4}
 # As many syllables as tell apart names as safely as e-mail addresses, whose surrogates have 64 bits.
 SYLLABLES = 11
-GIVEN_ENDINGS = {"latin": {"female": "na", "male": "no"}, "cyrillic": {"female": "на", "male": "н"}}
-SURNAME_ENDINGS = {"latin": {"female": "n", "male": "n"}, "cyrillic": {"female": "нова", "male": "нов"}}
+GIVEN_ENDINGS = {"latin": {"female": "na", "male": "no", "any": "ni"},
+                 "cyrillic": {"female": "на", "male": "н", "any": "ни"}}
+SURNAME_ENDINGS = {"latin": {"female": "n", "male": "n", "any": "n"},
+                   "cyrillic": {"female": "нова", "male": "нов", "any": "нко"}}
 ROUNDS = 2
 
 
@@ -124,7 +129,8 @@ def _name(entity: Column, key: str) -> Column:
                            made_up("surname", surname, script, SURNAME_ENDINGS[script][gender]))
 
     def of_gender(script: str) -> Column:
-        return F.when(words[0].rlike(rf"^{FEMALE}\.?$"), named(script, "female")).otherwise(named(script, "male"))
+        return (F.when(words[0].rlike(rf"^{FEMALE}\.?$"), named(script, "female"))
+                .when(words[0].rlike(rf"^{ANY}\.?$"), named(script, "any")).otherwise(named(script, "male")))
 
     return F.when(surname.rlike(r"\p{IsCyrillic}"), of_gender("cyrillic")).otherwise(of_gender("latin"))
 
@@ -141,23 +147,51 @@ def _surrogate(key: str) -> Callable[[Column], Column]:
     return surrogate
 
 
+def _mentions(people: Column) -> Column:
+    """The pattern of entities and of the names of ``people`` without a form of address: in full, then surnames."""
+    def either(names: Column) -> Column:
+        return F.array_join(F.array_distinct(names), "|")
+
+    full = F.transform(people, lambda p: F.regexp_replace(p, r"^\S+ ", ""))
+    surnames = F.transform(people, lambda p: F.substring_index(p, " ", -1))
+    return F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), either(full), F.lit("|"), either(surnames), F.lit(r")(?!\p{L})"))
+
+
+def _mentioned(people: Column, new: Column) -> Callable[[Column], Column]:
+    """Gives a name without a form of address as many of the last words of its person's surrogate as it has itself."""
+    def mentioned(mention: Column) -> Column:
+        person = F.filter(F.arrays_zip(people.alias("old"), new.alias("new")), lambda p: F.endswith(
+            p["old"], F.concat(F.lit(" "), mention)))
+        name = F.get(person, F.lit(0))["new"]
+        return F.when(mention.contains(" "), F.substring_index(name, " ", -2)).otherwise(F.substring_index(name, " ", -1))
+    return mentioned
+
+
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs``, all rows and columns, with the personal data in ``text`` replaced, and ``n_replaced``.
 
-    Different entities get different surrogates, in whichever text they occur; case does not tell apart names or e-mail
+    Once a text names a person with a form of address, the full name and the surname are replaced wherever they stand in
+    that text.  Different entities get different surrogates, in whichever text they occur; case does not tell apart names or e-mail
     addresses.  A number's surrogate may be a number that occurs elsewhere.  Texts without an entity stay as they are,
     null ones null.  A column of ``docs`` named ``n_replaced`` is replaced.
     """
     own = [c for c in docs.columns if c != "n_replaced"]
-    rows = docs.select(whole_row(own), "text").withColumn("found", F.coalesce(
-        F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
-    rows = rows.withColumn("entities", F.array_distinct("found")).withColumn(
+    rows = docs.select(whole_row(own), "text").withColumn("entities", F.array_distinct(F.coalesce(
+        F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))).withColumn(
         "halves", F.transform("entities", _halves))
     for step in range(2 * ROUNDS):
         rows = rows.withColumn("halves", F.transform("halves", _moved(key, step)))
     rows = rows.withColumn("new", F.transform("halves", _surrogate(key)))
-    replacements = F.transform("found", lambda x: F.get("new", (F.array_position("entities", x) - 1).cast("int")))
-    text = F.array_join(F.flatten(F.zip_with(F.split("text", ENTITY, -1), replacements, lambda gap, s: F.array(
+
+    # A text in which a person was found is searched again for that person's name alone.
+    people = F.filter("entities", lambda e: e.rlike(f"^{NAME}$"))
+    rows = rows.withColumn("pattern", F.when(F.size(people) > 0, _mentions(people)).otherwise(F.lit(ENTITY)))
+    rows = rows.withColumn("found", F.when(F.size("entities") > 0, F.regexp_extract_all(
+        "text", F.col("pattern"), F.lit(0))).otherwise(F.array().cast("array<string>")))
+    mentioned = _mentioned(F.col("entities"), F.col("new"))
+    replacements = F.transform("found", lambda x: F.coalesce(
+        F.get("new", (F.array_position("entities", x) - 1).cast("int")), mentioned(x)))
+    text = F.array_join(F.flatten(F.zip_with(F.split("text", F.col("pattern"), -1), replacements, lambda gap, s: F.array(
         gap, F.coalesce(s, F.lit(""))))), "")
     text = F.when(F.size("found") > 0, text).otherwise(F.col("text"))
     return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in own),

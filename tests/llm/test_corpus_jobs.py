@@ -179,3 +179,18 @@ def test_each_kind_of_personal_data_is_found_alone(spark):
     private = ["8.8.8.8", "1 2 3 4 5 6 7", "+1 (23) 4 5 6 7 8 9 0", "a@b.example", "a1b" * 8, *(f"{t} Петров" for t in titles), *(f"{t}. Orr" for t in titles)]
     rows = spark.createDataFrame([(i, f"it was {p} today") for i, p in enumerate(private)], "doc_id long, text string")
     assert [private[r.doc_id] for r in pseudonymised(rows, "k").collect() if r.n_replaced != 1 or private[r.doc_id] in r.text] == []
+
+
+def test_people_are_replaced_wherever_their_text_names_them(spark):
+    # All people here are made up for the test.
+    rows = ["Mr Peter Lee spoke. Lee then left; Peter Lee agreed with Leeds.", "Dr Anna Schmidt and Schmidt's dog", "Lee was here"]
+    new = [r.text for r in pseudonymised(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    found = re.fullmatch(r"Mr (\w+) (\w+) spoke\. (\w+) then left; (\w+) (\w+) agreed with Leeds\.", new[0])
+    assert found and found[2] == found[3] == found[5] != "Lee" and found[1] == found[4] != "Peter"
+    found = re.fullmatch(r"Dr (\w+) (\w+) and (\w+)'s dog", new[1])
+    assert found and found[2] == found[3] != "Schmidt" and found[1] != "Anna" and new[2] == rows[2]
+
+
+def test_dates_and_years_stay(spark):
+    texts = ["on 2024-01-15.", "1998 2001", "2024-01-15 and 15.01.2024", "from 1998-2001", "31-12-1999"]
+    assert [r.text for r in pseudonymised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()] == texts
