@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from migaudit.plans import imports
+from migaudit.plans.activities import procedure_parameters
+from migaudit.plans.inventory import TemplateSet
 from migaudit.session import new_run_dir
 
 SCHEMA = "template_id bigint, factory_name string, description string, json string, submitted_at timestamp_ntz"
@@ -33,8 +35,8 @@ def _template(retry: int, with_extra: bool, with_ds: bool) -> str:
 
 @pytest.fixture(scope="module")
 def store(spark):
-    rows = [(1, "f", "first", _template(1, False, True), datetime(2024, 1, 1)),
-            (2, "f", "second", _template(3, True, False), datetime(2024, 2, 1)),
+    rows = [(1, "f", "first", _template(1, False, True), datetime(2024, 2, 1)),
+            (2, "f", "second", _template(3, True, False), datetime(2024, 1, 1)),
             (3, "g", "broken", '{"resources": [', datetime(2024, 3, 1))]
     s = imports.TemplateStore(spark, new_run_dir(spark, "store-test"))
     imports.import_templates(s, spark.createDataFrame(rows, SCHEMA))
@@ -48,6 +50,21 @@ def test_ledger_rows(store):
     assert ledger[1]["error_message"] is None
 
 
+def test_the_highest_successful_id_is_read_by_default(store):
+    assert store.latest_id() == 2  # although it was submitted first, and import 3 failed
+    assert [r["name"] for r in store.read("datasets").collect()] == ["ds_two"]
+
+
+def test_procedure_calls_of_untyped_activities_count(spark):
+    # A made-up factory export whose activity has no type.
+    call = {"name": "call", "typeProperties": {"storedProcedureName": "dbo.load", "storedProcedureParameters": {"p": {"value": 1}}}}
+    text = json.dumps({"resources": [{"name": "pl", "type": "Microsoft.DataFactory/factories/pipelines",
+                                      "properties": {"activities": [call]}}]})
+    templates = TemplateSet(spark.createDataFrame([(1, "f", None, text, datetime(2024, 1, 1))], SCHEMA))
+    assert [(r.procedure_name, r.param_name, r.value) for r in procedure_parameters(templates).collect()] == [
+        ("[dbo].[load]", "p", "1")]
+
+
 def test_planted_changes(store):
     diff = {(r["table_name"], r["key"], r["diff_type"], r["column_name"], r["left_value"], r["right_value"])
             for r in imports.snapshot_compare(store, 1, 2).collect()}
