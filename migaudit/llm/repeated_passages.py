@@ -101,41 +101,43 @@ class TextIndex:
 
 
 def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of each text by anchor, with a hash of all their words as ``content``."""
     hasher = WordHasher()
     for batch in batches:
-        found = [pieces_by_anchor(hasher(text)) for text in texts_of(batch.column("text"))]
+        found = []
+        for text in texts_of(batch.column("text")):
+            words = hasher(text)
+            anchors, first, count = pieces_by_anchor(words)
+            content = span_hashes(words, first, first + count + WINDOW - 1) if len(first) else anchors
+            # First window and number of windows (less than WINDOW) share one number: pieces are many, and get shuffled.
+            found.append((anchors.view(np.int64), content.view(np.int64), first * WINDOW + count))
         if found:
-            anchors, first, count = (np.concatenate(column) for column in zip(*found, strict=True))
             rows = [np.repeat(batch.column(name).to_numpy(), [len(f[0]) for f in found]) for name in ("doc_id", "version")]
-            # First window and number of windows (less than WINDOW) share one number: pieces are many, and get shuffled.
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchors.view(np.int64), *rows, first * WINDOW + count))],
-                                             ["anchor", "doc_id", "version", "span"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*map(np.concatenate, zip(*found, strict=True)), *rows)],
+                                             ["anchor", "content", "span", "doc_id", "version"])
 
 
-def _content_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words, as 4-byte hashes, of the pieces listed with each text, and a hash of all of them."""
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words, as 4-byte hashes, of the pieces listed with each text."""
     hasher = WordHasher()
     for batch in batches:
         pieces = batch.column("pieces").flatten()
-        anchors, spans = (pieces.field(name).to_numpy() for name in ("anchor", "span"))
-        first, count = np.divmod(spans, WINDOW)
+        first, count = np.divmod(pieces.field("span").to_numpy(), WINDOW)
         sizes = count + WINDOW - 1
         cuts = np.cumsum([0, *batch.column("pieces").value_lengths().to_pylist()])
-        hashes, data = [], []
+        data = []
         for text, low, high in zip(texts_of(batch.column("text")), cuts[:-1], cuts[1:], strict=True):
-            words, starts, size = hasher(text), first[low:high], sizes[low:high]
-            hashes.append(span_hashes(words, starts, starts + size))
+            starts, size = first[low:high], sizes[low:high]
             places = np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
-            data.append((words >> np.uint64(32)).astype(np.uint32)[places])
+            data.append((hasher(text) >> np.uint64(32)).astype(np.uint32)[places])
         if data:
             offsets = (WORD_BYTES * np.append(0, np.cumsum(sizes))).astype(np.int32)
             words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, (
                 offsets.tobytes(), np.concatenate(data).tobytes()))])
-            content = np.concatenate(hashes, axis=1).view(np.int64)
-            rows = [np.repeat(batch.column(name).to_numpy(), np.diff(cuts)) for name in ("doc_id", "version")]
+            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (content[0], content[1], anchors, *rows, first)), words],
-                ["content", "content_2", "anchor", "doc_id", "version", "first", "words"])
+                [pieces.field("anchor"), pieces.field("content"), pa.array(doc_ids), pa.array(first), words],
+                ["anchor", "content", "doc_id", "first", "words"])
 
 
 def _earliest(pieces: pa.Table) -> pa.Table:
@@ -169,8 +171,7 @@ def _earliest(pieces: pa.Table) -> pa.Table:
         first[several] = by_place[oldest[back]]
     cuts = np.append(0, np.cumsum(counts))
     lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x[first])) for x in (doc_ids, places)]
-    return pa.table([pieces.column("content"), pieces.column("content_2"), *lists],
-                    ["content", "content_2", "in_doc", "at"])
+    return pa.table([pieces.column("anchor"), pieces.column("content"), *lists], ["anchor", "content", "in_doc", "at"])
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +200,14 @@ def _earliest_of_common(pieces: DataFrame) -> DataFrame:
 
     Their windows are brought together by all of their words instead, so they spread over many tasks.
     """
-    windows = pieces.select("content", "content_2", "doc_id", "first", "words", F.explode(F.sequence(
+    windows = pieces.select("anchor", "content", "doc_id", "first", "words", F.explode(F.sequence(
         F.lit(0), (F.octet_length("words") / WORD_BYTES).cast("int") - WINDOW)).alias("i")).select(
-        "content", "content_2", "i", F.struct("doc_id", (F.col("first") + F.col("i")).alias("at")).alias("place"),
+        "anchor", "content", "i", F.struct("doc_id", (F.col("first") + F.col("i")).alias("at")).alias("place"),
         F.substring("words", F.col("i") * WORD_BYTES + 1, F.lit(WINDOW * WORD_BYTES)).alias("window"))
     oldest = windows.groupBy("window").agg(F.min("place").alias("oldest"))
-    lists = windows.join(oldest, "window").groupBy("content", "content_2").agg(
+    lists = windows.join(oldest, "window").groupBy("anchor", "content").agg(
         F.array_sort(F.collect_list(F.struct("i", "oldest"))).alias("w"))
-    return lists.select("content", "content_2", F.col("w.oldest.doc_id").alias("in_doc"), F.col("w.oldest.at").alias("at"))
+    return lists.select("anchor", "content", F.col("w.oldest.doc_id").alias("in_doc"), F.col("w.oldest.at").alias("at"))
 
 
 def _with_versions(docs: DataFrame) -> DataFrame:
@@ -225,31 +226,38 @@ def repeated_windows(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataF
     """
     folder = new_run_dir(docs.sparkSession, "repeated-passages")
     texts = docs.where("doc_id is not null")
-    pieces = write_and_free(texts.mapInArrow(
-        _piece_batches, "anchor long, doc_id long, version long, span long"), f"{folder}/pieces")
-    shared = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    listed = pieces.join(shared, "anchor").groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("anchor", "span")).alias("pieces"))
-    contents = write_and_free(texts.join(listed, ["doc_id", "version"]).mapInArrow(
-        _content_batches, "content long, content_2 long, anchor long, doc_id long, version long, first long, words binary"),
-        f"{folder}/contents")
-
-    # Copies of a whole piece are decided by the earliest one, which alone is indexed.
-    oldest = write_and_free(contents.groupBy("content", "content_2").agg(
-        F.min(F.struct("doc_id", "first", "anchor", "words")).alias("p")).select("content", "content_2", "p.*"), f"{folder}/distinct")
-    common = write_and_free(oldest.groupBy("anchor").agg(F.count("*").alias("n")).where(
-        F.col("n") > shard_pieces).select("anchor"), f"{folder}/common-anchors")
-    shards = oldest.count() // shard_pieces + 1
-    earliest = oldest.join(common, "anchor", "left_anti").groupBy(
+    # Found twice, as storing the pieces of all texts takes more room than the texts.
+    pieces = texts.mapInArrow(_piece_batches, "anchor long, content long, span long, doc_id long, version long")
+    shared = write_and_free(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                            f"{folder}/shared-anchors")
+    contents = write_and_free(pieces.join(shared, "anchor"), f"{folder}/pieces")
+
+    # Copies of a whole piece are decided by the earliest one.
+    oldest = write_and_free(contents.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "span", "version")).alias("p")).select("anchor", "content", "p.*"), f"{folder}/distinct")
+    several = write_and_free(oldest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/several")
+
+    # The windows of one piece differ, so an anchor with one content needs no search, and its words are not fetched.
+    start, count = F.floor(F.col("span") / WINDOW), F.pmod("span", F.lit(WINDOW)).cast("int")
+    alone = oldest.join(several, "anchor", "left_anti").select(
+        "anchor", "content", F.array_repeat("doc_id", count).alias("in_doc"), F.sequence(start, start + count - 1).alias("at"))
+    listed = oldest.join(several, "anchor", "left_semi").groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("anchor", "content", "span")).alias("pieces"))
+    searched = write_and_free(texts.join(listed, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).mapInArrow(
+        _word_batches, "anchor long, content long, doc_id long, first long, words binary"), f"{folder}/searched")
+
+    common = several.where(F.col("n") > shard_pieces).select("anchor")
+    shards = searched.count() // shard_pieces + 1
+    earliest = searched.join(common, "anchor", "left_anti").groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _earliest, "content long, content_2 long, in_doc array<long>, at array<long>")
-    earliest = earliest.unionByName(_earliest_of_common(oldest.join(common, "anchor", "left_semi")))
+        _earliest, "anchor long, content long, in_doc array<long>, at array<long>")
+    earliest = earliest.unionByName(_earliest_of_common(searched.join(common, "anchor", "left_semi"))).unionByName(alone)
     places = F.arrays_zip("in_doc", "at")
-    own = contents.select("content", "content_2", "doc_id", "version", "first").join(earliest, ["content", "content_2"]).select(
-        "doc_id", "version", F.filter(F.transform(places, lambda p, i: F.when(
+    own = contents.select("anchor", "content", "doc_id", "version", start.alias("first")).join(
+        earliest, ["anchor", "content"]).select("doc_id", "version", F.filter(F.transform(places, lambda p, i: F.when(
             (p["in_doc"] < F.col("doc_id")) | (p["at"] < F.col("first") + i), F.col("first") + i)),
             lambda x: x.isNotNull()).alias("repeated"))
-    return own.where(F.size("repeated") > 0)
+    return write_and_free(own.where(F.size("repeated") > 0), f"{folder}/repeated")
 
 
 def without_repeated_passages(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFrame:

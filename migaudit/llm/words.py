@@ -18,7 +18,6 @@ PIECE_BYTES = 1 << 20
 _random = np.random.Generator(np.random.PCG64(20_240_501))
 _BYTE_VALUES = _random.integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C13 | 3
-_SECOND_BASE = 0xC2B2AE3D27D4EB4F
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 _SEQUENCE_FACTORS = _random.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 
@@ -94,13 +93,9 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Two hashes (in two rows) of each of the spans of words, whatever their lengths."""
-    out = []
-    for base in (_BASE, _SECOND_BASE):
-        sums = np.append(np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words))))
-        down = _powers(pow(base, -1, 2**64), len(words))
-        out.append(mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
-    return np.stack(out)
+    """One hash of each of the spans of words, whatever their lengths."""
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words))))
+    return mix64((sums[ends] - sums[starts]) * _powers(_INVERSE_BASE, len(words))[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
