@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from migaudit.plans.inventory import TemplateSet, _depends_on, dependency_parts
@@ -14,6 +17,12 @@ from migaudit.sources.tables import write_and_read
 NAMED = "kind is not null and name is not null"
 
 
+def _needed() -> Column:
+    """What a resource declares to depend on, as lower-case kinds ``k`` and names ``n``."""
+    return F.transform(F.coalesce(_depends_on(F.col("r")), F.array().cast("array<string>")),
+                       lambda e: F.struct(*(F.lower(p).alias(n) for p, n in zip(dependency_parts(e), ("k", "n")))))
+
+
 def service_impact(ts: TemplateSet, stage_dir: str) -> DataFrame:
     """Every resource that depends on a linked service, directly or through others, with the fewest hops.
 
@@ -21,11 +30,9 @@ def service_impact(ts: TemplateSet, stage_dir: str) -> DataFrame:
     each round then goes one dependency further from the newest pairs, and the
     search ends with the first round that finds no new pair.
     """
-    entries = F.transform(F.coalesce(_depends_on(F.col("r")), F.array().cast("array<string>")),
-                          lambda e: F.struct(*(F.lower(p).alias(n) for p, n in zip(dependency_parts(e), ("k", "n")))))
     found = write_and_read(ts.resources.filter(NAMED).select(
         "template_id", F.lower("kind").alias("k"), F.lower("name").alias("n"), "position", "kind", "name",
-        entries.alias("entries")), f"{stage_dir}/resources")
+        _needed().alias("entries")), f"{stage_dir}/resources")
     # A resource is known by the lowest position that has its kind and name.
     nodes = found.groupBy("template_id", "k", "n").agg(F.min(F.struct("position", "kind", "name")).alias("node")) \
         .select("template_id", "k", "n", "node.*")
@@ -92,6 +99,68 @@ def resource_history(ts: TemplateSet) -> DataFrame:
         F.col("start.template_id").alias("first_template_id"), "last_template_id", "import_count", "is_current")
 
 
+def circles(needs: dict[str, set[str]]) -> Iterator[list[str]]:
+    """Groups of nodes that reach each other, and single nodes that need themselves, in time linear in the needs.
+
+    Nodes are taken in the reverse of the order in which a search along the needs leaves them.  What then still leads
+    to a node is reached from it as well.
+    """
+    left_in_order, seen = [], set()
+    for root in needs:
+        stack = [(root, False)]
+        while stack:
+            node, done = stack.pop()
+            if done:
+                left_in_order.append(node)
+            elif node not in seen:
+                seen.add(node)
+                stack.append((node, True))
+                stack += [(n, False) for n in needs[node] if n not in seen]
+    needed_by = defaultdict(list)
+    for node, targets in needs.items():
+        for target in targets:
+            needed_by[target].append(node)
+    open_ = set(needs)
+    for root in reversed(left_in_order):
+        if root in open_:
+            open_.remove(root)
+            circle = [root]
+            for node in circle:
+                more = [n for n in needed_by[node] if n in open_]
+                open_.difference_update(more)
+                circle += more
+            if len(circle) > 1 or root in needs[root]:
+                yield circle
+
+
+def _circle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for template_id, resources in zip(*(batch.column(c).to_pylist() for c in ("template_id", "resources")), strict=True):
+            needs = {(r["k"], r["n"]): set() for r in resources}
+            for r in resources:
+                needs[r["k"], r["n"]] |= {(e["k"], e["n"]) for e in r["entries"]} & needs.keys()
+            for circle in circles(needs):
+                first = min(f"{k}/{n}" for k, n in circle)
+                rows += [(template_id, k, n, first, len(circle)) for k, n in circle]
+        columns = zip(*rows) if rows else [()] * 5
+        kinds = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                         ["template_id", "kind", "name", "circle", "member_count"])
+
+
+def dependency_circles(ts: TemplateSet) -> DataFrame:
+    """Resources of a template that depend on each other in a circle, and so can never be deployed in order.
+
+    ``circle`` names the circle's first member in text order.  Kinds and names compare case-insensitively and are
+    returned in lower case; resources that share both add up their dependencies.  Resources that only lead into or out
+    of a circle give no rows.  One task gathers the names of one template's resources, which came as one document.
+    """
+    return ts.resources.filter(NAMED).groupBy("template_id").agg(F.collect_list(F.struct(
+        F.lower("kind").alias("k"), F.lower("name").alias("n"), _needed().alias("entries"))).alias("resources")).mapInArrow(
+        _circle_batches, "template_id long, kind string, name string, circle string, member_count long")
+
+
 def service_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """What depends on each linked service of each template."""
     return service_impact(TemplateSet.read(spark, root), new_run_dir(spark, "service_impact"))
@@ -100,3 +169,8 @@ def service_impact_job(spark: SparkSession, root: str) -> DataFrame:
 def resource_history_job(spark: SparkSession, root: str) -> DataFrame:
     """The versions of every resource over all imports."""
     return resource_history(TemplateSet.read(spark, root))
+
+
+def dependency_circles_job(spark: SparkSession, root: str) -> DataFrame:
+    """The dependency circles of every template."""
+    return dependency_circles(TemplateSet.read(spark, root))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 from datetime import date, datetime
 
 from migaudit.plans.inventory import TemplateSet
 from migaudit.plans.live import reconcile_pairs, repair_rows
-from migaudit.plans.resources import resource_history, service_impact
+from migaudit.plans.resources import circles, dependency_circles, resource_history, service_impact
 from migaudit.session import new_run_dir
 from tests.conftest import rows_of
 
@@ -98,3 +99,32 @@ def test_member_order_makes_no_new_version(spark):
     ts = _templates(spark, (1, "f", [_resource("datasets", "d", x=1, y=[1, 2])]),
                     (2, "f", [_resource("datasets", "d", y=[1, 2], x=1)]))
     assert [tuple(r) for r in resource_history(ts).collect()] == [("f", "datasets", "d", 1, "added", 1, 2, 2, True)]
+
+
+def test_circles_equal_a_search_from_every_node():
+    for seed in range(200):
+        draw = random.Random(seed)
+        nodes = range(draw.randint(1, 12))
+        needs = {n: {m for m in nodes if draw.random() < 0.15} for n in nodes}
+        reach = {}
+        for n in nodes:
+            reach[n], queue = set(), list(needs[n])
+            while queue:
+                if (m := queue.pop()) not in reach[n]:
+                    reach[n].add(m)
+                    queue += needs[m]
+        expected = {frozenset(m for m in nodes if m in reach[n] and n in reach[m]) for n in nodes if n in reach[n]}
+        found = list(circles(needs))
+        assert {frozenset(c) for c in found} == expected and len(found) == len(expected)
+
+
+def test_dependency_circles_are_named_by_their_first_member(spark):
+    ts = _templates(
+        spark,
+        (1, "f", [_resource("pipelines", "B", ("pipelines/c", "datasets/d")), _resource("pipelines", "C", ("datasets/A",)),
+                  _resource("datasets", "a"), _resource("datasets", "a", ("PIPELINES/b",)), _resource("datasets", "d"),
+                  _resource("triggers", "t", ("pipelines/b", "pipelines/absent")), _resource("pipelines", "Self", ("pipelines/self",))]),
+        (2, "f", [_resource("pipelines", "b", ("pipelines/c",)), _resource("pipelines", "c")]), (3, "f", []))
+    assert rows_of(dependency_circles(ts)) == Counter([
+        (1, "pipelines", "b", "datasets/a", 3), (1, "pipelines", "c", "datasets/a", 3), (1, "datasets", "a", "datasets/a", 3),
+        (1, "pipelines", "self", "pipelines/self", 1)])
