@@ -31,9 +31,11 @@ BANDS, ROWS = 32, 4
 # at the similarity wanted, with a deviation of 3.7.  Pairs below this many are not compared exactly.
 AGREEING_BITS = 90
 # A finer sketch of 1,024 such bits: 896 expected at the similarity wanted, with a deviation of 10.6.
-FINE_BITS, FINE_AGREEING = 1024, 850
+FINE_BITS, FINE_AGREEING = 1024, 840
 # Buckets with fewer members are compared with their smallest id; all their pairs together are few.
 LARGE_BUCKET = 8
+# A task compares two blocks of a bucket, each of about this many runs (32 MB).
+BLOCK_RUNS = 1 << 22
 
 _SKETCH = ("doc_id long, n_shingles long, set_high long, set_low long, bits_high long, bits_low long, "
            "bands array<long>")
@@ -85,18 +87,51 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["doc_id", "n_shingles", "set_high", "set_low", "bits_high", "bits_low", "bands"])
 
 
-_FINE_COLUMNS = [f"f{i}" for i in range(FINE_BITS // 64)]
-_FINE_SKETCH = "doc_id long, bands array<long>, " + ", ".join(f"{c} long" for c in _FINE_COLUMNS)
-
-
-def _fine_sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's runs, with the bands and the finer sketch that tell which sets to compare."""
     hasher = WordHasher(fold_case=True)
     for batch in batches:
-        lowest = [signature(shingle_set(hasher(text), SHINGLE), FINE_BITS) for text in texts_of(batch.column("text"))]
-        bits = np.array([_lowest_bits(x) for x in lowest], np.int64).reshape(-1, len(_FINE_COLUMNS)).T
+        sets = [shingle_set(hasher(text), SHINGLE) for text in texts_of(batch.column("text"))]
+        lowest = [signature(runs, FINE_BITS) for runs in sets]
+        columns = [[np.array(_band_hashes(x), np.int64) for x in lowest], map(_lowest_bits, lowest), sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(map(_band_hashes, lowest), pa.list_(pa.int64())),
-             *(pa.array(np.ascontiguousarray(b)) for b in bits)], ["doc_id", "bands", *_FINE_COLUMNS])
+            [batch.column("doc_id").cast(pa.int64()), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in columns)],
+            ["doc_id", "bands", "bits", "runs"])
+
+
+def _links_between_components(key: tuple, members: pa.Table) -> pa.Table:
+    """Links that join components of one bucket, or of two blocks of a large one.
+
+    Every pair of members of different components is compared, but once a link has joined two components, their
+    other members are not, so there are fewer links than components.  A pair that shares several buckets is compared
+    in the first one only.
+    """
+    band, low, high = (k.as_py() for k in key)
+    ids, block = members["doc_id"].to_numpy(), members["block"].to_numpy()
+    bands, bits = (np.frombuffer(b"".join(members[c].to_pylist()), kind).reshape(len(ids), -1)
+                  for c, kind in (("bands", np.int64), ("bits", np.uint64)))
+    sets = [np.frombuffer(runs, np.uint64) for runs in members["runs"].to_pylist()]
+    sizes = np.array([len(runs) for runs in sets])
+    group = np.unique(members["component"].to_numpy(), return_inverse=True)[1]
+    stored = np.flatnonzero(block == low)
+    found = []
+    for a in np.flatnonzero(block == high):
+        others = stored[stored < a] if low == high else stored
+        others = others[group[others] != group[a]]
+        others = others[100 * np.minimum(sizes[others], sizes[a]) >= SIMILARITY_PERCENT * np.maximum(sizes[others], sizes[a])]
+        others = others[np.bitwise_count(bits[others] ^ bits[a]).sum(axis=1) <= FINE_BITS - FINE_AGREEING]
+        others = others[bands[a, (bands[others] == bands[a]).argmax(axis=1)] == band]
+        if not len(others):
+            continue
+        runs = np.concatenate([sets[b] for b in others])
+        places = np.minimum(np.searchsorted(sets[a], runs), sizes[a] - 1)
+        common = np.add.reduceat(sets[a][places] == runs, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        for b in others[100 * common >= SIMILARITY_PERCENT * (sizes[a] + sizes[others] - common)]:
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
+                found.append((ids[a], ids[b]))
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +169,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts with equal sets of runs are first
     reduced to one representative.  In every band's bucket each representative is compared with one member: the most
     typical one of a large bucket, the smallest id of others.  That costs one comparison per member however large the
-    bucket is.  Buckets that then still hold several components have their members of different components compared as well, so no link that changes the result
-    is left out.  ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks its row.
+    bucket is.  Buckets that then still hold several components have their members of different components compared
+    as well, in blocks inside tasks, so no link that changes the result is left out.  ``component_id`` is the smallest
+    ``doc_id`` reachable over links and ``kept`` marks its row.
 
     A null or wordless text has no runs and is linked with nothing.  Rows that share a ``doc_id`` belong
     to one component and are all kept if it is the smallest.  Rows without a ``doc_id`` stay alone and are kept,
@@ -168,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = write_and_read(_verified(candidates, texts).unionByName(copies), f"{folder}/links")
     components = write_and_read(connected_components(links), f"{folder}/components")
 
-    more = write_and_read(_verified(_between_components(shared, components, texts), texts), f"{folder}/more-links")
+    more = write_and_read(_between_components(shared, components, texts), f"{folder}/more-links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     component = F.coalesce("component", "doc_id")
@@ -197,29 +233,27 @@ def _typical_members(shared: DataFrame) -> DataFrame:
 
 
 def _between_components(shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likely pairs that share a bucket but not yet a component.
+    """Links ``(a, b)`` between texts that share a bucket but not yet a component.
 
-    Comparing with one member of a bucket cannot link two members that only resemble each other.  The few texts in
-    such buckets get a finer sketch, which leaves out nearly all pairs below the similarity wanted, and a pair counts
-    only in the first bucket that it shares.
+    Comparing with one member of a bucket cannot link two members that only resemble each other.  Buckets of two are
+    done by then.  Texts of the others go to the tasks as sets of runs, in blocks of bounded size, and only links that
+    join components come back.
     """
     placed = shared.select("band", "m.doc_id", "m.n_shingles").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("band")
-    placed = write_and_read(placed.join(mixed, "band"), f"{new_run_dir(texts.sparkSession, 'mixed-buckets')}/members")
-    sketches = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _fine_sketch_batches, _FINE_SKETCH)
-    members = placed.join(sketches, "doc_id")
-    x, y = members.alias("x"), members.alias("y")
-    sizes = (F.col("x.n_shingles"), F.col("y.n_shingles"))
-    differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _FINE_COLUMNS), F.lit(0))
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                  & (100 * F.least(*sizes) >= SIMILARITY_PERCENT * F.greatest(*sizes))
-                  & (differing <= FINE_BITS - FINE_AGREEING)
-                  & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.ceil(F.sum("n_shingles") / BLOCK_RUNS).cast("int").alias("blocks")).where("low <> high and n > 2")
+    placed = write_and_read(placed.join(mixed.select("band", "blocks"), "band").drop("n_shingles"),
+                            f"{new_run_dir(texts.sparkSession, 'mixed-buckets')}/members")
+    sets = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _set_batches, "doc_id long, bands binary, bits binary, runs binary")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    members = placed.join(sets, "doc_id").withColumn("block", block).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return members.groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias(
+        "high")).applyInArrow(_links_between_components, "a long, b long")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

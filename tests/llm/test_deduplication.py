@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
-from migaudit.llm import decontamination
+from migaudit.llm import decontamination, near_dedup
 from migaudit.llm.decontamination import contaminated_documents, drop_contaminated
 from migaudit.llm.near_dedup import drop_near_duplicates, near_duplicates
 from migaudit.llm.repeated_passages import without_repeated_passages
@@ -41,6 +42,23 @@ def test_members_alike_only_with_each_other_are_linked(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == components(chain)
 
 
+def test_members_near_the_limit_are_linked_as_comparing_all_pairs_does(spark, monkeypatch):
+    """Copies changed in a few places each are about as similar as the limit, so only some pairs are linked."""
+    copies = {}
+    for i in range(150):
+        draw, words = random.Random(i), prose(i % 2, 150).split()
+        for _ in range(draw.randint(2, 5)):
+            words[draw.randrange(150)] = f"new{i}"
+        copies[i] = " ".join(words)
+    expected = components(copies)
+    assert 10 < len({c for _, c, _ in expected.values()}) < 140
+    docs = spark.createDataFrame(list(copies.items()), "doc_id long, text string")
+    for block_runs in (near_dedup.BLOCK_RUNS, 2000):
+        monkeypatch.setattr(near_dedup, "BLOCK_RUNS", block_runs)
+        found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+        assert found == expected
+
+
 def test_one_of_each_group_stays_with_its_columns(docs, texts, nothing):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
