@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -10,11 +11,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from migaudit.functions.json import jjson
 from migaudit.plans.inventory import TemplateSet, _depends_on, dependency_parts
 from migaudit.session import new_run_dir
 from migaudit.sources.tables import write_and_read
 
 NAMED = "kind is not null and name is not null"
+# The kind of resource that each type of reference leads to.
+REFERENCE_KINDS = {
+    "datasetreference": "datasets",
+    "linkedservicereference": "linkedservices",
+    "pipelinereference": "pipelines",
+    "dataflowreference": "dataflows",
+    "integrationruntimereference": "integrationruntimes",
+}
+# Nothing needs to refer to these kinds for them to be used.
+USED_BY_THEMSELVES = ("triggers", "globalparameters")
 
 
 def _needed() -> Column:
@@ -161,6 +173,54 @@ def dependency_circles(ts: TemplateSet) -> DataFrame:
         _circle_batches, "template_id long, kind string, name string, circle string, member_count long")
 
 
+def _references(value) -> Iterator[dict[str, str]]:
+    """The typed references in a JSON value, at any depth."""
+    stack = [value]
+    while stack:
+        value = stack.pop()
+        if isinstance(value, dict):
+            kind, name = value.get("type"), value.get("referenceName")
+            if isinstance(kind, str) and isinstance(name, str) and kind.lower() in REFERENCE_KINDS:
+                yield {"k": REFERENCE_KINDS[kind.lower()], "n": name}
+            stack += value.values()
+        elif isinstance(value, list):
+            stack += value
+
+
+def _reference_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("k", pa.string()), ("n", pa.string())]))
+    for batch in batches:
+        found = [list(_references(json.loads(text))) if text else [] for text in batch.column("properties").to_pylist()]
+        yield batch.drop_columns(["properties"]).append_column("found", pa.array(found, kind))
+
+
+def reference_check(ts: TemplateSet) -> DataFrame:
+    """References that lead nowhere (``missing``) and resources that nothing refers to (``unused``), per template.
+
+    A resource refers to what it declares to depend on and to what the typed references in its properties name.  Kinds
+    and names compare case-insensitively and are returned in lower case; a reference without a name does not count, nor
+    does one of a resource to itself.  ``referrers`` lists who refers to a missing resource.
+    """
+    pair = "array<struct<k: string, n: string>>"
+    resources = ts.resources.filter(NAMED).select(
+        "template_id", F.lower("kind").alias("kind"), F.lower("name").alias("name"), _needed().cast(pair).alias("needed"),
+        jjson(F.col("r"), "$.properties").alias("properties"))
+    referring = resources.mapInArrow(_reference_batches, f"template_id long, kind string, name string, needed {pair}, found {pair}")
+    # Each resource also names itself, so one aggregation finds both problems.
+    itself = F.array(F.struct(F.col("kind").alias("k"), F.col("name").alias("n")))
+    found = F.transform("found", lambda e: F.struct(e["k"].alias("k"), F.lower(e["n"]).alias("n")))
+    named = referring.select("template_id", "kind", "name", F.explode(F.concat(
+        itself, F.filter(F.concat("needed", found), lambda e: e["n"] != ""))).alias("to"))
+    own = (F.col("to.k") == F.col("kind")) & (F.col("to.n") == F.col("name"))
+    referrer = F.when(~own, F.concat("kind", F.lit("/"), "name"))
+    checked = named.groupBy("template_id", F.col("to.k").alias("kind"), F.col("to.n").alias("name")).agg(
+        F.bool_or(own).alias("exists"), F.array_sort(F.collect_set(referrer)).alias("by"))
+    unused = (F.size("by") == 0) & ~F.col("kind").isin(*USED_BY_THEMSELVES)
+    return checked.where(~F.col("exists") | unused).select(
+        "template_id", F.when(F.col("exists"), "unused").otherwise("missing").alias("problem"), "kind", "name",
+        F.size("by").cast("long").alias("referrer_count"), F.when(F.size("by") > 0, F.array_join("by", ", ")).alias("referrers"))
+
+
 def service_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """What depends on each linked service of each template."""
     return service_impact(TemplateSet.read(spark, root), new_run_dir(spark, "service_impact"))
@@ -171,6 +231,11 @@ def resource_history_job(spark: SparkSession, root: str) -> DataFrame:
     return resource_history(TemplateSet.read(spark, root))
 
 
+def reference_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """References without a resource and resources without a reference in every template."""
+    return reference_check(TemplateSet.read(spark, root))
+
+
 def dependency_circles_job(spark: SparkSession, root: str) -> DataFrame:
     """The dependency circles of every template."""
     return dependency_circles(TemplateSet.read(spark, root))

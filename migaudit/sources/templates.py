@@ -26,6 +26,14 @@ def trimmed_text(col: F.Column) -> F.Column:
     return F.btrim(col, F.lit(JSON_BLANKS))
 
 
+def _computed(df: DataFrame, name: str, value: F.Column) -> DataFrame:
+    """``df`` with one more column that is computed once, however many later filters and columns use it.
+
+    The optimizer copies the expression of a plain column into each of them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def validate(templates: DataFrame) -> DataFrame:
     """Distinct templates with ``doc`` (VARIANT), ``is_valid``, ``error_message`` and ``json_length``.
 
@@ -34,20 +42,20 @@ def validate(templates: DataFrame) -> DataFrame:
     hold.  The hash is the second and last element only when the text is one
     complete JSON value.  Duplicate keys make the parse fail.
     """
-    t = trimmed_text(F.col("json"))
-    marker = F.sha2(t, 256)
-    probe = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), marker, F.lit('"]')))
-    first = F.substring(t, 1, 1)
+    base = templates.dropDuplicates(["template_id"]).select(
+        "template_id", "factory_name", "description", "submitted_at", trimmed_text(F.col("json")).alias("t"))
+    marked = _computed(base, "marker", F.sha2("t", 256))
+    parsed = _computed(marked, "probe", F.try_parse_json(F.concat(F.lit("["), "t", F.lit(',"'), "marker", F.lit('"]'))))
+    t, probe, first = F.col("t"), F.col("probe"), F.substring("t", 1, 1)
     well_formed = (probe.isNotNull()
-                   & F.coalesce(F.try_variant_get(probe, "$[1]", "string") == marker, F.lit(False))
+                   & F.coalesce(F.try_variant_get(probe, "$[1]", "string") == F.col("marker"), F.lit(False))
                    & F.try_variant_get(probe, "$[2]", "variant").isNull())
     is_valid = F.coalesce((F.length(t) > 0) & first.isin("{", "[") & well_formed, F.lit(False))
     reason = (F.when(t.isNull() | (F.length(t) == 0), F.lit("empty document"))
               .when(~first.isin("{", "["), F.lit("not a JSON object or array"))
               .when(F.try_parse_json(t).isNull(), F.lit("malformed JSON or a repeated key"))
               .otherwise(F.lit("text after the JSON value")))
-    base = templates.dropDuplicates(["template_id"])
-    return base.select(
+    return parsed.select(
         "template_id", "factory_name", "description", "submitted_at",
         F.length(t).cast("bigint").alias("json_length"),
         F.when(is_valid, F.try_variant_get(probe, "$[0]", "variant")).alias("doc"),
