@@ -2,10 +2,11 @@
 
 Spark's built-in JSON functions read fixed paths; a walk to any depth that
 keeps document order cannot be written with them in one pass.  The walk
-therefore runs as an Arrow-batched ``mapInPandas`` step: every document is
-walked once, inside the task that holds its row, with an explicit stack, so
-there is one distributed pass whatever the nesting depth and nothing goes
-through the driver.  Only the members the caller asks for are emitted.
+therefore runs as a ``mapInArrow`` step: every document is walked once,
+inside the task that holds its row, with an explicit stack, so there is one
+distributed pass whatever the nesting depth and nothing goes through the
+driver.  Only the members the caller asks for are emitted, in batches of
+bounded size, so a task's memory does not grow with its number of documents.
 
 Member rows carry: the caller's key columns, ``depth`` (nesting depth of the
 container holding the member; the root container is 0), ``path`` (``$``
@@ -21,8 +22,9 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -43,6 +45,12 @@ MEMBER_FIELDS = [
 ]
 
 
+MEMBER_TYPES = [pa.int32(), pa.string(), pa.list_(pa.int32()), pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
+
+# Found members leave a task once their text reaches this many characters.
+BATCH_CHARS = 4_000_000
+
+
 class _Obj(list):
     """A JSON object as its (name, value) pairs in document order."""
 
@@ -133,13 +141,40 @@ def walk_document(text: str, *, member: str | None, top_level: bool, descend_arr
             selected = ((key is None or name == key) and (vtypes is None or vt in vtypes)
                         and (exclude_vtypes is None or vt not in exclude_vtypes))
             if selected:
-                value = None if vt == "null" else (str(val) if vt == "string" else _dump(val))
-                yield (depth, _encodable(child_path), child_ord, _encodable(name), idx, vt, _encodable(value),
-                       _encodable(_dump(val)))
+                member_text = _encodable(_dump(val))
+                value = None if vt == "null" else (_encodable(str(val)) if vt == "string" else member_text)
+                yield depth, _encodable(child_path), child_ord, _encodable(name), idx, vt, value, member_text
             if not top_level and (vt == "object" or (vt == "array" and descend_arrays)):
                 stack.append((val, child_path, child_ord, depth + 1))
 
 
+def walk_batches(batches: Iterable[pa.RecordBatch], names: Sequence[str], options: dict) -> Iterator[pa.RecordBatch]:
+    """The selected members of the documents in each batch's last column, after the batch's other columns."""
+    for batch in batches:
+        keys = batch.columns[:-1]
+        rows: list[int] = []
+        members: list[tuple] = []
+        chars = 0
+
+        def found() -> pa.RecordBatch:
+            at = pa.array(rows, pa.int64())
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*members), MEMBER_TYPES)]
+            return pa.RecordBatch.from_arrays([k.take(at) for k in keys] + columns, list(names))
+
+        for row, text in enumerate(batch.columns[-1]):
+            if not text.is_valid:
+                continue
+            for member in walk_document(text.as_py(), **options):
+                rows.append(row)
+                members.append(member)
+                chars += len(member[1]) + len(member[6] or "") + len(member[7])
+                if chars >= BATCH_CHARS:
+                    yield found()
+                    rows, members, chars = [], [], 0
+        if members:
+            yield found()
+
+
 def walk(df: DataFrame, keys: Sequence[str], text_col: str, *, descend_arrays: bool = True,
          max_depth: int | None = None, key: str | None = None, vtypes: Sequence[str] | None = None,
          exclude_vtypes: Sequence[str] | None = None, member: str | None = None,
@@ -159,18 +194,9 @@ def walk(df: DataFrame, keys: Sequence[str], text_col: str, *, descend_arrays: b
     options = dict(member=member, top_level=top_level, descend_arrays=descend_arrays, max_depth=max_depth, key=key,
                    vtypes=frozenset(vtypes) if vtypes else None,
                    exclude_vtypes=frozenset(exclude_vtypes) if exclude_vtypes else None)
-    columns = [f.name for f in out_schema.fields]
+    names = out_schema.names
 
     def run(batches):
-        import pandas as pd
-        for pdf in batches:
-            rows = []
-            key_values = pdf[keys].itertuples(index=False, name=None)
-            for kv, text in zip(key_values, pdf["_text"]):
-                if text is None:
-                    continue
-                for member in walk_document(text, **options):
-                    rows.append(kv + member)
-            yield pd.DataFrame(rows, columns=columns)
-
-    return df.select(*keys, df[text_col].alias("_text")).mapInPandas(run, out_schema)
+        return walk_batches(batches, names, options)
+
+    return df.select(*keys, df[text_col].alias("_text")).mapInArrow(run, out_schema)
