@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from migaudit.functions.text import fold
+from migaudit.operators.rows import row_hashes
 
 DIFF_SCHEMA_COLUMNS = ("diff_type", "column_name", "left_value", "right_value")
 
@@ -18,21 +19,16 @@ def key_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Returns ``keys, row_count, distinct_rows``: the number of rows holding the
     value and how many distinct full rows are among them (1 means exact
-    repeats only).  All keys are counted first, which reads the key columns
-    only; full rows are read and compared for the few keys found.
+    repeats only).  Only the keys and two hashes of each row are shuffled.
     """
     keys = list(keys)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter((F.col("row_count") >= 2) | any_null)
-    found = found.select(*(F.col(k).alias(f"_{k}") for k in keys))
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    per_row = df.join(found, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.select(*keys, row_hashes(df.columns)).groupBy(*keys, "_h0", "_h1").agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("row_count"),
-                                      F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+                                      F.count(F.lit(1)).cast("bigint").alias("distinct_rows")).filter(
+        (F.col("row_count") >= 2) | any_null)
 
 
 def render(col: Column, dtype: T.DataType) -> Column:
