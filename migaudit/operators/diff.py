@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,28 +44,49 @@ def render(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def differs(left: Column, right: Column, exact: bool = False) -> Column:
+# Text of this length or more is long: it is compared by its digest, which has this length too.
+LONG_TEXT = 64
+
+
+def is_long(text: Column) -> Column:
+    """Whether a text is long, or the digest of one."""
+    return F.length(fold(text)) >= LONG_TEXT
+
+
+def text_digest(text: Column) -> Column:
+    """Short text as it is; for long text, a digest of its comparison form followed by one of the exact text."""
+    return F.when(is_long(text), F.concat(F.md5(fold(text)), F.md5(text))).otherwise(text)
+
+
+def folded_digest(digest: Column) -> Column:
+    """The comparison form of a text, or of what :func:`text_digest` made of it."""
+    return F.when(is_long(digest), F.substring(digest, 1, LONG_TEXT // 2)).otherwise(fold(digest))
+
+
+def differs(left: Column, right: Column, exact: bool = False, form: Callable[[Column], Column] = fold) -> Column:
     """True when two text values differ; NULL against non-NULL differs, NULL against NULL not.
 
     Exactly equal values are settled by the cheap null-safe equality first;
-    only the rest are compared in folded form.
+    only the rest are compared in folded form (or another ``form``).
     """
     if exact:
         return ~left.eqNullSafe(right)
     return ~left.eqNullSafe(right) & (
-        (left.isNull() != right.isNull()) | (left.isNotNull() & (fold(left) != fold(right))))
+        (left.isNull() != right.isNull()) | (left.isNotNull() & (form(left) != form(right))))
 
 
-def cell_differs(left: Column, right: Column, ltype: T.DataType, rtype: T.DataType, exact: bool) -> Column:
+def cell_differs(left: Column, right: Column, ltype: T.DataType, rtype: T.DataType, exact: bool,
+                 form: Callable[[Column], Column] = fold) -> Column:
     """Whether two cells differ as text, tested on the typed values where their text form is one-to-one."""
     plain = (T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType, T.IntegralType, T.BooleanType)
     if type(ltype) is type(rtype) and ltype == rtype and isinstance(ltype, plain):
         return ~left.eqNullSafe(right)
-    return differs(render(left, ltype), render(right, rtype), exact)
+    return differs(render(left, ltype), render(right, rtype), exact, form)
 
 
 def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bool = False,
-               key_output: str = "columns", group_keys: Sequence[str] = ()) -> DataFrame:
+               key_output: str = "columns", group_keys: Sequence[str] = (), null_keys: bool = True,
+               form: Callable[[Column], Column] = fold) -> DataFrame:
     """Cell-by-cell difference of two tables paired on ``keys`` (NULL keys match).
 
     One row per pair and differing non-key column present on both sides:
@@ -76,7 +97,9 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
     ``exact``.  With ``key_output='json'`` the keys are returned as one JSON
     object column ``key`` instead of separate columns.  ``group_keys`` are
     further join keys (for example a pair of snapshot ids) returned as plain
-    columns in front and never compared.
+    columns in front and never compared.  Without ``null_keys`` a NULL key
+    matches nothing, and tables partitioned by the keys are not shuffled again.
+    ``form`` gives the comparison form of text.
     """
     group_keys = list(group_keys)
     json_keys = list(keys)
@@ -93,7 +116,8 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
     rhs = right.select(*rsel, F.lit(True).alias("_rp"))
     cond = None
     for i in range(len(keys)):
-        c = F.col(f"_lk{i}").eqNullSafe(F.col(f"_rk{i}"))
+        lkey, rkey = F.col(f"_lk{i}"), F.col(f"_rk{i}")
+        c = lkey.eqNullSafe(rkey) if null_keys else lkey == rkey
         cond = c if cond is None else cond & c
     joined = lhs.join(rhs, cond, "full")
 
@@ -101,7 +125,7 @@ def table_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: bo
     for i, f in enumerate(compared):
         ltype, rtype = f.dataType, rtypes[f.name.lower()].dataType
         lraw, rraw = F.col(f"_lv{i}"), F.col(f"_rv{i}")
-        d = cell_differs(lraw, rraw, ltype, rtype, exact)
+        d = cell_differs(lraw, rraw, ltype, rtype, exact, form)
         # Text forms are built only for the cells that differ.
         cells.append(F.named_struct(F.lit("column_name"), F.lit(f.name), F.lit("left_value"),
                                     F.when(d, render(lraw, ltype)), F.lit("right_value"),
