@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from migaudit.operators.profile import as_millis_timestamp, compare_tagged_rows, pick_date_column
+from migaudit.operators.rows import row_hashes, rows_matching
 from migaudit.plans.postings import load_pair
+from migaudit.session import new_run_dir
+from migaudit.sources.tables import write_and_read
 
 
 def reconcile_pairs(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -54,13 +57,16 @@ def repair_rows(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Rows are compared as a whole, NULL equal to NULL, with timestamps rounded
     to milliseconds and trailing spaces removed from text.  ``copies`` says how
-    often a row is to be inserted or deleted.  Rows are counted before they are
-    shuffled, and neither table needs a key.
+    often a row is to be inserted or deleted.  Rows are counted by their hashes,
+    and only those to insert or delete are shuffled whole.  Neither table needs a key.
     """
     columns = as_compared(source)
-    both = source.select(F.lit(1).alias("_n"), *columns).unionByName(target.select(F.lit(-1).alias("_n"), *columns))
-    surplus = both.groupBy(*source.columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
-    return surplus.select(F.when(F.col("_n") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("action"),
+    both = source.select(F.lit(1).alias("_side"), *columns).unionByName(target.select(F.lit(-1).alias("_side"), *columns))
+    both = both.select("*", row_hashes(source.columns))
+    surplus = write_and_read(both.groupBy("_h0", "_h1").agg(F.sum("_side").alias("_n")).filter("_n != 0"),
+                             new_run_dir(source.sparkSession, "repair"))
+    rows = rows_matching(both.drop("_side"), surplus, ["_h0", "_h1"]).dropDuplicates(["_h0", "_h1"])
+    return rows.join(surplus, ["_h0", "_h1"]).select(F.when(F.col("_n") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("action"),
                           F.abs("_n").cast("bigint").alias("copies"), *source.columns)
 
 
