@@ -12,6 +12,7 @@ from migaudit.plans import imports
 from migaudit.plans.activities import procedure_parameters
 from migaudit.plans.inventory import TemplateSet
 from migaudit.session import new_run_dir
+from migaudit.sources.templates import validate
 
 SCHEMA = "template_id bigint, factory_name string, description string, json string, submitted_at timestamp_ntz"
 
@@ -94,3 +95,9 @@ def test_factory_change_report_uses_latest_two(store):
     report = imports.factory_change_report(store)
     assert {(r["factory_name"], r["left_id"], r["right_id"]) for r in report.collect()} == {("f", 1, 2)}
     assert report.filter(F.col("table_name") == "activity_properties").count() == 1
+
+
+def test_documents_are_distributed_before_copies_are_sorted(spark):
+    validated = validate(spark.createDataFrame([], SCHEMA))
+    plan = validated._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
