@@ -268,8 +268,13 @@ def procedure_calls(ts: TemplateSet) -> DataFrame:
 
 def all_activities(ts: TemplateSet) -> DataFrame:
     """Elements of every array named ``activities`` inside each pipeline, by depth then document order."""
-    if "all_activities" in ts.memo:
+    with ts.lock:
+        if "all_activities" not in ts.memo:
+            ts.memo["all_activities"] = ts.keep_if_cached(_all_activities(ts))
         return ts.memo["all_activities"]
+
+
+def _all_activities(ts: TemplateSet) -> DataFrame:
     pipes = ts.pipelines_with_text.select("template_id", "pipeline", "rtext")
 
     found = walk(pipes, ["template_id", "pipeline"], "rtext", descend_arrays=True,
@@ -278,14 +283,12 @@ def all_activities(ts: TemplateSet) -> DataFrame:
                             F.posexplode(F.arrays_zip(F.from_json("text", "array<string>").alias("t"),
                                                       F.from_json("text", "array<variant>").alias("v")))
                             .alias("i", "e"))
-    numbered = elements.select(
+    return elements.select(
         "template_id", "pipeline", "level",
         F.row_number().over(Window.partitionBy("template_id", "pipeline").orderBy("level", "ord", "i"))
         .cast("int").alias("activity_id"),
         F.coalesce(jscalar(F.col("e.v"), "$.name"), F.lit("")).alias("name"),
         jscalar(F.col("e.v"), "$.type").alias("type"), F.col("e.t").alias("activity_json"), F.col("e.v").alias("a"))
-    ts.memo["all_activities"] = numbered
-    return numbered
 
 
 ALL_ACTIVITY_COLUMNS = ("template_id", "pipeline", "activity_id", "name", "type", "level", "activity_json")

@@ -101,3 +101,13 @@ def test_documents_are_distributed_before_copies_are_sorted(spark):
     validated = validate(spark.createDataFrame([], SCHEMA))
     plan = validated._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
+def test_kept_resources_get_partitions_by_the_size_of_their_documents(spark, monkeypatch):
+    # Made-up factory exports; equal in size.
+    rows = [(i, "f", None, _template(i, True, True), datetime(2024, 1, 1)) for i in range(1, 41)]
+    monkeypatch.setattr(imports, "PARTITION_CHARS", len(rows[0][3]) * 2)
+    run = imports.ImportRun(imports.TemplateStore(spark, new_run_dir(spark, "partitions-test")), spark.createDataFrame(rows, SCHEMA))
+    run.run()
+    assert run.ts.resources_with_text.rdd.getNumPartitions() >= 20
+    assert run.store.read_all("datasets").count() == run.store.read_all("datasets", area="inventory").count() == 80
