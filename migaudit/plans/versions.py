@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from migaudit.plans.imports import INVENTORY, INVENTORY_BY_NAME, WRITE_THREADS, InventoryTable
+from migaudit.plans.imports import INVENTORY, INVENTORY_BY_NAME, WRITE_THREADS, InventoryTable, partitions_by_size
 from migaudit.plans.inventory import TemplateSet
 from migaudit.session import new_run_dir
 from migaudit.sources import templates as intake
@@ -40,7 +40,7 @@ def inventory_rows(templates: TemplateSet, stage: str) -> DataFrame:
         rows.select("*", *(F.xxhash64(F.lit(seed), "row_json").alias(f"content{seed}") for seed in range(2))).write.parquet(
             f"{stage}/{table.name}")
 
-    templates.cache()
+    templates.cache(partitions_by_size(templates.validated))
     try:
         with ThreadPoolExecutor(WRITE_THREADS) as pool:
             list(pool.map(write, INVENTORY))
