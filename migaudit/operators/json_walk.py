@@ -77,6 +77,10 @@ def _vtype(v) -> str:
     return "null"
 
 
+# One encoder for all strings: json.dumps makes a new one each time it is called with options.
+_quoted = json.JSONEncoder(ensure_ascii=False).encode
+
+
 def _dump(v) -> str:
     """Compact JSON text of a loaded value, without recursion."""
     out: list[str] = []
@@ -90,7 +94,7 @@ def _dump(v) -> str:
             stack.append(("s", "}"))
             for i in range(len(item) - 1, -1, -1):
                 stack.append(("v", item[i][1]))
-                stack.append(("s", ("," if i else "") + json.dumps(item[i][0], ensure_ascii=False) + ":"))
+                stack.append(("s", ("," if i else "") + _quoted(item[i][0]) + ":"))
             out.append("{")
         elif isinstance(item, list):
             stack.append(("s", "]"))
@@ -102,7 +106,7 @@ def _dump(v) -> str:
         elif isinstance(item, _Num):
             out.append(str(item))
         elif isinstance(item, str):
-            out.append(json.dumps(item, ensure_ascii=False))
+            out.append(_quoted(item))
         elif item is True:
             out.append("true")
         elif item is False:
