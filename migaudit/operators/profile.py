@@ -85,13 +85,6 @@ def value_profile(df: DataFrame, columns: Sequence[str], group_cols: Sequence[st
     return long.groupBy(*group_cols, "column_name", "column_value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def rollup_days(profile: DataFrame, keys: Sequence[str], value_col: str = "column_value") -> DataFrame:
-    """Sum a profile's counts per calendar day of its value (NULL stays a bucket)."""
-    return (profile.withColumn(value_col, F.to_date(F.col(value_col)))
-            .groupBy(*keys, value_col)
-            .agg(F.sum("row_count").alias("row_count")))
-
-
 def compare_counts(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full comparison of two profiles on ``keys``, NULL matching NULL.
 

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from migaudit.operators.profile import as_millis_timestamp, compare_counts, rollup_days, value_profile
+from migaudit.operators.profile import as_millis_timestamp, compare_counts
 
 
 def daily_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,5 +54,4 @@ def latest_counts(spark, sink_dir: str) -> DataFrame:
 def stream_daily_compare(source: DataFrame, sink_dir: str, columns: Sequence[str]) -> DataFrame:
     """Batch source counts against the streamed target counts, per column and day."""
     spark = source.sparkSession
-    src = rollup_days(value_profile(source, columns), ["column_name"])
-    return compare_counts(src, latest_counts(spark, sink_dir), ["column_name", "column_value"])
+    return compare_counts(daily_counts(source, columns), latest_counts(spark, sink_dir), ["column_name", "column_value"])

@@ -7,8 +7,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from migaudit.plans import activities, catalog, inventory, postings, reconcile
+from migaudit.streaming.postings_stream import stream_daily_compare
 from tests.conftest import data_dir
 
 JOBS = {
@@ -46,3 +48,11 @@ def test_each_fact_table_is_scanned_once_with_only_date_columns(spark, name):
     assert len(scans) == 2
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
     assert schemas and all("memo" not in s and "amount" not in s for s in schemas)
+
+
+def test_streamed_comparison_counts_source_rows_by_day_before_the_shuffle(spark, tmp_path):
+    source = spark.range(1000).select(F.timestamp_seconds(F.col("id")).cast("timestamp_ntz").alias("load_date"))
+    compared = stream_daily_compare(source, str(tmp_path / "daily"), ["load_date"])
+    assert [r["source_row_count"] for r in compared.collect()] == [1000]
+    shuffles = re.findall(r"^Arguments: hashpartitioning", plan_text(compared), re.M)
+    assert len(shuffles) == 2  # the source's days, then the days of both sides; no exact times
