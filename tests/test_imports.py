@@ -111,3 +111,26 @@ def test_kept_resources_get_partitions_by_the_size_of_their_documents(spark, mon
     run.run()
     assert run.ts.resources_with_text.rdd.getNumPartitions() >= 20
     assert run.store.read_all("datasets").count() == run.store.read_all("datasets", area="inventory").count() == 80
+
+
+def made_up_templates(spark, count):
+    return spark.range(1, count + 1).select(
+        F.col("id").alias("template_id"), F.lit("made-up-df").alias("factory_name"), F.lit(None).cast("string").alias("description"),
+        F.lit('{"resources": []}').alias("json"), F.lit("2024-01-01").cast("timestamp_ntz").alias("submitted_at"))
+
+
+def test_an_import_parses_small_documents_with_every_core(spark, tmp_path):
+    run = imports.ImportRun(imports.TemplateStore(spark, str(tmp_path)), made_up_templates(spark, 200))
+    assert run.validated.count() == 200
+    assert len(run.validated.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_jobs_over_documents_read_few_rows_at_a_time(spark):
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    try:
+        for before, after in (("4096", "128"), ("16", "16")):
+            spark.conf.set(key, before)
+            TemplateSet(made_up_templates(spark, 1)).validated
+            assert spark.conf.get(key) == after
+    finally:
+        spark.conf.set(key, "128")
