@@ -19,8 +19,8 @@ def run_stream_import(stream: DataFrame, store: TemplateStore, checkpoint_dir: s
     """Import everything available on ``stream`` into ``store``, then stop."""
     def import_new(batch: DataFrame, batch_id: int) -> None:
         final = store.current().filter(F.col("import_success") | (F.col("failed_step") == "validation"))
-        fresh = batch.dropDuplicates(["template_id"]).join(final.select("template_id"), "template_id", "left_anti")
-        if not fresh.isEmpty():
+        fresh = batch.join(final.select("template_id"), "template_id", "left_anti")  # an import drops repeated ids
+        if not fresh.select("template_id").isEmpty():
             import_templates(store, fresh)
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(import_new)

@@ -13,6 +13,8 @@ from migaudit.plans.activities import procedure_parameters
 from migaudit.plans.inventory import TemplateSet
 from migaudit.session import new_run_dir
 from migaudit.sources.templates import validate
+from migaudit.streaming import template_stream
+from tests.test_plans import plan_text
 
 SCHEMA = "template_id bigint, factory_name string, description string, json string, submitted_at timestamp_ntz"
 
@@ -134,3 +136,15 @@ def test_jobs_over_documents_read_few_rows_at_a_time(spark):
             assert spark.conf.get(key) == after
     finally:
         spark.conf.set(key, "128")
+
+
+def test_a_streamed_batch_is_not_sorted_to_see_whether_it_holds_new_ids(spark, tmp_path, monkeypatch):
+    templates = made_up_templates(spark, 3)
+    templates.unionByName(templates).write.parquet(str(tmp_path / "inbox"))
+    imported = []
+    monkeypatch.setattr(template_stream, "import_templates", lambda store, fresh: imported.append(
+        (sorted(r[0] for r in fresh.select("template_id").distinct().collect()), plan_text(fresh))))
+    template_stream.run_stream_import(spark.readStream.schema(templates.schema).parquet(str(tmp_path / "inbox")),
+                                      imports.TemplateStore(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
+    [(ids, plan)] = imported
+    assert ids == [1, 2, 3] and "Aggregate" not in plan
