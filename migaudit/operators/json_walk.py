@@ -29,6 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from migaudit.session import hold_few_documents
+
 # The walker runs inside Python workers; ship this module's code with each
 # task so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,7 +50,7 @@ MEMBER_FIELDS = [
 MEMBER_TYPES = [pa.int32(), pa.string(), pa.list_(pa.int32()), pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
 
 # Found members leave a task once their text reaches this many characters.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 class _Obj(list):
@@ -203,4 +205,5 @@ def walk(df: DataFrame, keys: Sequence[str], text_col: str, *, descend_arrays: b
     def run(batches):
         return walk_batches(batches, names, options)
 
+    hold_few_documents(df.sparkSession)
     return df.select(*keys, df[text_col].alias("_text")).mapInArrow(run, out_schema)
